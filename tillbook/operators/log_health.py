@@ -66,3 +66,39 @@ def late_events(log: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     return (scanned.where(F.col("timestamp") < F.col("latest"))
             .select(*RECORD_KEY, F.col("timestamp").alias("event_time"),
                     (F.unix_micros("latest") - F.unix_micros("timestamp")).alias("lateness_us")))
+
+
+LOG_OFFSET_SUMMARY_SQL = """
+WITH rec AS (SELECT DISTINCT ON ("partition", "offset") * FROM event_log)
+SELECT "partition", count(*) AS n_records, min("offset") AS min_offset, max("offset") AS max_offset,
+  max("offset") - min("offset") + 1 - count(*) AS missing_offsets,
+  min("timestamp") AS first_time, max("timestamp") AS last_time,
+  count(*) FILTER (WHERE value IS NULL) AS n_null_values
+FROM rec GROUP BY "partition"
+"""
+
+EVENT_REDELIVERIES_SQL = """
+SELECT "partition", "offset", count(*) AS copies FROM event_log
+GROUP BY "partition", "offset" HAVING count(*) > 1
+"""
+
+PRODUCER_RETRIES_SQL = """
+WITH rec AS (SELECT DISTINCT ON ("partition", "offset") * FROM event_log)
+SELECT r."partition", r."offset", p."offset" AS previous_offset,
+  epoch_us(r."timestamp") - epoch_us(p."timestamp") AS delay_us
+FROM rec r JOIN rec p ON p."partition" = r."partition" AND p."offset" = r."offset" - 1
+WHERE r.value IS NOT NULL AND r.value = p.value AND r.key IS NOT DISTINCT FROM p.key
+"""
+
+LATE_EVENTS_SQL = """
+WITH rec AS (SELECT DISTINCT ON ("partition", "offset") * FROM event_log),
+w AS (
+  SELECT "partition", "offset", "timestamp",
+    max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM rec
+)
+SELECT "partition", "offset", "timestamp" AS event_time,
+  epoch_us(latest) - epoch_us("timestamp") AS lateness_us
+FROM w WHERE "timestamp" < latest
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import to_cents
 from tillbook.functions.pricing import annual_rate, price_on
-from tillbook.operators.validation import validate_requests
+from tillbook.operators.validation import VALIDATED_REQUESTS_SQL, validate_requests
 
 # Largest catalogue broadcast to every task; larger ones are joined by shuffle.
 BROADCAST_ROW_LIMIT = 100_000
@@ -107,3 +107,47 @@ def value_lots(lots: DataFrame, catalogue: DataFrame, day: F.Column) -> DataFram
 
 __all__ = ["annual_rate", "price_list", "daily_price_history", "quote_inquiries",
            "price_trades", "value_lots", "with_unit_price", "sized_broadcast"]
+
+
+# Reference SQL (DuckDB) for pricing.
+_RATE_SQL = ("CASE asset_type WHEN 'stock' THEN 0.10 WHEN 'bond' THEN 0.04 "
+             "WHEN 'cash' THEN 0.0 END")
+
+PRICE_LIST_SQL = f"""
+SELECT asset_name, asset_type,
+  price * exp({_RATE_SQL} * (DATE '2024-12-31' - as_of) / 365.0) AS price,
+  DATE '2024-12-31' AS as_of
+FROM asset_catalogue
+"""
+
+DAILY_PRICE_HISTORY_SQL = f"""
+WITH d AS (
+  SELECT asset_name, asset_type, price, as_of,
+    CAST(unnest(generate_series(as_of, DATE '2024-12-31', INTERVAL 1 DAY)) AS DATE) AS day
+  FROM asset_catalogue
+), p AS (
+  SELECT asset_name, day, price * exp({_RATE_SQL} * (day - as_of) / 365.0) AS price FROM d
+)
+SELECT asset_name, day, price, CAST(floor(price * 100000 + 0.5) AS BIGINT) AS price_cents_per_1000_units
+FROM p
+"""
+
+QUOTE_INQUIRIES_SQL = VALIDATED_REQUESTS_SQL + f"""
+SELECT s.seq, s.ts, s.asset_name, c.asset_name IS NOT NULL AS known, c.asset_type,
+  c.price * exp((CASE c.asset_type WHEN 'stock' THEN 0.10 WHEN 'bond' THEN 0.04
+    WHEN 'cash' THEN 0.0 END) * (CAST(s.ts AS DATE) - c.as_of) / 365.0) AS price
+FROM s LEFT JOIN asset_catalogue c ON c.asset_name = s.asset_name
+WHERE s.action = 'return_asset_price' AND s.status = 'valid'
+"""
+
+PRICE_TRADES_SQL = VALIDATED_REQUESTS_SQL + f"""
+, t AS (
+  SELECT s.seq, s.action, s.user_id, s.asset_name, s.qty AS number_of,
+    c.asset_name IS NOT NULL AS known, c.asset_type,
+    c.price * exp((CASE c.asset_type WHEN 'stock' THEN 0.10 WHEN 'bond' THEN 0.04
+      WHEN 'cash' THEN 0.0 END) * (CAST(s.ts AS DATE) - c.as_of) / 365.0) AS unit_price
+  FROM s LEFT JOIN asset_catalogue c ON c.asset_name = s.asset_name
+  WHERE s.action IN ('buy_asset', 'sell_asset') AND s.status = 'valid'
+)
+SELECT *, TRY_CAST(floor(number_of * unit_price * 100 + 0.5) AS BIGINT) AS value_cents FROM t
+"""

@@ -37,3 +37,24 @@ def events_of_types(log: DataFrame, types: list[str], **columns: Column) -> Data
         decoded.where(F.col("ev.event_type").isin(types))
         .select(*RECORD_KEY, F.col("ev.event_type").alias("event_type"),
                 *[c.alias(n) for n, c in columns.items()]))
+
+
+# Reference SQL (DuckDB) shared by the log jobs: one row per (partition, offset), the
+# value text, the JSON object (null unless the text is one) and its string members.
+RECORDS_SQL = """
+WITH rec AS (
+  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", key, value, "timestamp"
+  FROM event_log
+), txt AS (
+  SELECT *, decode(value) AS raw FROM rec
+), obj AS (
+  SELECT *, CASE WHEN json_valid(raw) AND json_type(raw::JSON) = 'OBJECT' THEN raw::JSON END AS j
+  FROM txt
+), ev AS (
+  SELECT *,
+    CASE WHEN json_type(j, '$.event_type') = 'VARCHAR' THEN j ->> '$.event_type' END AS event_type,
+    CASE WHEN json_type(j, '$.description') = 'VARCHAR' THEN j ->> '$.description' END AS description,
+    CAST(timezone('UTC', "timestamp") AS DATE) AS utc_day
+  FROM obj
+)
+"""

@@ -14,8 +14,8 @@ from tillbook.functions.events import activity_bucket, is_json_object
 from tillbook.functions.money import money_amount
 from tillbook.functions.text import after_last_space, before_last_space, has_space
 from tillbook.functions.time import iso_week_start, utc_date, utc_hour
-from tillbook.operators.records import (RECORD_KEY, distinct_records, events_of_types,
-                                        with_event)
+from tillbook.operators.records import (RECORD_KEY, RECORDS_SQL, distinct_records,
+                                        events_of_types, with_event)
 from tillbook.schemas import ALL_PRICES_DESCRIPTION, ROUTE_NAMES
 
 CASH_TYPES = ["make_deposit", "make_withdrawal"]
@@ -267,3 +267,179 @@ def extract_all_events(log: DataFrame) -> DataFrame:
                        F.col("offset").alias("log_offset"),
                        F.col("timestamp").alias("log_timestamp"), "j.*")
 
+
+
+_SPLIT = "'(?s)^(.*) (.*)$'"
+_MONEY = "'^[0-9]+(\\.[0-9]+)?$'"
+
+CASH_ACTIVITY_SQL = RECORDS_SQL + """
+SELECT event_type, count(event_type) AS n_events FROM ev
+WHERE event_type IN ('make_deposit', 'make_withdrawal') GROUP BY event_type
+"""
+
+ACCOUNT_ACTIVITY_SQL = RECORDS_SQL + """
+SELECT event_type, count(event_type) AS n_events FROM ev
+WHERE event_type IN ('open_account', 'delete_account') GROUP BY event_type
+"""
+
+TRADE_ACTIVITY_SQL = RECORDS_SQL + """
+SELECT description, count(description) AS n_events FROM ev
+WHERE event_type IN ('buy_asset', 'sell_asset') GROUP BY description
+"""
+
+VIEW_ACTIVITY_SQL = RECORDS_SQL + """
+SELECT description, count(description) AS n_events FROM ev
+WHERE event_type = 'return_asset_price' GROUP BY description
+"""
+
+LANDED_ROW_COUNTS_SQL = RECORDS_SQL + """
+, routes(route, event_type) AS (VALUES
+  ('asset_prices', 'return_asset_price'), ('asset_prices', 'return_account_info'),
+  ('asset_prices', 'return_account_information'), ('account_status', 'open_account'),
+  ('account_status', 'delete_account'), ('asset_transactions', 'buy_asset'),
+  ('asset_transactions', 'sell_asset'), ('cash_transactions', 'make_deposit'),
+  ('cash_transactions', 'make_withdrawal'))
+SELECT r.route, CAST(count(ev.event_type) AS BIGINT) AS n_rows
+FROM (SELECT DISTINCT route FROM routes) r
+LEFT JOIN routes x ON x.route = r.route
+LEFT JOIN ev ON ev.event_type = x.event_type
+GROUP BY r.route
+"""
+
+CASH_DETAILS_SQL = RECORDS_SQL + f"""
+SELECT "partition", "offset", event_type,
+  regexp_extract(description, {_SPLIT}, 1) AS user_id,
+  regexp_extract(description, {_SPLIT}, 2) AS money
+FROM ev WHERE event_type IN ('make_deposit', 'make_withdrawal')
+"""
+
+_CASH_MONEY = RECORDS_SQL + f"""
+, cash AS (
+  SELECT *, regexp_extract(description, {_SPLIT}, 1) AS user_id,
+    regexp_extract(description, {_SPLIT}, 2) AS money,
+    position(' ' IN coalesce(description, '')) > 0 AS spaced
+  FROM ev WHERE event_type IN ('make_deposit', 'make_withdrawal')
+), amt AS (
+  SELECT *, CASE WHEN spaced AND regexp_full_match(money, {_MONEY})
+    THEN round(CAST(money AS DECIMAL(38, 10)), 2) END AS amount
+  FROM cash
+)
+"""
+
+CASH_BY_USER_SQL = _CASH_MONEY + """
+SELECT user_id,
+  count(*) FILTER (WHERE event_type = 'make_deposit' AND amount IS NOT NULL) AS n_deposits,
+  CAST(coalesce(sum(amount) FILTER (WHERE event_type = 'make_deposit'), 0) AS DECIMAL(20, 2))
+    AS deposit_total,
+  count(*) FILTER (WHERE event_type = 'make_withdrawal' AND amount IS NOT NULL) AS n_withdrawals,
+  CAST(coalesce(sum(amount) FILTER (WHERE event_type = 'make_withdrawal'), 0) AS DECIMAL(20, 2))
+    AS withdrawal_total,
+  count(*) FILTER (WHERE amount IS NULL) AS n_unparsed
+FROM amt WHERE spaced GROUP BY user_id
+"""
+
+DAILY_CASH_FLOW_SQL = _CASH_MONEY + """
+SELECT utc_day AS day, event_type, count(*) AS n_events, count(amount) AS n_valid,
+  CAST(coalesce(sum(amount), 0) AS DECIMAL(20, 2)) AS total
+FROM amt GROUP BY utc_day, event_type
+"""
+
+TOP_PURCHASED_ASSETS_SQL = RECORDS_SQL + f"""
+, buys AS (
+  SELECT regexp_extract(description, {_SPLIT}, 1) AS asset_name,
+    regexp_extract(description, {_SPLIT}, 2) AS qty
+  FROM ev WHERE event_type = 'buy_asset' AND position(' ' IN description) > 0
+), agg AS (
+  SELECT asset_name, count(*) AS n_buys,
+    CAST(coalesce(sum(CASE WHEN regexp_full_match(qty, '[0-9]+') THEN TRY_CAST(qty AS BIGINT) END), 0)
+      AS BIGINT) AS units_bought
+  FROM buys GROUP BY asset_name
+)
+SELECT CAST(row_number() OVER (ORDER BY n_buys DESC, asset_name COLLATE "binary" ASC) AS INTEGER) AS rank,
+  asset_name, n_buys, units_bought
+FROM agg QUALIFY rank <= 5
+"""
+
+TOP_VIEWED_DESCRIPTIONS_SQL = RECORDS_SQL + """
+, agg AS (
+  SELECT description, count(*) AS n_events FROM ev
+  WHERE event_type = 'return_asset_price' AND description IS NOT NULL GROUP BY description
+)
+SELECT CAST(row_number() OVER (ORDER BY n_events DESC, description COLLATE "binary" ASC) AS INTEGER)
+  AS rank, description, n_events
+FROM agg QUALIFY rank <= 5
+"""
+
+TOP_ACTIVE_USERS_SQL = RECORDS_SQL + """
+, agg AS (
+  SELECT decode(key) AS user_id, count(*) AS n_records FROM rec WHERE key IS NOT NULL GROUP BY key
+)
+SELECT CAST(row_number() OVER (ORDER BY n_records DESC, user_id COLLATE "binary" ASC) AS INTEGER) AS rank,
+  user_id, n_records, n_records / (SELECT sum(n_records) FROM agg) AS share
+FROM agg QUALIFY rank <= 10
+"""
+
+HOURLY_EVENT_VOLUME_SQL = RECORDS_SQL + """
+SELECT date_trunc('hour', timezone('UTC', "timestamp")) AS hour, event_type,
+  count(*) AS n_records
+FROM ev GROUP BY ALL
+"""
+
+WEEKLY_ACCOUNT_CHURN_SQL = RECORDS_SQL + """
+SELECT CAST(date_trunc('week', utc_day) AS DATE) AS week_start,
+  count(*) FILTER (WHERE event_type = 'open_account') AS opened,
+  count(*) FILTER (WHERE event_type = 'delete_account') AS deleted,
+  count(*) FILTER (WHERE event_type = 'open_account')
+    - count(*) FILTER (WHERE event_type = 'delete_account') AS net
+FROM ev WHERE event_type IN ('open_account', 'delete_account') GROUP BY ALL
+"""
+
+HOST_AGENT_TRAFFIC_SQL = RECORDS_SQL + """
+SELECT CASE WHEN json_type(j, '$.Host') = 'VARCHAR' THEN j ->> '$.Host' END AS host,
+  CASE WHEN json_type(j, '$."User-Agent"') = 'VARCHAR' THEN j ->> '$."User-Agent"' END AS user_agent,
+  count(*) AS n_records, count(DISTINCT key) AS n_users
+FROM ev WHERE j IS NOT NULL GROUP BY ALL
+"""
+
+ASSET_INTEREST_FUNNEL_SQL = RECORDS_SQL + f"""
+, a AS (
+  SELECT event_type, CASE WHEN event_type = 'return_asset_price' THEN description
+    ELSE regexp_extract(description, {_SPLIT}, 1) END AS asset_name
+  FROM ev
+  WHERE description IS NOT NULL AND (
+    (event_type = 'return_asset_price' AND description <> 'Return price for all assets')
+    OR (event_type IN ('buy_asset', 'sell_asset') AND position(' ' IN description) > 0))
+)
+SELECT asset_name,
+  count(*) FILTER (WHERE event_type = 'return_asset_price') AS n_quotes,
+  count(*) FILTER (WHERE event_type = 'buy_asset') AS n_buys,
+  count(*) FILTER (WHERE event_type = 'sell_asset') AS n_sells
+FROM a GROUP BY asset_name
+"""
+
+USER_EVENT_ACTIVITY_SQL = RECORDS_SQL + """
+, b AS (
+  SELECT decode(key) AS user_id, "timestamp",
+    CASE WHEN event_type IN ('return_asset_price', 'return_account_info', 'return_account_information')
+      THEN 'asset_prices'
+      WHEN event_type IN ('open_account', 'delete_account') THEN 'account_status'
+      WHEN event_type IN ('buy_asset', 'sell_asset') THEN 'asset_transactions'
+      WHEN event_type IN ('make_deposit', 'make_withdrawal') THEN 'cash_transactions'
+      ELSE 'other' END AS t
+  FROM ev WHERE key IS NOT NULL
+)
+SELECT user_id,
+  count(*) FILTER (WHERE t = 'asset_prices') AS n_asset_prices,
+  count(*) FILTER (WHERE t = 'account_status') AS n_account_status,
+  count(*) FILTER (WHERE t = 'asset_transactions') AS n_asset_transactions,
+  count(*) FILTER (WHERE t = 'cash_transactions') AS n_cash_transactions,
+  count(*) FILTER (WHERE t = 'other') AS n_other,
+  min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM b GROUP BY user_id
+"""
+
+EVENT_KEY_INVENTORY_SQL = RECORDS_SQL + """
+SELECT key_name, count(*) AS n_records
+FROM (SELECT DISTINCT "partition", "offset", unnest(json_keys(j)) AS key_name FROM ev WHERE j IS NOT NULL)
+GROUP BY key_name
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.events import is_json_object, route_of, whole_int
 from tillbook.functions.time import utc_text
-from tillbook.operators.records import RECORD_KEY, distinct_records, with_event
+from tillbook.operators.records import RECORD_KEY, RECORDS_SQL, distinct_records, with_event
 from tillbook.schemas import EXTENDED_COLUMNS, ROUTED_TYPES, ROUTES
 from tillbook.session import checkpoint_root
 
@@ -134,3 +134,53 @@ def register_tables(spark: SparkSession, out_root: str) -> None:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet "
                   f"LOCATION '{out_root.rstrip('/')}/{folder}'")
         spark.sql(f"REFRESH TABLE {name}")
+
+
+# Reference SQL (DuckDB): every routed record once, with the landed columns.
+ROUTED_RECORDS_SQL = RECORDS_SQL + """
+, routed AS (
+  SELECT *, CASE
+      WHEN event_type IN ('return_asset_price', 'return_account_info', 'return_account_information')
+        THEN 'asset_prices'
+      WHEN event_type IN ('open_account', 'delete_account') THEN 'account_status'
+      WHEN event_type IN ('buy_asset', 'sell_asset') THEN 'asset_transactions'
+      WHEN event_type IN ('make_deposit', 'make_withdrawal') THEN 'cash_transactions' END AS route,
+    timezone('UTC', "timestamp") AS utc_ts
+  FROM ev
+), cols AS (
+  SELECT route, "partition", "offset", raw AS raw_event,
+    strftime(utc_ts, '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond(utc_ts) % 1000000 = 0 THEN ''
+      ELSE '.' || rtrim(lpad(CAST(microsecond(utc_ts) % 1000000 AS VARCHAR), 6, '0'), '0') END
+      AS "timestamp",
+    CASE WHEN json_type(j, '$.Accept') = 'VARCHAR' THEN j ->> '$.Accept' END AS Accept,
+    CASE WHEN json_type(j, '$.Host') = 'VARCHAR' THEN j ->> '$.Host' END AS Host,
+    CASE WHEN json_type(j, '$."User-Agent"') = 'VARCHAR' THEN j ->> '$."User-Agent"' END AS User_Agent,
+    event_type, description,
+    CASE WHEN route <> 'asset_prices' AND regexp_full_match(j ->> '$."Content-Length"', '-?[0-9]+')
+      THEN TRY_CAST(j ->> '$."Content-Length"' AS INTEGER) END AS Content_Length,
+    CASE WHEN route <> 'asset_prices' AND json_type(j, '$."Accept-Encoding"') = 'VARCHAR'
+      THEN j ->> '$."Accept-Encoding"' END AS Accept_Encoding,
+    CASE WHEN route <> 'asset_prices' AND json_type(j, '$.Connection') = 'VARCHAR'
+      THEN j ->> '$.Connection' END AS Connection,
+    CASE WHEN route <> 'asset_prices' AND json_type(j, '$."Content-Type"') = 'VARCHAR'
+      THEN j ->> '$."Content-Type"' END AS Content_Type
+  FROM routed WHERE route IS NOT NULL
+)
+SELECT * FROM cols
+"""
+
+UNROUTABLE_RECORDS_SQL = RECORDS_SQL + """
+, r AS (
+  SELECT "partition", "offset", raw, j, event_type,
+    CASE WHEN value IS NULL THEN 'null_value'
+      WHEN j IS NULL THEN 'not_json_object'
+      WHEN event_type IS NULL THEN 'no_event_type'
+      WHEN event_type NOT IN ('return_asset_price', 'return_account_info', 'return_account_information',
+        'open_account', 'delete_account', 'buy_asset', 'sell_asset', 'make_deposit', 'make_withdrawal')
+        THEN 'unrouted_type' END AS reason
+  FROM ev
+)
+SELECT "partition", "offset", reason,
+  CASE WHEN reason = 'unrouted_type' THEN event_type END AS event_type, raw AS raw_event
+FROM r WHERE reason IS NOT NULL
+"""

@@ -46,7 +46,7 @@ def validation_columns(requests: DataFrame, extra: list[str] | tuple = ()) -> Da
     amount = request_amount_cents(m["amount"], MAX_AMOUNT_CENTS)
     qty = request_quantity(m["number_of"])
     keys = F.json_object_keys(body)
-    empty = body.isNull() | (F.trim(body) == "") | (F.size(keys) == 0)
+    empty = body.isNull() | body.rlike(r"^\s*$") | (F.size(keys) == 0)
 
     needed_ok = None
     for act, members in REQUIRED_MEMBERS.items():
@@ -130,3 +130,88 @@ def request_sessions(requests: DataFrame, gap_seconds: int = 30 * 60) -> DataFra
         F.count(F.lit(1)).alias("n_requests"),
         F.count(F.when(F.col("action").isin(TRADE_ACTIONS), 1)).alias("n_trades"))
         .drop("_session"))
+
+
+# Reference SQL (DuckDB): one validated row per distinct seq.
+VALIDATED_REQUESTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (seq) * FROM account_requests),
+p AS (
+  SELECT *, CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN body::JSON END AS j
+  FROM r
+), m AS (
+  SELECT *, j ->> '$.user_id' AS user_id, j ->> '$.full_name' AS full_name,
+    j ->> '$.asset_name' AS asset_name, trim(j ->> '$.amount') AS amount_text,
+    trim(j ->> '$.number_of') AS qty_text
+  FROM p
+), n AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(amount_text, '[0-9]+(\\.[0-9]+)?')
+      THEN CAST(round(TRY_CAST(amount_text AS DECIMAL(38, 6)), 2) * 100 AS HUGEINT) END AS cents,
+    CASE WHEN regexp_full_match(qty_text, '[0-9]+') THEN TRY_CAST(qty_text AS BIGINT) END AS qty
+  FROM m
+), k AS (
+  SELECT *, cents BETWEEN 1 AND 9999999999999999 AS amount_ok, qty >= 1 AS qty_ok,
+    asset_name IS NOT NULL AND NOT (action IN ('buy_asset', 'sell_asset') AND asset_name = 'cash')
+      AS asset_ok
+  FROM n
+), s AS (
+  SELECT *, CASE
+    WHEN action NOT IN ('open_account', 'delete_account', 'deposit', 'withdraw', 'buy_asset',
+      'sell_asset', 'return_price', 'return_asset_price', 'return_account_info', 'default')
+      THEN 'invalid_request'
+    WHEN action IN ('default', 'return_price') THEN 'valid'
+    WHEN body IS NULL OR regexp_full_match(body, '\\s*') OR len(json_keys(j)) = 0 THEN 'empty_body'
+    WHEN j IS NULL THEN 'invalid_request'
+    WHEN CASE action
+      WHEN 'open_account' THEN user_id IS NOT NULL AND full_name IS NOT NULL
+      WHEN 'delete_account' THEN user_id IS NOT NULL AND full_name IS NOT NULL
+      WHEN 'deposit' THEN user_id IS NOT NULL AND coalesce(amount_ok, false)
+      WHEN 'withdraw' THEN user_id IS NOT NULL AND coalesce(amount_ok, false)
+      WHEN 'buy_asset' THEN user_id IS NOT NULL AND asset_ok AND coalesce(qty_ok, false)
+      WHEN 'sell_asset' THEN user_id IS NOT NULL AND asset_ok AND coalesce(qty_ok, false)
+      WHEN 'return_asset_price' THEN asset_name IS NOT NULL
+      WHEN 'return_account_info' THEN user_id IS NOT NULL END THEN 'valid'
+    ELSE 'invalid_request' END AS status
+  FROM k
+)
+"""
+
+VALIDATE_REQUESTS_SQL = VALIDATED_REQUESTS_SQL + """
+SELECT seq, action, status, user_id, full_name, asset_name,
+  CASE WHEN status = 'valid' AND amount_ok THEN CAST(cents AS BIGINT) END AS amount_cents,
+  CASE WHEN status = 'valid' AND qty_ok THEN qty END AS number_of
+FROM s
+"""
+
+VALIDATION_SUMMARY_SQL = VALIDATED_REQUESTS_SQL + """
+SELECT action, status, count(*) AS n_requests,
+  count(*) / sum(count(*)) OVER (PARTITION BY action) AS share
+FROM s GROUP BY action, status
+"""
+
+USER_REQUEST_MIX_SQL = VALIDATED_REQUESTS_SQL + """
+SELECT user_id, action, status, count(*) AS n_requests, min(ts) AS first_ts, max(ts) AS last_ts
+FROM s WHERE user_id IS NOT NULL GROUP BY user_id, action, status
+"""
+
+DAILY_REQUESTED_CASH_SQL = VALIDATED_REQUESTS_SQL + """
+SELECT CAST(ts AS DATE) AS day, action, count(*) AS n_requests,
+  count(*) FILTER (WHERE status = 'valid') AS n_valid,
+  CAST(coalesce(sum(cents) FILTER (WHERE status = 'valid'), 0) AS BIGINT) AS requested_cents
+FROM s WHERE action IN ('deposit', 'withdraw') GROUP BY ALL
+"""
+
+REQUEST_SESSIONS_SQL = VALIDATED_REQUESTS_SQL + """
+, o AS (
+  SELECT user_id, ts, seq, action,
+    lag(ts) OVER (PARTITION BY user_id ORDER BY ts, seq) AS prev_ts
+  FROM s WHERE user_id IS NOT NULL
+), st AS (
+  SELECT *, sum(CASE WHEN prev_ts IS NULL OR ts - prev_ts > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+    OVER (PARTITION BY user_id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS sess
+  FROM o
+)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_requests,
+  count(*) FILTER (WHERE action IN ('buy_asset', 'sell_asset')) AS n_trades
+FROM st GROUP BY user_id, sess
+"""
