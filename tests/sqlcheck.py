@@ -47,6 +47,12 @@ def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, bytes):
@@ -58,6 +64,8 @@ def _norm(v):
 
 def _same(a, b) -> bool:
     a, b = _norm(a), _norm(b)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):

@@ -15,7 +15,7 @@ from tillbook.functions.money import to_cents
 from tillbook.functions.time import utc_date, utc_wall_clock
 from tillbook.operators.ordered import previous_value, running_max_before
 from tillbook.operators.pricing import value_lots
-from tillbook.operators.validation import validate_requests
+from tillbook.operators.validation import VALIDATED_REQUESTS_SQL, validate_requests
 
 DOC_KEY = ["user_id", "saved_at"]
 DOC_COLUMNS = ["user_id", "full_name", "as_of", "saved_at", "original_value", "total_value",
@@ -327,3 +327,207 @@ def match_account_inquiries(requests: DataFrame, snapshots: DataFrame) -> DataFr
                                  "last_saved_at")
     return scanned.where(F.col("_kind") == 1).select(
         "seq", "user_id", F.col("last_saved_at").isNotNull().alias("found"), "last_saved_at")
+
+
+# Reference SQL (DuckDB) for the document jobs.
+_LATEST_SQL = """
+WITH latest AS (
+  SELECT * FROM account_snapshots
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY saved_at DESC) = 1
+)
+"""
+_DATE_SQL = ("CASE WHEN regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+             "THEN TRY_CAST({0} AS DATE) END")
+_RATE_SQL = ("CASE c.asset_type WHEN 'stock' THEN 0.10 WHEN 'bond' THEN 0.04 "
+             "WHEN 'cash' THEN 0.0 END")
+
+LATEST_SNAPSHOTS_SQL = _LATEST_SQL + f"""
+SELECT user_id, full_name, {_DATE_SQL.format('as_of')} AS as_of, saved_at, original_value,
+  total_value, CAST(coalesce(len(transactions), 0) AS INTEGER) AS n_lots
+FROM latest
+"""
+
+LOAD_ACCOUNT_SNAPSHOTS_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (user_id, saved_at) * FROM account_snapshots),
+l AS (
+  SELECT user_id, saved_at, generate_subscripts(transactions, 1) - 1 AS lot_index,
+    unnest(transactions) AS x
+  FROM d
+)
+SELECT user_id, saved_at, CAST(lot_index AS INTEGER) AS lot_index, x.asset_name AS asset_name,
+  x.asset_type AS asset_type, x.number_of AS number_of, x.original_value AS original_value,
+  x.current_value AS current_value, {_DATE_SQL.format('x.transaction_date')} AS transaction_date
+FROM l
+"""
+
+LATEST_CASH_BALANCES_SQL = _LATEST_SQL + """
+, c AS (
+  SELECT user_id, saved_at, list_filter(transactions, lambda x: x.asset_type = 'cash') AS cash FROM latest
+)
+SELECT user_id, saved_at,
+  CASE WHEN coalesce(len(cash), 0) > 0 THEN
+    CAST(floor(list_sum(list_transform(cash, lambda x: coalesce(x.number_of, 0.0))) * 100 + 0.5) AS BIGINT)
+  END AS cash_cents,
+  CAST(coalesce(len(cash), 0) AS INTEGER) AS n_cash_lots
+FROM c
+"""
+
+SNAPSHOT_POSITIONS_SQL = _LATEST_SQL + f"""
+, l AS (SELECT user_id, unnest(transactions) AS x FROM latest)
+SELECT user_id, x.asset_name AS asset_name, CAST(count(*) AS INTEGER) AS n_lots,
+  sum(coalesce(x.number_of, 0)) AS units, sum(coalesce(x.original_value, 0)) AS cost,
+  sum(coalesce(x.current_value, 0)) AS stored_value,
+  max({_DATE_SQL.format('x.transaction_date')}) AS latest_date
+FROM l GROUP BY ALL
+"""
+
+UNMERGED_LOTS_SQL = _LATEST_SQL + """
+, l AS (SELECT user_id, unnest(transactions) AS x FROM latest)
+SELECT user_id, x.asset_name AS asset_name, CAST(count(*) AS INTEGER) AS n_lots,
+  sum(x.number_of) AS units
+FROM l WHERE x.asset_type IS DISTINCT FROM 'cash'
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+NORMALIZE_SNAPSHOTS_SQL = _LATEST_SQL + """
+, l AS (
+  SELECT user_id, generate_subscripts(transactions, 1) AS i, unnest(transactions) AS x FROM latest
+), m AS (
+  SELECT user_id, x.asset_name AS asset_name,
+    list(x.asset_type ORDER BY i)[1] AS asset_type,
+    sum(coalesce(x.number_of, 0.0)) AS number_of,
+    floor(sum(coalesce(x.original_value, 0.0)) * 100 + 0.5) / 100 AS original_value,
+    floor(sum(coalesce(x.current_value, 0.0)) * 100 + 0.5) / 100 AS current_value,
+    max(x.transaction_date) AS transaction_date
+  FROM l GROUP BY ALL
+), n AS (
+  SELECT user_id,
+    list({'asset_name': asset_name, 'asset_type': asset_type, 'number_of': number_of,
+          'original_value': original_value, 'current_value': current_value,
+          'transaction_date': transaction_date} ORDER BY asset_name) AS transactions,
+    sum(floor(original_value * 100 + 0.5)) / 100 AS ov, sum(floor(current_value * 100 + 0.5)) / 100 AS tv
+  FROM m GROUP BY user_id
+)
+SELECT latest.user_id, latest.full_name, latest.as_of, coalesce(n.ov, 0.0) AS original_value,
+  coalesce(n.tv, 0.0) AS total_value, coalesce(n.transactions, []) AS transactions
+FROM latest LEFT JOIN n ON n.user_id = latest.user_id
+"""
+
+PORTFOLIO_MIX_SQL = _LATEST_SQL + """
+, l AS (SELECT user_id, unnest(transactions) AS x FROM latest),
+t AS (
+  SELECT x.asset_type AS asset_type, count(DISTINCT user_id) AS holders,
+    CAST(floor(sum(coalesce(x.current_value, 0.0)) * 100 + 0.5) AS BIGINT) AS stored_value_cents
+  FROM l GROUP BY ALL
+)
+SELECT asset_type, holders, stored_value_cents,
+  CASE WHEN sum(stored_value_cents) OVER () <> 0
+    THEN stored_value_cents / sum(stored_value_cents) OVER () END AS share
+FROM t
+"""
+
+SNAPSHOT_ACCOUNT_TOTALS_SQL = """
+WITH d AS (SELECT DISTINCT ON (user_id, saved_at) * FROM account_snapshots),
+t AS (
+  SELECT user_id, saved_at,
+    CAST(floor(coalesce(list_sum(list_transform(transactions, lambda x: coalesce(x.original_value, 0.0))), 0.0)
+      * 100 + 0.5) AS BIGINT) AS cost_cents,
+    CAST(floor(coalesce(list_sum(list_transform(transactions, lambda x: coalesce(x.current_value, 0.0))), 0.0)
+      * 100 + 0.5) AS BIGINT) AS value_cents,
+    CAST(floor(original_value * 100 + 0.5) AS BIGINT) AS stored_cost_cents,
+    CAST(floor(total_value * 100 + 0.5) AS BIGINT) AS stored_value_cents
+  FROM d
+)
+SELECT *, cost_cents IS DISTINCT FROM stored_cost_cents
+  OR value_cents IS DISTINCT FROM stored_value_cents AS stale
+FROM t
+"""
+
+SNAPSHOT_VALUE_CHANGES_SQL = """
+WITH d AS (SELECT DISTINCT ON (user_id, saved_at) * FROM account_snapshots),
+w AS (
+  SELECT user_id, saved_at, CAST(floor(total_value * 100 + 0.5) AS BIGINT) AS value_cents,
+    coalesce(len(transactions), 0) AS lots,
+    lag(saved_at) OVER (PARTITION BY user_id ORDER BY saved_at) AS previous_saved_at,
+    lag(CAST(floor(total_value * 100 + 0.5) AS BIGINT)) OVER (PARTITION BY user_id ORDER BY saved_at)
+      AS previous_value_cents,
+    lag(coalesce(len(transactions), 0)) OVER (PARTITION BY user_id ORDER BY saved_at) AS prev_lots
+  FROM d
+)
+SELECT user_id, saved_at, previous_saved_at, value_cents, previous_value_cents,
+  value_cents - previous_value_cents AS change_cents, CAST(lots - prev_lots AS INTEGER) AS lots_change
+FROM w WHERE previous_saved_at IS NOT NULL
+"""
+
+
+def _latest_by_sql(day: str) -> str:
+    return f"""
+WITH latest AS (
+  SELECT * FROM account_snapshots
+  WHERE CAST(timezone('UTC', saved_at) AS DATE) <= DATE '{day}'
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY saved_at DESC) = 1
+), l AS (SELECT user_id, saved_at, unnest(transactions) AS x FROM latest),
+v AS (
+  SELECT l.*, c.price * exp({_RATE_SQL} * (DATE '{day}' - c.as_of) / 365.0) AS price,
+    CAST(floor(x.number_of * (c.price * exp({_RATE_SQL} * (DATE '{day}' - c.as_of) / 365.0)) * 100 + 0.5)
+      AS BIGINT) AS value_cents
+  FROM l LEFT JOIN asset_catalogue c ON c.asset_name = l.x.asset_name
+)
+"""
+
+
+SNAPSHOT_VALUATION_AT_DATE_SQL = _latest_by_sql("2024-12-31") + """
+SELECT latest.user_id, latest.saved_at,
+  CAST(coalesce(sum(v.value_cents), 0) AS BIGINT) AS value_cents,
+  CAST(floor(coalesce(sum(v.x.original_value), 0.0) * 100 + 0.5) AS BIGINT) AS cost_cents,
+  CAST(count(v.x) FILTER (WHERE v.value_cents IS NULL) AS INTEGER) AS n_unpriced
+FROM latest LEFT JOIN v ON v.user_id = latest.user_id
+GROUP BY latest.user_id, latest.saved_at
+"""
+
+POSITION_GAINS_AT_DATE_SQL = _latest_by_sql("2024-12-31") + """
+, g AS (
+  SELECT user_id, x.asset_name AS asset_name, sum(coalesce(x.number_of, 0.0)) AS units,
+    CAST(floor(sum(coalesce(x.original_value, 0.0)) * 100 + 0.5) AS BIGINT) AS cost_cents,
+    bool_or(price IS NOT NULL) AS priced, sum(coalesce(value_cents, 0)) AS value
+  FROM v WHERE x.asset_type IS DISTINCT FROM 'cash' GROUP BY ALL
+)
+SELECT user_id, asset_name, units, cost_cents,
+  CASE WHEN priced THEN CAST(value AS BIGINT) END AS value_cents,
+  CASE WHEN priced THEN CAST(value AS BIGINT) - cost_cents END AS gain_cents
+FROM g
+"""
+
+ASSET_EXPOSURE_AT_DATE_SQL = _latest_by_sql("2024-12-31") + """
+SELECT x.asset_name AS asset_name, count(DISTINCT user_id) AS holders, count(*) AS n_lots,
+  sum(coalesce(x.number_of, 0.0)) AS units, CAST(sum(value_cents) AS BIGINT) AS value_cents
+FROM v GROUP BY ALL
+"""
+
+MONTH_END_VALUATIONS_SQL = f"""
+WITH m AS (
+  SELECT CAST(last_day(make_date(2024, i, 1)) AS DATE) AS month_end FROM range(1, 13) t(i)
+), latest AS (
+  SELECT m.month_end, s.* FROM m JOIN account_snapshots s
+    ON CAST(timezone('UTC', s.saved_at) AS DATE) <= m.month_end
+  QUALIFY row_number() OVER (PARTITION BY m.month_end, s.user_id ORDER BY s.saved_at DESC) = 1
+), l AS (SELECT month_end, user_id, saved_at, unnest(transactions) AS x FROM latest),
+v AS (
+  SELECT l.*, CAST(floor(x.number_of * (c.price * exp({_RATE_SQL} * (month_end - c.as_of) / 365.0))
+    * 100 + 0.5) AS BIGINT) AS value_cents
+  FROM l LEFT JOIN asset_catalogue c ON c.asset_name = l.x.asset_name
+)
+SELECT latest.month_end, latest.user_id, latest.saved_at,
+  CAST(coalesce(sum(v.value_cents), 0) AS BIGINT) AS value_cents,
+  CAST(count(v.x) FILTER (WHERE v.value_cents IS NULL) AS INTEGER) AS n_unpriced
+FROM latest LEFT JOIN v ON v.user_id = latest.user_id AND v.month_end = latest.month_end
+GROUP BY ALL
+"""
+
+MATCH_ACCOUNT_INQUIRIES_SQL = VALIDATED_REQUESTS_SQL + """
+SELECT s.seq, s.user_id, max(a.saved_at) IS NOT NULL AS found, max(a.saved_at) AS last_saved_at
+FROM s LEFT JOIN account_snapshots a
+  ON a.user_id = s.user_id AND timezone('UTC', a.saved_at) <= s.ts
+WHERE s.action = 'return_account_info' AND s.status = 'valid'
+GROUP BY s.seq, s.user_id
+"""

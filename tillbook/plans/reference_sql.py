@@ -3,7 +3,7 @@
 Each statement reads the input tables as views named after them.
 """
 
-from tillbook.operators import log_health, pricing, reports, routing, validation
+from tillbook.operators import log_health, pricing, reports, routing, snapshots, validation
 
 REFERENCE_SQL: dict[str, str] = {
     "cash_activity": reports.CASH_ACTIVITY_SQL,
@@ -42,6 +42,21 @@ REFERENCE_SQL: dict[str, str] = {
     "daily_price_history": pricing.DAILY_PRICE_HISTORY_SQL,
     "quote_inquiries": pricing.QUOTE_INQUIRIES_SQL,
     "price_trades": pricing.PRICE_TRADES_SQL,
+    "latest_snapshots": snapshots.LATEST_SNAPSHOTS_SQL,
+    "upsert_latest_snapshots": snapshots.LATEST_SNAPSHOTS_SQL,
+    "load_account_snapshots": snapshots.LOAD_ACCOUNT_SNAPSHOTS_SQL,
+    "latest_cash_balances": snapshots.LATEST_CASH_BALANCES_SQL,
+    "snapshot_positions": snapshots.SNAPSHOT_POSITIONS_SQL,
+    "unmerged_lots": snapshots.UNMERGED_LOTS_SQL,
+    "normalize_snapshots": snapshots.NORMALIZE_SNAPSHOTS_SQL,
+    "portfolio_mix": snapshots.PORTFOLIO_MIX_SQL,
+    "snapshot_account_totals": snapshots.SNAPSHOT_ACCOUNT_TOTALS_SQL,
+    "snapshot_value_changes": snapshots.SNAPSHOT_VALUE_CHANGES_SQL,
+    "snapshot_valuation_at_date": snapshots.SNAPSHOT_VALUATION_AT_DATE_SQL,
+    "position_gains_at_date": snapshots.POSITION_GAINS_AT_DATE_SQL,
+    "asset_exposure_at_date": snapshots.ASSET_EXPOSURE_AT_DATE_SQL,
+    "month_end_valuations": snapshots.MONTH_END_VALUATIONS_SQL,
+    "match_account_inquiries": snapshots.MATCH_ACCOUNT_INQUIRIES_SQL,
 }
 
 # Columns that identify a row of each job's result.
@@ -82,4 +97,19 @@ RESULT_KEYS: dict[str, list[str]] = {
     "daily_price_history": ["asset_name", "day"],
     "quote_inquiries": ["seq"],
     "price_trades": ["seq"],
+    "latest_snapshots": ["user_id"],
+    "upsert_latest_snapshots": ["user_id"],
+    "load_account_snapshots": ["user_id", "saved_at", "lot_index"],
+    "latest_cash_balances": ["user_id"],
+    "snapshot_positions": ["user_id", "asset_name"],
+    "unmerged_lots": ["user_id", "asset_name"],
+    "normalize_snapshots": ["user_id"],
+    "portfolio_mix": ["asset_type"],
+    "snapshot_account_totals": ["user_id", "saved_at"],
+    "snapshot_value_changes": ["user_id", "saved_at"],
+    "snapshot_valuation_at_date": ["user_id"],
+    "position_gains_at_date": ["user_id", "asset_name"],
+    "asset_exposure_at_date": ["asset_name"],
+    "month_end_valuations": ["month_end", "user_id"],
+    "match_account_inquiries": ["seq"],
 }
