@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from tillbook.functions.money import to_cents
 from tillbook.operators import ledger_rules
 from tillbook.operators.pricing import trade_value_cents, value_lots, with_unit_price
-from tillbook.operators.validation import validated_with_context
+from tillbook.operators.validation import VALIDATED_REQUESTS_SQL, validated_with_context
 from tillbook.schemas import ALL_PRICES_DESCRIPTION, EVENT_TYPE_OF_ACTION
 
 # Ship the fold's rules with each task, so executors need not have the package installed.
@@ -320,3 +320,36 @@ def reconcile_with_events(journal: DataFrame, log: DataFrame) -> DataFrame:
 __all__ = ["replay", "ledger_status_counts", "account_lifecycles", "account_state",
            "account_lots", "latest_balances", "statements", "ledger_events",
            "reconcile_with_events", "to_cents"]
+
+
+# Reference SQL (DuckDB): account lives by a recursive walk over each user's valid opens
+# and deletes in seq order.
+ACCOUNT_LIFECYCLES_SQL = VALIDATED_REQUESTS_SQL.replace("WITH r AS", "WITH RECURSIVE r AS", 1) + """
+, o AS (
+  SELECT user_id, seq, ts, action, full_name,
+    row_number() OVER (PARTITION BY user_id ORDER BY seq) AS rn
+  FROM s WHERE status = 'valid' AND action IN ('open_account', 'delete_account')
+), walk AS (
+  SELECT user_id, 0 AS rn, false AS live, CAST(NULL AS VARCHAR) AS name,
+    CAST(NULL AS BIGINT) AS acct, CAST(NULL AS VARCHAR) AS kind, CAST(NULL AS BIGINT) AS seq,
+    CAST(NULL AS TIMESTAMP) AS ts
+  FROM (SELECT DISTINCT user_id FROM o)
+  UNION ALL
+  SELECT w.user_id, o.rn,
+    CASE WHEN o.action = 'open_account' AND NOT w.live THEN true
+      WHEN o.action = 'delete_account' AND w.live AND o.full_name = w.name THEN false
+      ELSE w.live END,
+    CASE WHEN o.action = 'open_account' AND NOT w.live THEN o.full_name
+      WHEN o.action = 'delete_account' AND w.live AND o.full_name = w.name THEN NULL
+      ELSE w.name END,
+    CASE WHEN o.action = 'open_account' AND NOT w.live THEN o.seq ELSE w.acct END,
+    CASE WHEN o.action = 'open_account' AND NOT w.live THEN 'open'
+      WHEN o.action = 'delete_account' AND w.live AND o.full_name = w.name THEN 'close' END,
+    o.seq, o.ts
+  FROM walk w JOIN o ON o.user_id = w.user_id AND o.rn = w.rn + 1
+)
+SELECT op.user_id, op.acct AS account_seq, op.ts AS opened_at, op.name AS full_name,
+  cl.seq AS closed_seq, cl.ts AS closed_at
+FROM walk op LEFT JOIN walk cl ON cl.kind = 'close' AND cl.acct = op.acct AND cl.user_id = op.user_id
+WHERE op.kind = 'open'
+"""

@@ -3,7 +3,7 @@
 Each statement reads the input tables as views named after them.
 """
 
-from tillbook.operators import log_health, pricing, reports, routing, snapshots, validation
+from tillbook.operators import ledger, log_health, pricing, reports, routing, snapshots, validation
 
 REFERENCE_SQL: dict[str, str] = {
     "cash_activity": reports.CASH_ACTIVITY_SQL,
@@ -57,6 +57,7 @@ REFERENCE_SQL: dict[str, str] = {
     "asset_exposure_at_date": snapshots.ASSET_EXPOSURE_AT_DATE_SQL,
     "month_end_valuations": snapshots.MONTH_END_VALUATIONS_SQL,
     "match_account_inquiries": snapshots.MATCH_ACCOUNT_INQUIRIES_SQL,
+    "account_lifecycles": ledger.ACCOUNT_LIFECYCLES_SQL,
 }
 
 # Columns that identify a row of each job's result.
@@ -112,4 +113,5 @@ RESULT_KEYS: dict[str, list[str]] = {
     "asset_exposure_at_date": ["asset_name"],
     "month_end_valuations": ["month_end", "user_id"],
     "match_account_inquiries": ["seq"],
+    "account_lifecycles": ["account_seq"],
 }
