@@ -42,7 +42,7 @@ JOURNAL_COLUMNS = ["seq", "ts", "action", "headers", "user_id", "full_name", "as
                    "units_after", "cost_after_cents"]
 
 _FOLD_COLUMNS = ["seq", "ts", "action", "headers", "user_id", "full_name", "asset_name",
-                 "status", "number_of", "amount_cents", "value_cents"]
+                 "status", "number_of", "amount_cents", "value_cents", "priceable"]
 
 
 def priced_requests(requests: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -36,8 +36,13 @@ class AccountState:
         return s
 
 
-def apply_request(s: AccountState, seq, action, full_name, asset, amount, number_of, value):
-    """Apply one valid, stateful request to ``s`` and return its status."""
+def apply_request(s: AccountState, seq, action, full_name, asset, amount, number_of, value,
+                  priceable=True):
+    """Apply one valid, stateful request to ``s`` and return its status.
+
+    ``priceable`` is false for a purchase of an asset that is not in the catalogue or
+    has no rate; ``value`` is null for it, and also for a trade too large for cents.
+    """
     if action == "open_account":
         if s.live:
             return "account_exists"
@@ -63,9 +68,9 @@ def apply_request(s: AccountState, seq, action, full_name, asset, amount, number
     if action == "buy_asset":
         if s.cash is None:
             return "no_cash"
-        if value is None:
-            return "insufficient_cash"  # a trade too large to price in cents
-        if s.cash < value:
+        if not priceable:
+            return "unknown_asset"
+        if value is None or s.cash < value:
             return "insufficient_cash"
         s.cash -= value
         pos = s.positions.setdefault(asset, [0, 0])
@@ -103,10 +108,11 @@ def outcome(s: AccountState, status, action, asset, amount, value, opened_seq):
     return [status, acct, moved, s.cash if s.live else None, units, cost]
 
 
-def step(s: AccountState, seq, action, full_name, asset, amount, number_of, value):
+def step(s: AccountState, seq, action, full_name, asset, amount, number_of, value,
+         priceable=True):
     """Apply a request and return its journal fields."""
     before = s.account_seq if s.live else None
-    status = apply_request(s, seq, action, full_name, asset, amount, number_of, value)
+    status = apply_request(s, seq, action, full_name, asset, amount, number_of, value, priceable)
     return outcome(s, status, action, asset, amount, value, before)
 
 
@@ -123,7 +129,7 @@ def fold_arrow_batches(batches):
     for batch in batches:
         cols = {name: batch.column(i).to_pylist() for i, name in enumerate(batch.schema.names)
                 if name in ("user_id", "seq", "action", "full_name", "asset_name",
-                            "amount_cents", "number_of", "value_cents")}
+                            "amount_cents", "number_of", "value_cents", "priceable")}
         out = [[] for _ in OUTPUT_FIELDS]
         for i in range(batch.num_rows):
             user = cols["user_id"][i]
@@ -131,7 +137,7 @@ def fold_arrow_batches(batches):
                 current, state = user, AccountState()
             fields = step(state, cols["seq"][i], cols["action"][i], cols["full_name"][i],
                           cols["asset_name"][i], cols["amount_cents"][i], cols["number_of"][i],
-                          cols["value_cents"][i])
+                          cols["value_cents"][i], cols["priceable"][i] is not False)
             for j, v in enumerate(fields):
                 out[j].append(v)
         keep = [n for n in batch.schema.names if n not in OUTPUT_FIELDS]
@@ -164,7 +170,8 @@ def fold_pandas_group(key, pdfs, group_state):
         if state.last_seq is not None and seq <= state.last_seq:
             fields = ["stale_request", None, None, None, None, None]
         else:
-            fields = step(state, seq, r.action, r.full_name, r.asset_name, amount, n, value)
+            fields = step(state, seq, r.action, r.full_name, r.asset_name, amount, n, value,
+                          bool(r.priceable) if not pd.isna(r.priceable) else True)
             state.last_seq = seq
         rows.append(fields)
     group_state.update((state.to_json(),))
