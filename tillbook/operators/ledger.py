@@ -4,10 +4,14 @@ Whether a request succeeds depends on which earlier requests of the same user di
 the ledger is an ordered fold per user, not a window.  The plan:
 
 1. Validate and price every request natively (JVM): status, cents and trade value.
-2. Requests whose outcome needs no state (invalid, empty, price lists, quotes, sales of
-   unknown assets) are decided by column expressions and never shuffled.
-3. The rest are hash-partitioned by user_id, sorted by (user_id, seq) within each
-   partition and folded by ``mapInArrow``; the fold streams over Arrow batches and keeps
+   Requests whose outcome needs no state (invalid, empty, price lists, quotes, sales of
+   unknown assets) are decided here by column expressions.
+2. One exchange: requests that need state are hash-partitioned by user, the rest by
+   seq (so anonymous or malformed requests never form a hot key).  Redelivered copies
+   of a seq are identical rows, so they land in the same partition and end up adjacent
+   after the sort by (key, seq); the fold keeps the first, which replaces a separate
+   de-duplicating shuffle.
+3. ``mapInArrow`` folds each sorted partition, streaming over Arrow batches and keeping
    only the current user's small state, so a user with a large share of all requests is
    never gathered in memory.
 4. Views (accounts, lots, balances, statements, events) are grouped aggregations over
@@ -27,7 +31,8 @@ from pyspark.sql import types as T
 from tillbook.functions.money import to_cents
 from tillbook.operators import ledger_rules
 from tillbook.operators.pricing import trade_value_cents, value_lots, with_unit_price
-from tillbook.operators.validation import VALIDATED_REQUESTS_SQL, validated_with_context
+from tillbook.operators.validation import (VALIDATED_REQUESTS_SQL, validated_with_context,
+                                           validation_columns)
 from tillbook.schemas import ALL_PRICES_DESCRIPTION, EVENT_TYPE_OF_ACTION
 
 # Ship the fold's rules with each task, so executors need not have the package installed.
@@ -45,9 +50,18 @@ _FOLD_COLUMNS = ["seq", "ts", "action", "headers", "user_id", "full_name", "asse
                  "status", "number_of", "amount_cents", "value_cents", "priceable"]
 
 
-def priced_requests(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Validated requests (one per seq) with the trade value at the request date."""
-    v = validated_with_context(requests).withColumn("_day", F.to_date("ts"))
+def priced_requests(requests: DataFrame, catalogue: DataFrame, dedup: bool = True
+                    ) -> DataFrame:
+    """Validated requests with the trade value at the request date.
+
+    With ``dedup`` false, redelivered copies of a seq are kept (the batch fold drops
+    them after its sort).
+    """
+    if dedup:
+        v = validated_with_context(requests)
+    else:
+        v = validation_columns(requests)
+    v = v.withColumn("_day", F.to_date("ts"))
     priced = with_unit_price(v, catalogue, "_day")
     priceable = F.col("known") & F.col("unit_price").isNotNull()
     return priced.select(
@@ -68,26 +82,33 @@ def _stateless_status() -> F.Column:
             .when((a == "buy_asset") & ~F.col("priceable"), F.lit("needs_state")))
 
 
+def _needs_fold() -> F.Column:
+    return F.col("_pre").isNull() | (F.col("_pre") == "needs_state")
+
+
 def split_requests(priced: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(stateless rows with their final status, rows the fold must decide)."""
     pre = priced.withColumn("_pre", _stateless_status())
-    needs_fold = (F.col("_pre").isNull() | (F.col("_pre") == "needs_state"))
-    stateless = pre.where(~needs_fold).withColumn("status", F.col("_pre"))
-    stateful = pre.where(needs_fold).drop("_pre")
+    stateless = pre.where(~_needs_fold()).withColumn("status", F.col("_pre"))
+    stateful = pre.where(_needs_fold()).drop("_pre")
     return stateless, stateful
 
 
-def fold(stateful: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Run the per-user fold over requests that need state."""
-    spark = stateful.sparkSession
+def fold(priced: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Decide every request: stateless ones by their precomputed status, the rest by
+    the per-user fold, in one exchange and one ``mapInArrow`` pass."""
+    spark = priced.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = stateful.select(*_FOLD_COLUMNS)
+    route = F.when(_needs_fold(), F.concat(F.lit("u:"), F.col("user_id"))) \
+        .otherwise(F.concat(F.lit("s:"), F.col("seq").cast("string")))
+    rows = priced.withColumn("_pre", _stateless_status()) \
+        .select(*_FOLD_COLUMNS, "_pre", route.alias("_route"))
     out_schema = T.StructType(
         [f for f in rows.schema.fields if f.name not in ledger_rules.OUTPUT_FIELDS]
         + [T.StructField("status", T.StringType())]
         + [T.StructField(c, T.LongType()) for c in ledger_rules.OUTPUT_FIELDS[1:]])
-    return (rows.repartition(n, "user_id")
-            .sortWithinPartitions("user_id", "seq")
+    return (rows.repartition(n, "_route")
+            .sortWithinPartitions("_route", "seq")
             .mapInArrow(ledger_rules.fold_arrow_batches, out_schema))
 
 
@@ -111,9 +132,8 @@ def replay(requests: DataFrame, catalogue: DataFrame, partitions: int | None = N
     insufficient_units.  account_seq is the seq of the open that began the account's
     life; cash, units and cost are the balances after the request.
     """
-    stateless, stateful = split_requests(priced_requests(requests, catalogue))
-    folded = fold(stateful, partitions).select(*JOURNAL_COLUMNS)
-    return folded.unionByName(_stateless_journal(stateless).select(*JOURNAL_COLUMNS))
+    priced = priced_requests(requests, catalogue, dedup=False)
+    return fold(priced, partitions).select(*JOURNAL_COLUMNS)
 
 
 def ledger_status_counts(journal: DataFrame) -> DataFrame:

@@ -117,29 +117,45 @@ def step(s: AccountState, seq, action, full_name, asset, amount, number_of, valu
 
 
 def fold_arrow_batches(batches):
-    """``mapInArrow`` body: batches sorted by (user_id, seq) within a partition.
+    """``mapInArrow`` body over rows sorted by (``_route``, seq) within a partition.
 
-    State is carried across batches, so a user's requests may span any number of them
-    and are never gathered in memory.
+    ``_route`` is the user for rows that need state and a per-seq key for the rest;
+    ``_pre`` holds the status of rows decided without state.  Copies of one seq are
+    adjacent after the sort and only the first is kept.  State is carried across
+    batches, so a user's requests may span any number of them and are never gathered in
+    memory.
     """
     import pyarrow as pa
 
     current = object()
     state = None
+    last_seq = None
+    names = ("_route", "_pre", "seq", "action", "full_name", "asset_name", "amount_cents",
+             "number_of", "value_cents", "priceable")
     for batch in batches:
-        cols = {name: batch.column(i).to_pylist() for i, name in enumerate(batch.schema.names)
-                if name in ("user_id", "seq", "action", "full_name", "asset_name",
-                            "amount_cents", "number_of", "value_cents", "priceable")}
+        cols = {n: batch.column(batch.schema.get_field_index(n)).to_pylist() for n in names}
+        keep_rows = []
         out = [[] for _ in OUTPUT_FIELDS]
         for i in range(batch.num_rows):
-            user = cols["user_id"][i]
-            if user != current:
-                current, state = user, AccountState()
-            fields = step(state, cols["seq"][i], cols["action"][i], cols["full_name"][i],
-                          cols["asset_name"][i], cols["amount_cents"][i], cols["number_of"][i],
-                          cols["value_cents"][i], cols["priceable"][i] is not False)
+            route, seq = cols["_route"][i], cols["seq"][i]
+            if route != current:
+                current, state, last_seq = route, AccountState(), None
+            elif seq == last_seq:
+                continue
+            last_seq = seq
+            keep_rows.append(i)
+            pre, action = cols["_pre"][i], cols["action"][i]
+            if pre is not None and pre != "needs_state":
+                amount = cols["amount_cents"][i] if action in ("deposit", "withdraw") else None
+                fields = [pre, None, amount, None, None, None]
+            else:
+                fields = step(state, seq, action, cols["full_name"][i], cols["asset_name"][i],
+                              cols["amount_cents"][i], cols["number_of"][i],
+                              cols["value_cents"][i], cols["priceable"][i] is not False)
             for j, v in enumerate(fields):
                 out[j].append(v)
+        if len(keep_rows) < batch.num_rows:
+            batch = batch.take(pa.array(keep_rows, pa.int64()))
         keep = [n for n in batch.schema.names if n not in OUTPUT_FIELDS]
         arrays = [batch.column(batch.schema.get_field_index(n)) for n in keep]
         arrays += [pa.array(out[0], pa.string())] + [pa.array(c, pa.int64()) for c in out[1:]]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillbook.functions.events import parse_event, value_text
 
@@ -21,9 +22,28 @@ def with_event(log: DataFrame) -> DataFrame:
             .withColumn("ev", parse_event(F.col("text"))))
 
 
+def _atomic(dt: T.DataType) -> bool:
+    if isinstance(dt, (T.MapType, T.ArrayType)):
+        return False
+    if isinstance(dt, T.StructType):
+        return all(_atomic(f.dataType) for f in dt.fields)
+    return True
+
+
+def drop_copies(df: DataFrame, key: list[str]) -> DataFrame:
+    """One row per ``key``, for inputs whose rows sharing a key are identical copies.
+
+    With only atomic columns this is ``distinct()``, planned as a hash aggregate with
+    map-side partial aggregation; otherwise ``dropDuplicates(key)``.
+    """
+    if all(_atomic(f.dataType) for f in df.schema.fields):
+        return df.distinct()
+    return df.dropDuplicates(key)
+
+
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per (partition, offset)."""
-    return df.dropDuplicates(RECORD_KEY)
+    return drop_copies(df, RECORD_KEY)
 
 
 def events_of_types(log: DataFrame, types: list[str], **columns: Column) -> DataFrame:

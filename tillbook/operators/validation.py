@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.events import is_json_object
+from tillbook.operators.records import drop_copies
 from tillbook.functions.money import request_amount_cents, request_quantity
 from tillbook.operators.ordered import previous_value, running_count
 from tillbook.schemas import ACTIONS, BODY_MEMBERS, MAX_AMOUNT_CENTS, REQUIRED_MEMBERS
@@ -40,12 +40,18 @@ def validation_columns(requests: DataFrame, extra: list[str] | tuple = ()) -> Da
     Members are JSON strings or numbers read as text, untrimmed; amount_cents and
     number_of are kept only for valid requests.
     """
+    parsed = requests.select(
+        "*", F.from_json(F.col("body"), _BODY_DDL).alias("_m"),
+        F.json_object_keys(F.col("body")).alias("_keys"))
+    parsed = parsed.select(
+        "*", request_amount_cents(F.col("_m.amount"), MAX_AMOUNT_CENTS).alias("_amount"),
+        request_quantity(F.col("_m.number_of")).alias("_qty"))
     body = F.col("body")
     action = F.col("action")
-    m = F.from_json(body, _BODY_DDL)
-    amount = request_amount_cents(m["amount"], MAX_AMOUNT_CENTS)
-    qty = request_quantity(m["number_of"])
-    keys = F.json_object_keys(body)
+    m = F.col("_m")
+    amount = F.col("_amount")
+    qty = F.col("_qty")
+    keys = F.col("_keys")
     empty = body.isNull() | body.rlike(r"^\s*$") | (F.size(keys) == 0)
 
     needed_ok = None
@@ -59,11 +65,11 @@ def validation_columns(requests: DataFrame, extra: list[str] | tuple = ()) -> Da
     status = (F.when(~action.isin(ACTIONS), F.lit("invalid_request"))
               .when(action.isin("default", "return_price"), F.lit("valid"))
               .when(empty, F.lit("empty_body"))
-              .when(~is_json_object(body), F.lit("invalid_request"))
+              .when(keys.isNull(), F.lit("invalid_request"))
               .when(needed_ok, F.lit("valid"))
               .otherwise(F.lit("invalid_request")))
     valid = status == "valid"
-    return requests.select(
+    return parsed.select(
         "seq", "ts", "action", "headers", status.alias("status"),
         m["user_id"].alias("user_id"), m["full_name"].alias("full_name"),
         m["asset_name"].alias("asset_name"),
@@ -74,7 +80,7 @@ def validation_columns(requests: DataFrame, extra: list[str] | tuple = ()) -> Da
 def validate_requests(requests: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One validated row per distinct seq (a redelivered seq is one request)."""
     cols = keep or VALIDATED_COLUMNS
-    return validation_columns(requests).select(*cols).dropDuplicates(["seq"])
+    return drop_copies(validation_columns(requests).select(*cols), ["seq"])
 
 
 def validated_with_context(requests: DataFrame) -> DataFrame:
