@@ -233,14 +233,19 @@ def user_event_activity(log: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"))
 
 
-def approx_daily_active_users(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct keyed users per UTC day (HyperLogLog++), with the exact record count."""
+def approx_daily_active_users(log: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Distinct keyed users per UTC day, with the exact record count.
+
+    Uses a DataSketches HLL sketch per day (``hll_sketch_agg``): exact while a day's
+    users fit its list and set modes, then about 0.4% relative error at lgConfigK 16,
+    merged map-side like any partial aggregate.
+    """
     recs = distinct_records(log.where(F.col("key").isNotNull())
                             .select(*RECORD_KEY, "key", utc_date(F.col("timestamp")).alias("day")))
     return recs.groupBy("day").agg(
         F.count(F.lit(1)).alias("exact_basis"),
-        F.greatest(F.approx_count_distinct("key", rsd), F.lit(1)).cast("bigint")
-        .alias("users_estimate"))
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_config_k)), F.lit(1))
+        .cast("bigint").alias("users_estimate"))
 
 
 def event_key_inventory(log: DataFrame) -> DataFrame:
