@@ -171,3 +171,14 @@ def test_journal_does_not_depend_on_partitioning(spark):
     b = sorted(tuple(r) for r in ledger.replay(rows.repartition(7), catalogue(spark), partitions=13)
                .drop("headers").collect())
     assert a == b
+
+
+def test_cash_equals_accepted_flows_on_dirty_tables(spark, odd):
+    from tillbook.plans import jobs
+    audit = jobs.ledger_cash_audit(spark, odd)
+    assert audit.count() > 0
+    assert audit.where("NOT matches").count() == 0
+    journal = jobs.replay_account_ledger(spark, odd)
+    assert journal.where("cash_after_cents < 0 OR units_after < 0 OR cost_after_cents < 0").count() == 0
+    assert journal.count() == spark.read.parquet(f"{odd}/account_requests.parquet") \
+        .select("seq").distinct().count()

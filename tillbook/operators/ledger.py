@@ -266,6 +266,30 @@ def statements(journal: DataFrame, catalogue: DataFrame, day: str | dt.date = "2
     return docs
 
 
+def cash_audit(journal: DataFrame) -> DataFrame:
+    """Each live account's cash against the sum of its accepted money movements.
+
+    expected_cents is deposits - withdrawals - purchases + sales; ``matches`` is false
+    where the recorded balance differs (a null balance counts as 0).
+    """
+    live = live_accounts(journal)
+    ok = journal.where((F.col("status") == "ok") & F.col("account_seq").isNotNull()) \
+        .join(live.select("account_seq"), "account_seq", "left_semi")
+    a, amt = F.col("action"), F.col("amount_cents")
+    signed = (F.when(a.isin("deposit", "sell_asset"), amt)
+              .when(a.isin("withdraw", "buy_asset"), -amt).otherwise(F.lit(0)))
+    flows = ok.groupBy("account_seq").agg(
+        F.sum(signed).cast("bigint").alias("expected_cents"),
+        F.max_by("cash_after_cents", "seq").alias("cash_cents"),
+        F.count(F.when(a.isin("deposit", "withdraw", "buy_asset", "sell_asset"), 1))
+        .alias("n_movements"))
+    out = live.join(flows, "account_seq", "left").select(
+        "user_id", "account_seq", "cash_cents",
+        F.coalesce("expected_cents", F.lit(0)).cast("bigint").alias("expected_cents"),
+        F.coalesce("n_movements", F.lit(0)).alias("n_movements"))
+    return out.withColumn("matches", F.coalesce("cash_cents", F.lit(0)) == F.col("expected_cents"))
+
+
 def amount_text(cents: F.Column) -> F.Column:
     """Amount as the service prints it: two places less one trailing zero (200.0, 10.5)."""
     s = F.format_number((cents / 100).cast("decimal(38,2)"), 2)
@@ -337,7 +361,7 @@ def reconcile_with_events(journal: DataFrame, log: DataFrame) -> DataFrame:
         F.sum(F.greatest(F.col("n_log") - F.col("n_ledger"), F.lit(0))).alias("surplus")))
 
 
-__all__ = ["replay", "ledger_status_counts", "account_lifecycles", "account_state",
+__all__ = ["replay", "cash_audit", "ledger_status_counts", "account_lifecycles", "account_state",
            "account_lots", "latest_balances", "statements", "ledger_events",
            "reconcile_with_events", "to_cents"]
 
