@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.ordered import running_max_before
+from tillbook.operators.ordered import previous_value, running_max_before
 from tillbook.operators.records import RECORD_KEY, distinct_records
 
 # Offsets per block when scanning a partition in order; each block is one window task.
@@ -35,21 +35,27 @@ def event_redeliveries(log: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
-def producer_retries(log: DataFrame) -> DataFrame:
+def producer_retries(log: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Records whose key and value repeat those of the record at the previous offset.
 
-    An equi-join of each record to offset - 1 in the same partition: both sides shuffle
-    on (partition, offset), which spreads evenly however large one partition is.
+    Each record is compared with its predecessor in offset order, found by a window per
+    block of ``block`` offsets (the first record of a block takes the last record of the
+    previous one from a per-block summary).  Redelivered copies sort next to each other
+    and are identical, so only the first copy of an offset is reported and no separate
+    de-duplicating shuffle is needed: the log is shuffled once, by (partition, block).
     """
-    recs = distinct_records(log.select(*RECORD_KEY, "key", "value", "timestamp"))
-    prev = recs.select(F.col("partition"), (F.col("offset") + 1).alias("offset"),
-                       F.col("key").alias("p_key"), F.col("value").alias("p_value"),
-                       F.col("timestamp").alias("p_ts"))
-    return (recs.where(F.col("value").isNotNull())
-            .join(prev, RECORD_KEY, "inner")
-            .where(F.col("key").eqNullSafe(F.col("p_key")) & (F.col("value") == F.col("p_value")))
-            .select(*RECORD_KEY, (F.col("offset") - 1).alias("previous_offset"),
-                    (F.unix_micros("timestamp") - F.unix_micros("p_ts")).alias("delay_us")))
+    recs = log.select(*RECORD_KEY, "key", "value", "timestamp",
+                      F.floor(F.col("offset") / block).alias("_block"))
+    recs = recs.withColumn("_rec", F.struct("offset", "key", "value", "timestamp"))
+    scanned = previous_value(recs, ["partition"], "_block", ["offset"], "_rec", "_prev")
+    prev = F.col("_prev")
+    return (scanned
+            .where(prev.isNull() | (prev["offset"] != F.col("offset")))
+            .where(F.col("value").isNotNull() & (prev["offset"] == F.col("offset") - 1)
+                   & F.col("key").eqNullSafe(prev["key"]) & (F.col("value") == prev["value"]))
+            .select(*RECORD_KEY, prev["offset"].alias("previous_offset"),
+                    (F.unix_micros("timestamp") - F.unix_micros(prev["timestamp"]))
+                    .alias("delay_us")))
 
 
 def late_events(log: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
@@ -57,15 +63,17 @@ def late_events(log: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
 
     The running maximum of earlier timestamps is computed per block of ``block`` offsets
     and carried across blocks from a per-block summary, so one busy partition is scanned
-    by many tasks instead of one.
+    by many tasks instead of one.  Copies of a record carry the same time and cannot
+    raise the maximum above it, so the scan runs on the raw log and only the (few) late
+    rows are de-duplicated.
     """
-    recs = distinct_records(log.select(*RECORD_KEY, "timestamp"))
-    recs = recs.withColumn("_block", F.floor(F.col("offset") / block))
+    recs = log.select(*RECORD_KEY, "timestamp", F.floor(F.col("offset") / block).alias("_block"))
     scanned = running_max_before(recs, ["partition"], "_block", ["offset"], "timestamp",
                                  "latest")
-    return (scanned.where(F.col("timestamp") < F.col("latest"))
-            .select(*RECORD_KEY, F.col("timestamp").alias("event_time"),
-                    (F.unix_micros("latest") - F.unix_micros("timestamp")).alias("lateness_us")))
+    return distinct_records(
+        scanned.where(F.col("timestamp") < F.col("latest"))
+        .select(*RECORD_KEY, F.col("timestamp").alias("event_time"),
+                (F.unix_micros("latest") - F.unix_micros("timestamp")).alias("lateness_us")))
 
 
 LOG_OFFSET_SUMMARY_SQL = """
