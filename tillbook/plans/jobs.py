@@ -24,6 +24,12 @@ DEFAULT_DATE = "2024-12-31"
 
 
 def _log(spark, root):
+    """The log for jobs that parse every record (spread when the scan is narrow)."""
+    return read_event_log(spark, root, spread=True)
+
+
+def _raw_log(spark, root):
+    """The log for jobs that read only the envelope."""
     return read_event_log(spark, root)
 
 
@@ -106,7 +112,7 @@ def top_viewed_descriptions(spark, root, k: int = 5):
 
 
 def top_active_users(spark, root, k: int = 10):
-    return reports.top_active_users(_log(spark, root), k)
+    return reports.top_active_users(_raw_log(spark, root), k)
 
 
 def hourly_event_volume(spark, root):
@@ -130,7 +136,7 @@ def user_event_activity(spark, root):
 
 
 def approx_daily_active_users(spark, root):
-    return reports.approx_daily_active_users(_log(spark, root))
+    return reports.approx_daily_active_users(_raw_log(spark, root))
 
 
 def event_key_inventory(spark, root):
@@ -138,19 +144,19 @@ def event_key_inventory(spark, root):
 
 
 def log_offset_summary(spark, root):
-    return log_health.log_offset_summary(_log(spark, root))
+    return log_health.log_offset_summary(_raw_log(spark, root))
 
 
 def event_redeliveries(spark, root):
-    return log_health.event_redeliveries(_log(spark, root))
+    return log_health.event_redeliveries(_raw_log(spark, root))
 
 
 def producer_retries(spark, root):
-    return log_health.producer_retries(_log(spark, root))
+    return log_health.producer_retries(_raw_log(spark, root))
 
 
 def late_events(spark, root):
-    return log_health.late_events(_log(spark, root))
+    return log_health.late_events(_raw_log(spark, root))
 
 
 def stream_cash_activity(spark: SparkSession, root: str) -> DataFrame:
