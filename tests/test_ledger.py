@@ -182,3 +182,11 @@ def test_cash_equals_accepted_flows_on_dirty_tables(spark, odd):
     assert journal.where("cash_after_cents < 0 OR units_after < 0 OR cost_after_cents < 0").count() == 0
     assert journal.count() == spark.read.parquet(f"{odd}/account_requests.parquet") \
         .select("seq").distinct().count()
+
+
+def test_opening_balance_funds_new_accounts(spark):
+    rows = [("open_account", U1), ("withdraw", {"user_id": "u1", "amount": "999.99"}),
+            ("withdraw", {"user_id": "u1", "amount": "1000"})]
+    j = by_seq(ledger.replay(requests(spark, rows), catalogue(spark), opening_balance_cents=100000))
+    assert [j[i]["status"] for i in (1, 2, 3)] == ["ok", "ok", "overdraft"]
+    assert j[2]["cash_after_cents"] == 1

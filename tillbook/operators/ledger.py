@@ -47,7 +47,7 @@ JOURNAL_COLUMNS = ["seq", "ts", "action", "headers", "user_id", "full_name", "as
                    "units_after", "cost_after_cents"]
 
 _FOLD_COLUMNS = ["seq", "ts", "action", "headers", "user_id", "full_name", "asset_name",
-                 "status", "number_of", "amount_cents", "value_cents", "priceable"]
+                 "status", "number_of", "amount_cents", "value_cents", "priceable", "_opening"]
 
 
 def priced_requests(requests: DataFrame, catalogue: DataFrame, dedup: bool = True
@@ -94,7 +94,8 @@ def split_requests(priced: DataFrame) -> tuple[DataFrame, DataFrame]:
     return stateless, stateful
 
 
-def fold(priced: DataFrame, partitions: int | None = None) -> DataFrame:
+def fold(priced: DataFrame, partitions: int | None = None,
+         opening_balance_cents: int | None = None) -> DataFrame:
     """Decide every request: stateless ones by their precomputed status, the rest by
     the per-user fold, in one exchange and one ``mapInArrow`` pass."""
     spark = priced.sparkSession
@@ -102,6 +103,7 @@ def fold(priced: DataFrame, partitions: int | None = None) -> DataFrame:
     route = F.when(_needs_fold(), F.concat(F.lit("u:"), F.col("user_id"))) \
         .otherwise(F.concat(F.lit("s:"), F.col("seq").cast("string")))
     rows = priced.withColumn("_pre", _stateless_status()) \
+        .withColumn("_opening", F.lit(opening_balance_cents).cast("bigint")) \
         .select(*_FOLD_COLUMNS, "_pre", route.alias("_route"))
     out_schema = T.StructType(
         [f for f in rows.schema.fields if f.name not in ledger_rules.OUTPUT_FIELDS]
@@ -123,17 +125,18 @@ def _stateless_journal(stateless: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("cost_after_cents"))
 
 
-def replay(requests: DataFrame, catalogue: DataFrame, partitions: int | None = None
-           ) -> DataFrame:
+def replay(requests: DataFrame, catalogue: DataFrame, partitions: int | None = None,
+           opening_balance_cents: int | None = None) -> DataFrame:
     """The journal: one outcome row per distinct request seq.
 
     status is ok or the first failed check: empty_body, invalid_request, account_exists,
     no_account, name_mismatch, no_cash, overdraft, unknown_asset, insufficient_cash,
     insufficient_units.  account_seq is the seq of the open that began the account's
-    life; cash, units and cost are the balances after the request.
+    life; cash, units and cost are the balances after the request.  New accounts hold
+    no cash unless ``opening_balance_cents`` is given.
     """
     priced = priced_requests(requests, catalogue, dedup=False)
-    return fold(priced, partitions).select(*JOURNAL_COLUMNS)
+    return fold(priced, partitions, opening_balance_cents).select(*JOURNAL_COLUMNS)
 
 
 def ledger_status_counts(journal: DataFrame) -> DataFrame:

@@ -37,16 +37,17 @@ class AccountState:
 
 
 def apply_request(s: AccountState, seq, action, full_name, asset, amount, number_of, value,
-                  priceable=True):
+                  priceable=True, opening=None):
     """Apply one valid, stateful request to ``s`` and return its status.
 
     ``priceable`` is false for a purchase of an asset that is not in the catalogue or
     has no rate; ``value`` is null for it, and also for a trade too large for cents.
+    ``opening`` is the cash a new account starts with (none by default: no cash lot).
     """
     if action == "open_account":
         if s.live:
             return "account_exists"
-        s.live, s.name, s.account_seq, s.cash, s.positions = True, full_name, seq, None, {}
+        s.live, s.name, s.account_seq, s.cash, s.positions = True, full_name, seq, opening, {}
         return "ok"
     if not s.live:
         return "no_account"
@@ -109,10 +110,11 @@ def outcome(s: AccountState, status, action, asset, amount, value, opened_seq):
 
 
 def step(s: AccountState, seq, action, full_name, asset, amount, number_of, value,
-         priceable=True):
+         priceable=True, opening=None):
     """Apply a request and return its journal fields."""
     before = s.account_seq if s.live else None
-    status = apply_request(s, seq, action, full_name, asset, amount, number_of, value, priceable)
+    status = apply_request(s, seq, action, full_name, asset, amount, number_of, value, priceable,
+                           opening)
     return outcome(s, status, action, asset, amount, value, before)
 
 
@@ -131,7 +133,7 @@ def fold_arrow_batches(batches):
     state = None
     last_seq = None
     names = ("_route", "_pre", "seq", "action", "full_name", "asset_name", "amount_cents",
-             "number_of", "value_cents", "priceable")
+             "number_of", "value_cents", "priceable", "_opening")
     for batch in batches:
         cols = {n: batch.column(batch.schema.get_field_index(n)).to_pylist() for n in names}
         keep_rows = []
@@ -151,7 +153,8 @@ def fold_arrow_batches(batches):
             else:
                 fields = step(state, seq, action, cols["full_name"][i], cols["asset_name"][i],
                               cols["amount_cents"][i], cols["number_of"][i],
-                              cols["value_cents"][i], cols["priceable"][i] is not False)
+                              cols["value_cents"][i], cols["priceable"][i] is not False,
+                              cols["_opening"][i])
             for j, v in enumerate(fields):
                 out[j].append(v)
         if len(keep_rows) < batch.num_rows:
@@ -177,17 +180,22 @@ def fold_pandas_group(key, pdfs, group_state):
     if pdf is None or pdf.empty:
         return
     pdf = pdf.sort_values("seq", kind="stable").reset_index(drop=True)
+    def ints(name):
+        return [None if pd.isna(v) else int(v) for v in pdf[name]]
+
+    cols = {n: ints(n) for n in ("seq", "amount_cents", "number_of", "value_cents", "_opening")}
+    priceable = [True if pd.isna(v) else bool(v) for v in pdf["priceable"]]
     rows = []
-    for r in pdf.itertuples(index=False):
-        seq = int(r.seq)
-        amount = None if pd.isna(r.amount_cents) else int(r.amount_cents)
-        n = None if pd.isna(r.number_of) else int(r.number_of)
-        value = None if pd.isna(r.value_cents) else int(r.value_cents)
+    for i, (action, name, asset) in enumerate(zip(pdf["action"], pdf["full_name"],
+                                                  pdf["asset_name"])):
+        seq = cols["seq"][i]
         if state.last_seq is not None and seq <= state.last_seq:
             fields = ["stale_request", None, None, None, None, None]
         else:
-            fields = step(state, seq, r.action, r.full_name, r.asset_name, amount, n, value,
-                          bool(r.priceable) if not pd.isna(r.priceable) else True)
+            fields = step(state, seq, action, None if pd.isna(name) else name,
+                          None if pd.isna(asset) else asset, cols["amount_cents"][i],
+                          cols["number_of"][i], cols["value_cents"][i], priceable[i],
+                          cols["_opening"][i])
             state.last_seq = seq
         rows.append(fields)
     group_state.update((state.to_json(),))

@@ -11,6 +11,12 @@ from tillbook.operators.records import RECORD_KEY, RECORDS_SQL, distinct_records
 from tillbook.schemas import EXTENDED_COLUMNS, ROUTED_TYPES, ROUTES
 from tillbook.session import checkpoint_root
 
+# Column order of a landed file: the landed columns, then the record's place in the log.
+LANDED_FILE_COLUMNS = [
+    "raw_event", "timestamp", "Accept", "Host", "User_Agent", "event_type", "description",
+    "Content_Length", "Accept_Encoding", "Connection", "Content_Type", "partition", "offset",
+]
+
 LANDED_SCHEMA_COLUMNS = [
     "route", "partition", "offset", "raw_event", "timestamp", "Accept", "Host", "User_Agent",
     "event_type", "description", "Content_Length", "Accept_Encoding", "Connection",
@@ -18,39 +24,48 @@ LANDED_SCHEMA_COLUMNS = [
 ]
 
 
-def landed_columns(decoded: DataFrame) -> DataFrame:
+def landed_columns(decoded: DataFrame, legacy: bool = False) -> DataFrame:
     """Project decoded records (``text``, ``ev``, envelope) onto the landed-table columns.
 
     Header members are read under their wire names and renamed; Content-Length becomes
     an int when it is a whole number, text or JSON number alike.  asset_prices keeps
     only the base columns, so its last four are null.
+
+    ``legacy`` reproduces the tables of the original pipeline: headers were looked up
+    under underscore names, so User_Agent and the last four columns stay null, and
+    account inquiries land only under the ``return_account_info`` spelling.
     """
     ev = F.col("ev")
     extended = F.col("route") != F.lit("asset_prices")
+    route = route_of(ev["event_type"])
+    if legacy:
+        route = F.when(ev["event_type"] != "return_account_information", route)
+    none = F.lit(None).cast("string")
     return decoded.select(
-        route_of(ev["event_type"]).alias("route"),
+        route.alias("route"),
         *RECORD_KEY,
         F.col("text").alias("raw_event"),
         utc_text(F.col("timestamp")).alias("timestamp"),
         ev["Accept"].alias("Accept"),
         ev["Host"].alias("Host"),
-        ev["User-Agent"].alias("User_Agent"),
+        (none if legacy else ev["User-Agent"]).alias("User_Agent"),
         ev["event_type"].alias("event_type"),
         ev["description"].alias("description"),
-        whole_int(ev["Content-Length"]).alias("Content_Length"),
-        ev["Accept-Encoding"].alias("Accept_Encoding"),
+        (none.cast("int") if legacy else whole_int(ev["Content-Length"])).alias("Content_Length"),
+        (none if legacy else ev["Accept-Encoding"]).alias("Accept_Encoding"),
         ev["Connection"].alias("Connection"),
-        ev["Content-Type"].alias("Content_Type"),
+        (none if legacy else ev["Content-Type"]).alias("Content_Type"),
     ).select(
         *[F.when(extended, F.col(c)).alias(c) if c in EXTENDED_COLUMNS else F.col(c)
           for c in LANDED_SCHEMA_COLUMNS])
 
 
-def route_records(log: DataFrame) -> DataFrame:
+def route_records(log: DataFrame, legacy: bool = False) -> DataFrame:
     """Every routed record once, with its route and landed columns (no shuffle but the
     de-duplication on (partition, offset))."""
     decoded = with_event(log).where(F.col("ev.event_type").isin(ROUTED_TYPES))
-    return distinct_records(landed_columns(decoded))
+    rows = distinct_records(landed_columns(decoded, legacy))
+    return rows.where(F.col("route").isNotNull()) if legacy else rows
 
 
 def classify_records(log: DataFrame) -> DataFrame:
@@ -84,7 +99,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def land_routes(spark: SparkSession, log: DataFrame, out_root: str) -> dict[str, int]:
+def land_routes(spark: SparkSession, log: DataFrame, out_root: str, legacy: bool = False
+                ) -> dict[str, int]:
     """Write the four landed tables as Parquet under ``out_root`` in one pass over the log.
 
     asset_prices lands in folder ``return_asset_price``.  Refuses to run if any output
@@ -97,7 +113,7 @@ def land_routes(spark: SparkSession, log: DataFrame, out_root: str) -> dict[str,
     if existing:
         raise FileExistsError(f"output folder already exists: {existing}")
     decoded = with_event(log)
-    rows = distinct_records(landed_columns(decoded))
+    rows = distinct_records(landed_columns(decoded, legacy))
     obs = Observation("routing")
     counted = rows.observe(
         obs,
@@ -108,7 +124,7 @@ def land_routes(spark: SparkSession, log: DataFrame, out_root: str) -> dict[str,
     checkpoint_root(spark)
     staged = counted.where(F.col("route").isNotNull()).checkpoint(eager=True)
     for name, path in targets.items():
-        (staged.where(F.col("route") == name).drop("route")
+        (staged.where(F.col("route") == name).select(*LANDED_FILE_COLUMNS)
          .write.mode("errorifexists").parquet(path))
     m = obs.get
     counts = {name: int(m.get(name) or 0) for name in targets}
@@ -129,13 +145,26 @@ def read_landed(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def register_tables(spark: SparkSession, out_root: str) -> None:
-    """Declare the four landed tables by name, idempotently, for ad-hoc SQL."""
+    """Declare the four landed tables by name, idempotently, for ad-hoc SQL.
+
+    Tables are refreshed, so rows landed since the last query are seen.
+    """
     for name, folder, _ in ROUTES:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet "
                   f"LOCATION '{out_root.rstrip('/')}/{folder}'")
         spark.sql(f"REFRESH TABLE {name}")
 
 
+def list_tables(spark: SparkSession) -> DataFrame:
+    """Tables declared in the current database."""
+    return spark.sql("SHOW TABLES")
+
+
+def describe(spark: SparkSession, name: str) -> DataFrame:
+    """Columns and types of a declared table."""
+    return spark.sql(f"DESCRIBE TABLE {name}")
+
+
 # Reference SQL (DuckDB): every routed record once, with the landed columns.
 ROUTED_RECORDS_SQL = RECORDS_SQL + """
 , routed AS (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.schemas import (CATALOGUE_SCHEMA, EVENT_LOG_SCHEMA, REQUESTS_SCHEMA,
                               SNAPSHOT_SCHEMA)
@@ -35,9 +36,18 @@ def spread_small_scan(df: DataFrame, keys: list[str]) -> DataFrame:
     return df
 
 
-def read_event_log(spark: SparkSession, root: str, spread: bool = False) -> DataFrame:
-    """The message log; ``spread`` for jobs whose cost is parsing every record's JSON."""
+def read_event_log(spark: SparkSession, root: str, spread: bool = False,
+                   start_offset: int | None = None, end_offset: int | None = None) -> DataFrame:
+    """The message log, optionally bounded to offsets in [start_offset, end_offset).
+
+    The offset bounds are pushed to the Parquet scan.  ``spread`` is for jobs whose
+    cost is parsing every record's JSON.
+    """
     log = read_table(spark, root, "event_log")
+    if start_offset is not None:
+        log = log.where(F.col("offset") >= start_offset)
+    if end_offset is not None:
+        log = log.where(F.col("offset") < end_offset)
     return spread_small_scan(log, ["partition", "offset"]) if spread else log
 
 

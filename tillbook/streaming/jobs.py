@@ -18,7 +18,7 @@ from tillbook.operators.ledger import (JOURNAL_COLUMNS, _FOLD_COLUMNS, _stateles
                                        priced_requests, split_requests)
 from tillbook.operators.records import RECORD_KEY, with_event
 from tillbook.operators.reports import ACTIVITY_COUNTERS, CASH_TYPES, user_activity_columns
-from tillbook.operators.routing import landed_columns
+from tillbook.operators.routing import LANDED_FILE_COLUMNS, landed_columns
 from tillbook.operators.validation import validation_columns
 from tillbook.schemas import ROUTES
 from tillbook.streaming.tables import write_version
@@ -63,7 +63,8 @@ def start_routes(log_stream: DataFrame, out_root: str, checkpoint_root: str,
         if i == 0:
             src = rows.observe("routing", F.count(F.lit(1)).alias("records"),
                                F.count(F.when(F.col("route").isNull(), 1)).alias("unmatched"))
-        w = (src.where(F.col("route") == name).drop("route").writeStream.format("parquet")
+        w = (src.where(F.col("route") == name).select(*LANDED_FILE_COLUMNS)
+             .writeStream.format("parquet")
              .outputMode("append")
              .option("path", f"{out_root.rstrip('/')}/{folder}")
              .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{folder}")
@@ -130,7 +131,8 @@ def start_validate_requests(request_stream: DataFrame, valid_path: str, quaranti
 
 def start_ledger(request_stream: DataFrame, catalogue: DataFrame, out_root: str,
                  checkpoint_root: str, available_now: bool = False,
-                 interval: str = DEFAULT_INTERVAL) -> list[StreamingQuery]:
+                 interval: str = DEFAULT_INTERVAL,
+                 opening_balance_cents: int | None = None) -> list[StreamingQuery]:
     """Apply streamed requests to per-user ledger state and append journal rows.
 
     Stateful requests go through ``applyInPandasWithState`` keyed by user, sharing the
@@ -138,7 +140,8 @@ def start_ledger(request_stream: DataFrame, catalogue: DataFrame, out_root: str,
     ``stale_request``.  Stateless requests append directly.
     """
     stateless, stateful = split_requests(priced_requests(request_stream, catalogue))
-    rows = stateful.select(*_FOLD_COLUMNS)
+    rows = stateful.withColumn("_opening", F.lit(opening_balance_cents).cast("bigint")) \
+        .select(*_FOLD_COLUMNS)
     out_schema = T.StructType(
         [f for f in rows.schema.fields if f.name not in ledger_rules.OUTPUT_FIELDS]
         + [T.StructField("status", T.StringType())]
