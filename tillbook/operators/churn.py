@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -51,28 +51,44 @@ def account_features(journal: DataFrame, lives: DataFrame, at) -> DataFrame:
     return out
 
 
+def labelled_examples(journal: DataFrame, lives: DataFrame, cutoff: dt.datetime,
+                      horizon_days: int) -> DataFrame:
+    """Accounts live at ``cutoff`` with their features and whether they were deleted
+    within ``horizon_days`` after it."""
+    at = F.lit(cutoff).cast("timestamp_ntz")
+    until = F.lit(cutoff + dt.timedelta(days=horizon_days)).cast("timestamp_ntz")
+    return account_features(journal, lives, at).withColumn(
+        "label", (F.col("closed_at").isNotNull() & (F.col("closed_at") <= until)).cast("double"))
+
+
+def churn_model(train: DataFrame) -> PipelineModel | None:
+    """Fit the scaler and logistic regression; None when the labels are all alike."""
+    if train.select("label").distinct().limit(2).count() < 2:
+        return None
+    pipe = Pipeline(stages=[
+        VectorAssembler(inputCols=FEATURES, outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+    ])
+    return pipe.fit(train)
+
+
 def churn_scores(journal: DataFrame, horizon_days: int = 30) -> DataFrame:
-    """Probability that each live account is deleted within ``horizon_days``."""
+    """Probability that each live account is deleted within ``horizon_days``.
+
+    The model learns from accounts live ``horizon_days`` before the last request, labelled
+    by what happened to them since, and scores the accounts live at the last request.
+    """
     lives = account_lifecycles(journal)
     end = journal.agg(F.max("ts")).first()[0]
     if end is None:
         return lives.select("user_id", "account_seq").limit(0) \
             .withColumn("churn_probability", F.lit(None).cast("double"))
-    cutoff = end - dt.timedelta(days=horizon_days)
-    train = account_features(journal, lives, F.lit(cutoff).cast("timestamp_ntz")).withColumn(
-        "label", (F.col("closed_at").isNotNull()
-                  & (F.col("closed_at") <= F.lit(end).cast("timestamp_ntz"))).cast("double"))
+    train = labelled_examples(journal, lives, end - dt.timedelta(days=horizon_days), horizon_days)
     score = account_features(journal, lives, F.lit(end).cast("timestamp_ntz"))
-    labels = [r[0] for r in train.select("label").distinct().collect()]
-    if len(labels) < 2:
-        rate = labels[0] if labels else 0.0
-        return score.select("user_id", "account_seq",
-                            F.lit(float(rate)).alias("churn_probability"))
-    pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
-    ])
-    model = pipe.fit(train)
+    model = churn_model(train)
+    if model is None:
+        rate = train.agg(F.avg("label")).first()[0] or 0.0
+        return score.select("user_id", "account_seq", F.lit(float(rate)).alias("churn_probability"))
     return model.transform(score).select(
         "user_id", "account_seq", vector_to_array("probability")[1].alias("churn_probability"))

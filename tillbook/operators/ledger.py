@@ -144,22 +144,43 @@ def ledger_status_counts(journal: DataFrame) -> DataFrame:
     return journal.groupBy("action", "status").agg(F.count(F.lit(1)).alias("n_requests"))
 
 
+def account_lives(journal: DataFrame) -> DataFrame:
+    """One row per account life (per successful open), from one grouped pass.
+
+    Columns: user_id, account_seq, opened_at, full_name, closed_seq, closed_at (null
+    while live), cash_cents (balance after the life's last request), last_seq, and the
+    accepted money movements: expected_cents (deposits - withdrawals - purchases +
+    sales) and n_movements.
+    """
+    rows = journal.where(F.col("account_seq").isNotNull())
+    a, ok, amt = F.col("action"), F.col("status") == "ok", F.col("amount_cents")
+    opened = ok & (a == "open_account")
+    closed = ok & (a == "delete_account")
+    signed = (F.when(ok & a.isin("deposit", "sell_asset"), amt)
+              .when(ok & a.isin("withdraw", "buy_asset"), -amt))
+    lives = rows.groupBy("account_seq").agg(
+        F.max(F.when(opened, F.col("user_id"))).alias("user_id"),
+        F.max(F.when(opened, F.col("ts"))).alias("opened_at"),
+        F.max(F.when(opened, F.col("full_name"))).alias("full_name"),
+        F.max(F.when(closed, F.col("seq"))).alias("closed_seq"),
+        F.max(F.when(closed, F.col("ts"))).alias("closed_at"),
+        F.max_by("cash_after_cents", "seq").alias("cash_cents"),
+        F.max("seq").alias("last_seq"),
+        F.coalesce(F.sum(signed), F.lit(0)).cast("bigint").alias("expected_cents"),
+        F.count(signed).alias("n_movements"))
+    return lives.where(F.col("user_id").isNotNull())
+
+
 def account_lifecycles(journal: DataFrame) -> DataFrame:
     """One row per successful open: the account's life and the delete that ended it."""
-    ok = journal.where(F.col("status") == "ok")
-    opens = ok.where(F.col("action") == "open_account").select(
-        "user_id", F.col("seq").alias("account_seq"), F.col("ts").alias("opened_at"),
-        "full_name")
-    closes = ok.where(F.col("action") == "delete_account").select(
-        "account_seq", F.col("seq").alias("closed_seq"), F.col("ts").alias("closed_at"))
-    return opens.join(closes, "account_seq", "left").select(
+    return account_lives(journal).select(
         "user_id", "account_seq", "opened_at", "full_name", "closed_seq", "closed_at")
 
 
 def live_accounts(journal: DataFrame) -> DataFrame:
     """Accounts whose life has not ended: user_id, full_name, account_seq."""
-    life = account_lifecycles(journal)
-    return life.where(F.col("closed_seq").isNull()).select("user_id", "full_name", "account_seq")
+    return account_lives(journal).where(F.col("closed_seq").isNull()) \
+        .select("user_id", "full_name", "account_seq")
 
 
 def account_lots(journal: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -223,12 +244,7 @@ def account_state(journal: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def latest_balances(journal: DataFrame) -> DataFrame:
     """Last recorded cash balance of every live account (null before any deposit)."""
-    live = live_accounts(journal)
-    rows = journal.where(F.col("account_seq").isNotNull() & (F.col("status") == "ok"))
-    last = rows.groupBy("account_seq").agg(
-        F.max("seq").alias("last_seq"),
-        F.max_by("cash_after_cents", "seq").alias("cash_cents"))
-    return live.join(last, "account_seq", "left").select(
+    return account_lives(journal).where(F.col("closed_seq").isNull()).select(
         "user_id", "account_seq", "cash_cents", "last_seq")
 
 
@@ -275,22 +291,10 @@ def cash_audit(journal: DataFrame) -> DataFrame:
     expected_cents is deposits - withdrawals - purchases + sales; ``matches`` is false
     where the recorded balance differs (a null balance counts as 0).
     """
-    live = live_accounts(journal)
-    ok = journal.where((F.col("status") == "ok") & F.col("account_seq").isNotNull()) \
-        .join(live.select("account_seq"), "account_seq", "left_semi")
-    a, amt = F.col("action"), F.col("amount_cents")
-    signed = (F.when(a.isin("deposit", "sell_asset"), amt)
-              .when(a.isin("withdraw", "buy_asset"), -amt).otherwise(F.lit(0)))
-    flows = ok.groupBy("account_seq").agg(
-        F.sum(signed).cast("bigint").alias("expected_cents"),
-        F.max_by("cash_after_cents", "seq").alias("cash_cents"),
-        F.count(F.when(a.isin("deposit", "withdraw", "buy_asset", "sell_asset"), 1))
-        .alias("n_movements"))
-    out = live.join(flows, "account_seq", "left").select(
-        "user_id", "account_seq", "cash_cents",
-        F.coalesce("expected_cents", F.lit(0)).cast("bigint").alias("expected_cents"),
-        F.coalesce("n_movements", F.lit(0)).alias("n_movements"))
-    return out.withColumn("matches", F.coalesce("cash_cents", F.lit(0)) == F.col("expected_cents"))
+    live = account_lives(journal).where(F.col("closed_seq").isNull())
+    return live.select(
+        "user_id", "account_seq", "cash_cents", "expected_cents", "n_movements",
+        (F.coalesce("cash_cents", F.lit(0)) == F.col("expected_cents")).alias("matches"))
 
 
 def amount_text(cents: F.Column) -> F.Column:
@@ -364,7 +368,7 @@ def reconcile_with_events(journal: DataFrame, log: DataFrame) -> DataFrame:
         F.sum(F.greatest(F.col("n_log") - F.col("n_ledger"), F.lit(0))).alias("surplus")))
 
 
-__all__ = ["replay", "cash_audit", "ledger_status_counts", "account_lifecycles", "account_state",
+__all__ = ["replay", "cash_audit", "account_lives", "ledger_status_counts", "account_lifecycles", "account_state",
            "account_lots", "latest_balances", "statements", "ledger_events",
            "reconcile_with_events", "to_cents"]
 
