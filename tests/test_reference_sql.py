@@ -22,3 +22,16 @@ def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
 def test_job_matches_reference_sql_on_small_tables(spark, small, name):
     df = getattr(jobs, name)(spark, small)
     assert compare(df, REFERENCE_SQL[name], small, RESULT_KEYS.get(name)) == []
+
+
+@pytest.mark.parametrize("name", ["route_events_batch", "hourly_event_volume", "daily_cash_flow",
+                                  "weekly_account_churn", "month_end_valuations",
+                                  "match_account_inquiries", "snapshot_valuation_at_date"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = getattr(jobs, name)(spark, odd)
+        assert compare(df, REFERENCE_SQL[name], odd, RESULT_KEYS.get(name)) == []
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

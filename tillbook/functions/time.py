@@ -21,8 +21,13 @@ def utc_hour(ts: Column) -> Column:
 
 
 def utc_wall_clock(ts: Column) -> Column:
-    """An instant as a ``timestamp_ntz`` holding its UTC wall-clock time."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    """An instant as a ``timestamp_ntz`` holding its UTC wall-clock time.
+
+    Built from epoch microseconds, so it is exact in every session time zone, including
+    the repeated hour when clocks go back.
+    """
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)
 
 
 def utc_text(ts: Column) -> Column:
