@@ -45,8 +45,8 @@ def test_smoke_sequence_state_and_statement(spark):
     cat = catalogue(spark)
     j = ledger.replay(smoke_sequence(spark), cat)
     state = ledger.account_state(j, cat).collect()
-    assert [r["user_id"] for r in state] == ["u1"]
-    lots = {lot["asset_name"]: lot for lot in state[0]["lots"]}
+    assert {r["user_id"] for r in state} == {"u1"}
+    lots = {lot["asset_name"]: lot for lot in state}
     assert lots["cash"]["cost_cents"] == 14756
     assert lots["stock_a"]["number_of"] == decimal.Decimal("8.00")
     assert lots["stock_a"]["cost_cents"] == 4244

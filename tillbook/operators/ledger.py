@@ -30,7 +30,8 @@ from pyspark.sql import types as T
 
 from tillbook.functions.money import to_cents
 from tillbook.operators import ledger_rules
-from tillbook.operators.pricing import trade_value_cents, value_lots, with_unit_price
+from tillbook.operators.pricing import (sized_broadcast, trade_value_cents, value_lots,
+                                        with_unit_price)
 from tillbook.operators.validation import (VALIDATED_REQUESTS_SQL, validated_with_context,
                                            validation_columns)
 from tillbook.schemas import ALL_PRICES_DESCRIPTION, EVENT_TYPE_OF_ACTION
@@ -224,22 +225,23 @@ def account_lots(journal: DataFrame, catalogue: DataFrame) -> DataFrame:
     lots = sale_lots.unionByName(buy_lots).unionByName(cash_lots)
     cat = catalogue.select("asset_name", "asset_type")
     return (lots.join(live, "account_seq", "inner")
-            .join(F.broadcast(cat), "asset_name", "left")
+            .join(sized_broadcast(cat), "asset_name", "left")
             .select("user_id", "full_name", "account_seq", "lot_seq", "asset_name", "asset_type",
                     "number_of", "cost_cents", "transaction_date"))
 
 
 def account_state(journal: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Every live account with its current lots, nested and ordered by lot_seq."""
+    """Every live account with its current lots, one row per lot.
+
+    An account without lots (opened, never funded) has one row with null lot columns.
+    Lots stay flat rather than nested per account, so an account that keeps buying
+    without selling never turns into one unbounded row.
+    """
     live = live_accounts(journal)
-    lots = account_lots(journal, catalogue)
-    nested = lots.groupBy("account_seq").agg(F.array_sort(F.collect_list(F.struct(
-        "lot_seq", "asset_name", "asset_type", "number_of", "cost_cents",
-        "transaction_date"))).alias("lots"))
-    return (live.join(nested, "account_seq", "left")
-            .select("user_id", "full_name", "account_seq",
-                    F.coalesce("lots", F.array().cast(nested.schema["lots"].dataType))
-                    .alias("lots")))
+    lots = account_lots(journal, catalogue).drop("user_id", "full_name")
+    return (live.join(lots, "account_seq", "left")
+            .select("user_id", "full_name", "account_seq", "lot_seq", "asset_name", "asset_type",
+                    "number_of", "cost_cents", "transaction_date"))
 
 
 def latest_balances(journal: DataFrame) -> DataFrame:
@@ -253,7 +255,8 @@ def statements(journal: DataFrame, catalogue: DataFrame, day: str | dt.date = "2
     """The revalued nested document of every live account at ``day``.
 
     Same shape as a saved account document: lots with cost and current value (cash at
-    1), totals as sums of the rounded per-lot values.
+    1), totals as sums of the rounded per-lot values.  The document nests an account's
+    current lots by definition; the flat, unbounded form is ``account_lots``.
     """
     d = day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
     lots = account_lots(journal, catalogue)
