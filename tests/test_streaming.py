@@ -135,3 +135,16 @@ def test_ledger_stream_marks_a_late_seq_stale(spark, tmp_path):
         streams.await_all(spark, qs)
     got = {r["seq"]: r["status"] for r in spark.read.parquet(f"{out}/stateful").collect()}
     assert got == {2: "no_account", 1: "stale_request"}
+
+
+def test_route_stream_reports_unroutable_records_per_batch(spark, odd, tmp_path):
+    add = stage_files(f"{odd}/event_log.parquet", tmp_path / "src", 1)
+    add(0)
+    qs = streams.start_routes(read_stream(spark, str(tmp_path / "src"), "event_log"),
+                              str(tmp_path / "landed"), str(tmp_path / "ckpt"), available_now=True)
+    streams.await_all(spark, qs)
+    metrics = [p["observedMetrics"]["routing"] for p in qs[0].recentProgress
+               if p.get("observedMetrics")]
+    unmatched = sum(m["unmatched"] for m in metrics)
+    want = routing.unroutable_records(spark.read.parquet(f"{odd}/event_log.parquet")).count()
+    assert unmatched == want
