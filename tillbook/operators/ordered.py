@@ -46,17 +46,33 @@ def running_max_before(df: DataFrame, keys: list[str], bucket: str, order: list[
             .drop("_in", "_carry"))
 
 
-def running_count(df: DataFrame, keys: list[str], bucket: str, order: list[str],
-                  flag: str, out: str) -> DataFrame:
-    """Add ``out``: number of rows with ``flag`` true up to and including this one."""
-    w_in = (Window.partitionBy(*keys, bucket).orderBy(*order)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    w_b = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    flag_int = F.col(flag).cast("int")
-    blocks = (df.groupBy(*keys, bucket).agg(F.sum(flag_int).alias("_bsum"))
-              .withColumn("_carry", F.coalesce(F.sum("_bsum").over(w_b), F.lit(0)))
-              .drop("_bsum"))
-    return (df.withColumn("_in", F.sum(flag_int).over(w_in))
-            .join(blocks, [*keys, bucket], "left")
-            .withColumn(out, (F.col("_in") + F.col("_carry")).cast("bigint"))
-            .drop("_in", "_carry"))
+def sessionize(df: DataFrame, keys: list[str], bucket: str, order: list[str], ts: str,
+               gap_seconds: int, out: str) -> DataFrame:
+    """Add ``out``: the 1-based session number of each row within ``keys``.
+
+    A row starts a session when it is the key's first or comes more than
+    ``gap_seconds`` after the previous row.  One window pass per (keys, bucket) finds
+    the starts after each bucket's first row; a per-bucket summary (first and last
+    time, starts inside) decides each bucket's first row and carries the count of
+    earlier starts.  ``bucket`` must not decrease along ``order`` (a day of ``ts``).
+    """
+    gap = F.expr(f"INTERVAL '{gap_seconds}' SECOND")
+    w_in = Window.partitionBy(*keys, bucket).orderBy(*order)
+    rows = (df.withColumn("_pos", F.row_number().over(w_in))
+            .withColumn("_lag", F.lag(ts).over(w_in))
+            .withColumn("_gap_start", ((F.col("_pos") > 1)
+                                       & ((F.col(ts) - F.col("_lag")) > gap)).cast("int"))
+            .withColumn("_in", F.sum("_gap_start").over(
+                w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    w_b = Window.partitionBy(*keys).orderBy(bucket)
+    buckets = (rows.groupBy(*keys, bucket).agg(
+        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.sum("_gap_start").alias("_n_in"))
+        .withColumn("_prev_last", F.lag("_last").over(w_b))
+        .withColumn("_first_start", (F.col("_prev_last").isNull()
+                                     | ((F.col("_first") - F.col("_prev_last")) > gap)).cast("int"))
+        .withColumn("_carry", F.coalesce(F.sum(F.col("_n_in") + F.col("_first_start")).over(
+            w_b.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .select(*keys, bucket, "_carry", "_first_start"))
+    return (rows.join(buckets, [*keys, bucket], "inner")
+            .withColumn(out, (F.col("_carry") + F.col("_first_start") + F.col("_in")).cast("bigint"))
+            .drop("_pos", "_lag", "_gap_start", "_in", "_carry", "_first_start"))

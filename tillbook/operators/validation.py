@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.records import drop_copies
 from tillbook.functions.money import request_amount_cents, request_quantity
-from tillbook.operators.ordered import previous_value, running_count
+from tillbook.operators.ordered import sessionize
 from tillbook.schemas import ACTIONS, BODY_MEMBERS, MAX_AMOUNT_CENTS, REQUIRED_MEMBERS
 
 _BODY_DDL = ", ".join(f"`{m}` string" for m in BODY_MEMBERS)
@@ -120,17 +120,13 @@ def daily_requested_cash(requests: DataFrame) -> DataFrame:
 def request_sessions(requests: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
     """Each user's requests split into sessions by inactivity longer than ``gap_seconds``.
 
-    The gap test needs only the previous request of the user; it and the session number
-    are computed per (user, day) and carried across days from a per-day summary, so a
-    user with a large share of all requests is still scanned by many tasks.
+    Sessions are numbered per (user, day) in one window pass and carried across days from
+    a per-day summary, so a user with a large share of all requests is still scanned by
+    many tasks.
     """
     v = validate_requests(requests, ["seq", "ts", "action", "user_id"]) \
         .where(F.col("user_id").isNotNull()).withColumn("_day", F.to_date("ts"))
-    with_prev = previous_value(v, ["user_id"], "_day", ["ts", "seq"], "ts", "_prev_ts")
-    starts = with_prev.withColumn(
-        "_start", F.col("_prev_ts").isNull()
-        | ((F.col("ts") - F.col("_prev_ts")) > F.expr(f"INTERVAL '{gap_seconds}' SECOND")))
-    numbered = running_count(starts, ["user_id"], "_day", ["ts", "seq"], "_start", "_session")
+    numbered = sessionize(v, ["user_id"], "_day", ["ts", "seq"], "ts", gap_seconds, "_session")
     return (numbered.groupBy("user_id", "_session").agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("n_requests"),
