@@ -201,22 +201,20 @@ def snapshot_account_totals(snapshots: DataFrame) -> DataFrame:
 def snapshot_value_changes(snapshots: DataFrame) -> DataFrame:
     """Each document against the same user's previous one: stored value and lot changes.
 
-    The previous document is found per (user, UTC day) and carried across days, then
-    joined back on (user_id, saved_at).
+    The previous document (its time, value and lot count, carried as one struct) is
+    found per (user, UTC day) and carried across days from a per-day summary.
     """
     docs = distinct_documents(snapshots).select(
         "user_id", "saved_at", to_cents(F.col("total_value")).alias("value_cents"),
         n_lots(F.col("transactions")).alias("lots"), utc_date(F.col("saved_at")).alias("_day"))
-    with_prev = previous_value(docs, ["user_id"], "_day", ["saved_at"], "saved_at",
-                               "previous_saved_at").where(F.col("previous_saved_at").isNotNull())
-    prev = docs.select("user_id", F.col("saved_at").alias("previous_saved_at"),
-                       F.col("value_cents").alias("previous_value_cents"),
-                       F.col("lots").alias("_prev_lots"))
-    return (with_prev.join(prev, ["user_id", "previous_saved_at"], "inner")
-            .select("user_id", "saved_at", "previous_saved_at", "value_cents",
-                    "previous_value_cents",
-                    (F.col("value_cents") - F.col("previous_value_cents")).alias("change_cents"),
-                    (F.col("lots") - F.col("_prev_lots")).cast("int").alias("lots_change")))
+    docs = docs.withColumn("_doc", F.struct("saved_at", "value_cents", "lots"))
+    prev = F.col("_prev")
+    with_prev = previous_value(docs, ["user_id"], "_day", ["saved_at"], "_doc", "_prev")
+    return (with_prev.where(prev.isNotNull())
+            .select("user_id", "saved_at", prev["saved_at"].alias("previous_saved_at"),
+                    "value_cents", prev["value_cents"].alias("previous_value_cents"),
+                    (F.col("value_cents") - prev["value_cents"]).alias("change_cents"),
+                    (F.col("lots") - prev["lots"]).cast("int").alias("lots_change")))
 
 
 def _valued_latest_lots(snapshots: DataFrame, catalogue: DataFrame, day) -> DataFrame:
