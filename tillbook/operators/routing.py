@@ -9,7 +9,7 @@ from tillbook.functions.events import is_json_object, route_of, whole_int
 from tillbook.functions.time import utc_text
 from tillbook.operators.records import RECORD_KEY, RECORDS_SQL, distinct_records, with_event
 from tillbook.schemas import EXTENDED_COLUMNS, ROUTED_TYPES, ROUTES
-from tillbook.session import checkpoint_root
+from tillbook.session import scratch_path
 
 # Column order of a landed file: the landed columns, then the record's place in the log.
 LANDED_FILE_COLUMNS = [
@@ -104,9 +104,10 @@ def land_routes(spark: SparkSession, log: DataFrame, out_root: str, legacy: bool
     """Write the four landed tables as Parquet under ``out_root`` in one pass over the log.
 
     asset_prices lands in folder ``return_asset_price``.  Refuses to run if any output
-    folder exists.  The routed rows are staged once with ``checkpoint`` (in the shared
-    checkpoint folder), so the log is read and parsed once for all four tables.
-    Returns the number of distinct records per route and of unmatched records.
+    folder exists.  The routed rows are staged once as Parquet partitioned by route in
+    the shared checkpoint folder, so the log is read, parsed and de-duplicated once, and
+    each table's write reads only its own partition.  Returns the number of distinct
+    records per route and of unmatched records.
     """
     targets = {name: f"{out_root.rstrip('/')}/{folder}" for name, folder, _ in ROUTES}
     existing = [p for p in targets.values() if path_exists(spark, p)]
@@ -121,8 +122,9 @@ def land_routes(spark: SparkSession, log: DataFrame, out_root: str, legacy: bool
         F.count("route").alias("routed"),
         *[F.sum(F.when(F.col("route") == name, 1).otherwise(0)).alias(name)
           for name in targets])
-    checkpoint_root(spark)
-    staged = counted.where(F.col("route").isNotNull()).checkpoint(eager=True)
+    stage = scratch_path(spark, "routed")
+    counted.where(F.col("route").isNotNull()).write.partitionBy("route").parquet(stage)
+    staged = spark.read.parquet(stage)
     for name, path in targets.items():
         (staged.where(F.col("route") == name).select(*LANDED_FILE_COLUMNS)
          .write.mode("errorifexists").parquet(path))

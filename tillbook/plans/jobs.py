@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.operators import ledger, log_health, pricing, reports, routing, snapshots
 from tillbook.operators import validation
 from tillbook.operators.churn import churn_scores
-from tillbook.session import checkpoint_root, scratch_path
+from tillbook.session import scratch_path
 from tillbook.sources import documents
 from tillbook.sources.tables import (read_catalogue, read_event_log, read_requests,
                                      read_snapshots, SCHEMAS)
@@ -226,9 +226,14 @@ def price_trades(spark, root):
 
 
 def journal(spark: SparkSession, root: str) -> DataFrame:
-    """The replayed journal, staged once in the shared checkpoint folder."""
-    checkpoint_root(spark)
-    return ledger.replay(read_requests(spark, root), read_catalogue(spark, root)).checkpoint()
+    """The replayed journal, staged once as Parquet in the shared checkpoint folder.
+
+    Views that read the journal several times then read columns of a table instead of
+    re-running the fold.
+    """
+    path = scratch_path(spark, "journal")
+    ledger.replay(read_requests(spark, root), read_catalogue(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def replay_account_ledger(spark, root):
