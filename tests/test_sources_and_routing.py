@@ -105,3 +105,12 @@ def test_one_failing_sink_stops_the_others(spark, tmp_path):
     with pytest.raises(Exception):
         streams.await_all(spark, [bad, good], timeout_s=60)
     assert not good.isActive and not bad.isActive
+
+
+def test_landing_counts_routed_and_unmatched_records(spark, odd, tmp_path):
+    counts = routing.land_routes(spark, read_event_log(spark, odd), str(tmp_path / "landed"))
+    log = spark.read.parquet(f"{odd}/event_log.parquet")
+    assert counts["unmatched"] == routing.unroutable_records(log).count()
+    per_route = {r["route"]: r["count"] for r in routing.route_records(log).groupBy("route")
+                 .count().collect()}
+    assert {k: v for k, v in counts.items() if k != "unmatched"} == per_route

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.events import is_json_object, route_of, whole_int
@@ -104,10 +104,11 @@ def land_routes(spark: SparkSession, log: DataFrame, out_root: str, legacy: bool
     """Write the four landed tables as Parquet under ``out_root`` in one pass over the log.
 
     asset_prices lands in folder ``return_asset_price``.  Refuses to run if any output
-    folder exists.  The routed rows are staged once as Parquet partitioned by route in
-    the shared checkpoint folder, so the log is read, parsed and de-duplicated once, and
-    each table's write reads only its own partition.  Returns the number of distinct
-    records per route and of unmatched records.
+    folder exists.  Every distinct record is staged once as Parquet partitioned by route
+    (unmatched ones under a null route) in the shared checkpoint folder, so the log is
+    read, parsed and de-duplicated once, each table's write reads only its own
+    partition, and the counts come from the staged table.  Returns the number of
+    distinct records per route and of unmatched records.
     """
     targets = {name: f"{out_root.rstrip('/')}/{folder}" for name, folder, _ in ROUTES}
     existing = [p for p in targets.values() if path_exists(spark, p)]
@@ -115,22 +116,15 @@ def land_routes(spark: SparkSession, log: DataFrame, out_root: str, legacy: bool
         raise FileExistsError(f"output folder already exists: {existing}")
     decoded = with_event(log)
     rows = distinct_records(landed_columns(decoded, legacy))
-    obs = Observation("routing")
-    counted = rows.observe(
-        obs,
-        F.count(F.lit(1)).alias("records"),
-        F.count("route").alias("routed"),
-        *[F.sum(F.when(F.col("route") == name, 1).otherwise(0)).alias(name)
-          for name in targets])
     stage = scratch_path(spark, "routed")
-    counted.where(F.col("route").isNotNull()).write.partitionBy("route").parquet(stage)
+    rows.write.partitionBy("route").parquet(stage)
     staged = spark.read.parquet(stage)
     for name, path in targets.items():
         (staged.where(F.col("route") == name).select(*LANDED_FILE_COLUMNS)
          .write.mode("errorifexists").parquet(path))
-    m = obs.get
-    counts = {name: int(m.get(name) or 0) for name in targets}
-    counts["unmatched"] = int(m["records"]) - int(m["routed"])
+    found = {r["route"]: r["count"] for r in staged.groupBy("route").count().collect()}
+    counts = {name: int(found.get(name, 0)) for name in targets}
+    counts["unmatched"] = int(found.get(None, 0))
     return counts
 
 
