@@ -190,3 +190,14 @@ def test_opening_balance_funds_new_accounts(spark):
     j = by_seq(ledger.replay(requests(spark, rows), catalogue(spark), opening_balance_cents=100000))
     assert [j[i]["status"] for i in (1, 2, 3)] == ["ok", "ok", "overdraft"]
     assert j[2]["cash_after_cents"] == 1
+
+
+def test_daily_trade_volume_adds_up_to_the_journal(spark, odd):
+    from pyspark.sql import functions as F
+    from tillbook.plans import jobs
+    journal = jobs.replay_account_ledger(spark, odd)
+    vol = jobs.daily_trade_volume(spark, odd)
+    ok = journal.where("status = 'ok' AND action IN ('buy_asset', 'sell_asset')")
+    assert vol.agg(F.sum("n_trades")).first()[0] == ok.count()
+    assert vol.agg(F.sum("value_cents")).first()[0] == ok.agg(F.sum("amount_cents")).first()[0]
+    assert vol.agg(F.sum("units")).first()[0] == ok.agg(F.sum("number_of")).first()[0]

@@ -300,6 +300,16 @@ def cash_audit(journal: DataFrame) -> DataFrame:
         (F.coalesce("cash_cents", F.lit(0)) == F.col("expected_cents")).alias("matches"))
 
 
+def daily_trade_volume(journal: DataFrame) -> DataFrame:
+    """Accepted trading per day, asset and side: trades, accounts, units and value in cents."""
+    trades = journal.where((F.col("status") == "ok") & F.col("action").isin(TRADES))
+    return trades.groupBy(F.to_date("ts").alias("day"), "asset_name", "action").agg(
+        F.count(F.lit(1)).alias("n_trades"),
+        F.countDistinct("account_seq").alias("n_accounts"),
+        F.sum("number_of").cast("bigint").alias("units"),
+        F.sum("amount_cents").cast("bigint").alias("value_cents"))
+
+
 def amount_text(cents: F.Column) -> F.Column:
     """Amount as the service prints it: two places less one trailing zero (200.0, 10.5)."""
     s = F.format_number((cents / 100).cast("decimal(38,2)"), 2)
@@ -371,7 +381,7 @@ def reconcile_with_events(journal: DataFrame, log: DataFrame) -> DataFrame:
         F.sum(F.greatest(F.col("n_log") - F.col("n_ledger"), F.lit(0))).alias("surplus")))
 
 
-__all__ = ["replay", "cash_audit", "account_lives", "ledger_status_counts", "account_lifecycles", "account_state",
+__all__ = ["replay", "cash_audit", "account_lives", "daily_trade_volume", "ledger_status_counts", "account_lifecycles", "account_state",
            "account_lots", "latest_balances", "statements", "ledger_events",
            "reconcile_with_events", "to_cents"]
 

@@ -264,6 +264,10 @@ def ledger_cash_audit(spark, root):
     return ledger.cash_audit(replay_account_ledger(spark, root))
 
 
+def daily_trade_volume(spark, root):
+    return ledger.daily_trade_volume(replay_account_ledger(spark, root))
+
+
 def publish_ledger_events(spark: SparkSession, root: str) -> DataFrame:
     """Ledger events appended to a Parquet copy of the message log (Kafka envelope)."""
     out = scratch_path(spark, "published-events")
