@@ -229,10 +229,12 @@ def journal(spark: SparkSession, root: str) -> DataFrame:
     """The replayed journal, staged once as Parquet in the shared checkpoint folder.
 
     Views that read the journal several times then read columns of a table instead of
-    re-running the fold.
+    re-running the fold.  Request headers, which only published events need, are left
+    out.
     """
     path = scratch_path(spark, "journal")
-    ledger.replay(read_requests(spark, root), read_catalogue(spark, root)).write.parquet(path)
+    ledger.replay(read_requests(spark, root), read_catalogue(spark, root)) \
+        .drop("headers").write.parquet(path)
     return spark.read.parquet(path)
 
 
