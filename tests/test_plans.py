@@ -9,7 +9,10 @@ from tillbook.plans import jobs
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
 
 
 def test_reports_and_routing_stay_in_the_jvm(spark, small):
@@ -27,7 +30,8 @@ def test_catalogue_is_broadcast(spark, small):
 
 def test_ledger_replay_uses_one_exchange(spark, small):
     p = plan(jobs.replay_account_ledger(spark, small))
-    assert p.count("Exchange hashpartitioning") == 1
+    exchanges = [ln for ln in p.splitlines() if ln.startswith("Arguments: hashpartitioning")]
+    assert len(exchanges) == 1
     assert "MapInArrow" in p
 
 
