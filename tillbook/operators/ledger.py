@@ -322,7 +322,8 @@ def ledger_events(journal: DataFrame, topic: str = "events") -> DataFrame:
 
     One row per event in the message-log envelope: key is the user id (null for anonymous
     requests), value the JSON object with event_type, description and each non-null
-    header (a header wins over an event member of the same name).
+    header (a header wins over an event member of the same name).  A journal without a
+    ``headers`` column gives events without headers.
     """
     ok = journal.where((F.col("status") == "ok")
                        | ((F.col("action") == "return_asset_price")
@@ -341,8 +342,9 @@ def ledger_events(journal: DataFrame, topic: str = "events") -> DataFrame:
     event = F.map_filter(
         F.create_map(F.lit("event_type"), etype, F.lit("description"), desc),
         lambda k, v: v.isNotNull())
-    headers = F.map_filter(F.coalesce("headers", F.create_map().cast("map<string,string>")),
-                           lambda k, v: v.isNotNull())
+    empty = F.create_map().cast("map<string,string>")
+    given = F.coalesce("headers", empty) if "headers" in journal.columns else empty
+    headers = F.map_filter(given, lambda k, v: v.isNotNull())
     merged = F.map_concat(
         F.map_filter(event, lambda k, v: ~F.map_contains_key(headers, k)), headers)
     anonymous = a.isin("default", "return_price", "return_asset_price")
