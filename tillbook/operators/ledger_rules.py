@@ -175,11 +175,13 @@ def fold_pandas_group(key, pdfs, group_state):
 
     state = (AccountState.from_json(group_state.get[0]) if group_state.exists
              else AccountState())
-    frames = [p for p in pdfs]
-    pdf = pd.concat(frames, ignore_index=True) if frames else None
-    if pdf is None or pdf.empty:
+    frames = [p for p in pdfs if not p.empty]
+    if not frames:
         return
-    pdf = pdf.sort_values("seq", kind="stable").reset_index(drop=True)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if not pdf["seq"].is_monotonic_increasing:
+        pdf = pdf.sort_values("seq", kind="stable").reset_index(drop=True)
+
     def ints(name):
         return [None if pd.isna(v) else int(v) for v in pdf[name]]
 
@@ -199,9 +201,7 @@ def fold_pandas_group(key, pdfs, group_state):
             state.last_seq = seq
         rows.append(fields)
     group_state.update((state.to_json(),))
-    out = pdf.copy()
-    for j, name in enumerate(OUTPUT_FIELDS):
-        out[name] = [row[j] for row in rows]
-    for name in OUTPUT_FIELDS[1:]:
-        out[name] = pd.array(out[name], dtype="Int64")
-    yield out
+    pdf["status"] = [row[0] for row in rows]
+    for j, name in enumerate(OUTPUT_FIELDS[1:], start=1):
+        pdf[name] = pd.array([row[j] for row in rows], dtype="Int64")
+    yield pdf
