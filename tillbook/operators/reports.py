@@ -385,7 +385,7 @@ FROM agg QUALIFY rank <= 10
 """
 
 HOURLY_EVENT_VOLUME_SQL = RECORDS_SQL + """
-SELECT date_trunc('hour', timezone('UTC', "timestamp")) AS hour, event_type,
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', "timestamp"))) AS hour, event_type,
   count(*) AS n_records
 FROM ev GROUP BY ALL
 """
