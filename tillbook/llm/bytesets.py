@@ -129,3 +129,36 @@ class SubstringHashes:
         """Hashes of all substrings of one length, by start."""
         n = max(0, len(self._sums) - length)
         return mix((self._sums[length:] - self._sums[:n]) * self._shift[:n])
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], n_keys: int, max_bytes: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Join sorted batches into tables of whole groups, with the row at which each group ends.
+
+    The first ``n_keys`` columns are the group's key. Tables have about ``max_bytes``; a larger
+    group is a table of its own.
+    """
+
+    def bounds(table: pa.Table) -> np.ndarray:
+        new = np.zeros(max(0, table.num_rows - 1), bool)
+        for i in range(n_keys):
+            key = table.column(i).to_numpy()
+            new |= key[1:] != key[:-1]
+        return np.flatnonzero(new) + 1
+
+    held: list[pa.RecordBatch] = []
+    n_bytes = 0
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1000):
+            held.append(batch.slice(at, 1000))
+            n_bytes += held[-1].nbytes
+            if n_bytes >= max_bytes:
+                table = pa.Table.from_batches(held).combine_chunks()
+                ends = bounds(table)
+                if len(ends):  # the last group may go on
+                    yield table.slice(0, ends[-1]), ends
+                    table = table.slice(ends[-1])
+                held, n_bytes = table.to_batches(), table.nbytes
+    if held:
+        table = pa.Table.from_batches(held).combine_chunks()
+        if table.num_rows:
+            yield table, np.append(bounds(table), table.num_rows)

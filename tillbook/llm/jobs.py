@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.llm.near_copies import near_copies
 from tillbook.llm.repeated_bytes import content_digest, remove_repeats
 
 
@@ -15,3 +16,8 @@ def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once byte strings of 200 that repeat anywhere are gone."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return content_digest(remove_repeats(documents, length=200))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 80 percent of their word pairs, with the one to keep of each."""
+    return near_copies(_table(spark, folder, "documents"), words=2, percent=80)

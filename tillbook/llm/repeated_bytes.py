@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillbook.llm.bytesets import SubstringHashes, row_blocks, texts_of
+from tillbook.llm.bytesets import SubstringHashes, row_blocks, texts_of, whole_groups
 from tillbook.llm.suffix_sort import equal_windows
 
 _BLOCK = 2 << 20
@@ -183,42 +183,15 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _sort_pieces(length: int) -> Callable[[Batches], Batches]:
-    """Read pieces in order of gram and part, and sort whole groups of about a block at a time."""
+    """Sort the bytes of whole groups, about a block at a time."""
 
     def sort(batches: Batches) -> Batches:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            held.append(batch)
-            if sum(b.column(6).nbytes for b in held) < _BLOCK // 2:
-                continue
-            table = pa.Table.from_batches(held).combine_chunks()
-            grams, parts = table.column(0).to_numpy(), table.column(1).to_numpy()
-            new = np.flatnonzero((grams[1:] != grams[:-1]) | (parts[1:] != parts[:-1])) + 1
-            if len(new):  # the last group may go on in the next batch
-                yield from _sorted_blocks(table.slice(0, new[-1]), new, length)
-                held = table.slice(new[-1]).to_batches()
-            else:
-                held = table.to_batches()
-        if held:
-            table = pa.Table.from_batches(held).combine_chunks()
-            grams, parts = table.column(0).to_numpy(), table.column(1).to_numpy()
-            new = np.flatnonzero((grams[1:] != grams[:-1]) | (parts[1:] != parts[:-1])) + 1
-            yield from _sorted_blocks(table, np.append(new, table.num_rows), length)
+        for table, _ in whole_groups(batches, 2, _BLOCK // 2):
+            yield _marked(table, length)
 
     return sort
 
 
-def _sorted_blocks(table: pa.Table, ends: np.ndarray, length: int) -> Batches:
-    """Mark repeated windows in runs of groups; a group ends at each row number in ``ends``."""
-    offsets = np.concatenate([[0], np.cumsum(table.column(4).to_numpy() + length - 1)])
-    at = 0
-    for i, end in enumerate(ends):
-        if i + 1 == len(ends) or offsets[ends[i + 1]] - offsets[at] > _BLOCK // 2:
-            if end > at:
-                yield _marked(table.slice(at, end - at), length)
-            at = end
-
-
 def _marked(pieces: pa.Table, length: int) -> pa.RecordBatch:
     data = np.frombuffer(b"".join(pieces.column(6).to_pylist()), np.uint8)
     n_windows = pieces.column(4).to_numpy()
