@@ -114,19 +114,23 @@ def _power(base: int, n: int) -> np.ndarray:
 
 
 class SubstringHashes:
-    """64-bit hashes of any substrings of a byte array, after one pass over it."""
+    """64-bit hashes of any runs in an array, after one pass over it.
+
+    Takes the bytes of a text, or 64-bit hashes of its words.
+    """
 
     def __init__(self, data: np.ndarray):
+        codes = _BYTE_CODES[data] if data.dtype == np.uint8 else data
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data] * _power(_BASE, len(data)), out=self._sums[1:])
+        np.cumsum(codes * _power(_BASE, len(data)), out=self._sums[1:])
         self._shift = _power(_BASE_INVERSE, len(data) + 1)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Hashes of the substrings ``[start, end)``."""
+        """Hashes of the runs ``[start, end)``."""
         return mix((self._sums[ends] - self._sums[starts]) * self._shift[starts])
 
     def windows(self, length: int) -> np.ndarray:
-        """Hashes of all substrings of one length, by start."""
+        """Hashes of all runs of one length, by start."""
         n = max(0, len(self._sums) - length)
         return mix((self._sums[length:] - self._sums[:n]) * self._shift[:n])
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.llm.near_copies import near_copies
 from tillbook.llm.repeated_bytes import content_digest, remove_repeats
+from tillbook.llm.sentence_spans import remove_repeated_passages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,3 +22,9 @@ def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80 percent of their word pairs, with the one to keep of each."""
     return near_copies(_table(spark, folder, "documents"), words=2, percent=80)
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of sentences that an earlier document already has."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeated_passages(documents, sentences=2, words=15)
