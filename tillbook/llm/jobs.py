@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.llm.near_copies import near_copies
+from tillbook.llm.quality_classifier import quality_scores
 from tillbook.llm.repeated_bytes import content_digest, remove_repeats
 from tillbook.llm.sentence_spans import remove_repeated_passages
 
@@ -28,3 +29,9 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of sentences that an earlier document already has."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeated_passages(documents, sentences=2, words=15)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from the labels of four fifths of the ids."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return quality_scores(documents, _table(spark, folder, "labels")).drop("text")
