@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.llm.mixing import mix_sources
 from tillbook.llm.near_copies import near_copies
 from tillbook.llm.quality_classifier import quality_scores
 from tillbook.llm.repeated_bytes import content_digest, remove_repeats
@@ -35,3 +36,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from the labels of four fifths of the ids."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return quality_scores(documents, _table(spark, folder, "labels")).drop("text")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents to train on, in order, with small sources repeated up to twice."""
+    return mix_sources(_table(spark, folder, "documents").select("doc_id", "source", "text"), max_repeats=2.0).drop("text")
