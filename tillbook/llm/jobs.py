@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.llm.benchmark_overlap import contamination
 from tillbook.llm.mixing import mix_sources
 from tillbook.llm.near_copies import near_copies
 from tillbook.llm.quality_classifier import quality_scores
@@ -41,3 +42,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The documents to train on, in order, with small sources repeated up to twice."""
     return mix_sources(_table(spark, folder, "documents").select("doc_id", "source", "text"), max_repeats=2.0).drop("text")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that each document contains at least half of, and whether to keep it."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return contamination(documents, _table(spark, folder, "benchmark"), coverage=0.5).drop("text")
