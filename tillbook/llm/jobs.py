@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.llm.benchmark_overlap import contamination
 from tillbook.llm.mixing import mix_sources
 from tillbook.llm.near_copies import near_copies
+from tillbook.llm.packing import pack_documents
 from tillbook.llm.quality_classifier import quality_scores
 from tillbook.llm.repeated_bytes import content_digest, remove_repeats
 from tillbook.llm.sentence_spans import remove_repeated_passages
@@ -48,3 +49,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items that each document contains at least half of, and whether to keep it."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return contamination(documents, _table(spark, folder, "benchmark"), coverage=0.5).drop("text")
+
+
+def packed_token_matrices(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as matrices of token ids, 2,048 to a row."""
+    return pack_documents(_table(spark, folder, "documents"), width=2048)
