@@ -8,6 +8,7 @@ from tillbook.llm.benchmark_overlap import contamination
 from tillbook.llm.mixing import mix_sources
 from tillbook.llm.near_copies import near_copies
 from tillbook.llm.packing import pack_documents
+from tillbook.llm.page_text import extract_main_text
 from tillbook.llm.quality_classifier import quality_scores
 from tillbook.llm.repeated_bytes import content_digest, remove_repeats
 from tillbook.llm.sentence_spans import remove_repeated_passages
@@ -54,3 +55,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def packed_token_matrices(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as matrices of token ids, 2,048 to a row."""
     return pack_documents(_table(spark, folder, "documents"), width=2048)
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    return extract_main_text(_table(spark, folder, "pages"))
