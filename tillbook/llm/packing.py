@@ -52,7 +52,7 @@ def _pack(ranks: bytes, width: int, rows: int, tokens_in_block: int) -> Callable
         held: list[tuple] = []
         n_held = 0
         for batch in batches:
-            for block in row_blocks(batch, "text", 8 << 20):
+            for block in row_blocks(batch, "text", 2 << 20):
                 ids, offsets = encode.encode(block.column(1))
                 held.append((block.column(0), ids.astype("<u2" if encode.end < 1 << 16 else "<u4"), offsets))
                 n_held += len(ids)
