@@ -12,6 +12,7 @@ from tillbook.llm.page_text import extract_main_text
 from tillbook.llm.quality_classifier import quality_scores
 from tillbook.llm.repeated_bytes import content_digest, remove_repeats
 from tillbook.llm.sentence_spans import remove_repeated_passages
+from tillbook.llm.text_likelihood import text_likelihood
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +61,8 @@ def packed_token_matrices(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page as plain text."""
     return extract_main_text(_table(spark, folder, "pages"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a language model of four fifths of them."""
+    return text_likelihood(_table(spark, folder, "documents"))
