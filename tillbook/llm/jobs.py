@@ -10,6 +10,7 @@ from tillbook.llm.near_copies import near_copies
 from tillbook.llm.packing import pack_documents
 from tillbook.llm.page_text import extract_main_text
 from tillbook.llm.quality_classifier import quality_scores
+from tillbook.llm.quality_rules import quality_rules
 from tillbook.llm.repeated_bytes import content_digest, remove_repeats
 from tillbook.llm.sentence_spans import remove_repeated_passages
 from tillbook.llm.text_likelihood import text_likelihood
@@ -66,3 +67,9 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of every document under a language model of four fifths of them."""
     return text_likelihood(_table(spark, folder, "documents"))
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counted properties of every document, its likeness to documents labelled good, and whether to keep it."""
+    good = _table(spark, folder, "labels").where("quality = 1")
+    return quality_rules(_table(spark, folder, "documents").select("doc_id", "text"), good).drop("text")
