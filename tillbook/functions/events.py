@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillbook.functions.json import string_member, text_member
 from tillbook.schemas import ROUTES, WIRE_HEADERS
 
-# Members read from every event; header members keep their wire names.
+# Members an event may have; header members keep their wire names.
 EVENT_MEMBERS = ["event_type", "description", *WIRE_HEADERS]
-_EVENT_DDL = ", ".join(f"`{m}` string" for m in EVENT_MEMBERS)
 
 
 def value_text(value: Column) -> Column:
@@ -17,18 +17,11 @@ def value_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def parse_event(text: Column) -> Column:
-    """Parse an event's JSON text into a struct of its known members, all as text.
-
-    Members are matched by their exact wire names; a missing member is null.  Catalyst
-    prunes the parsed schema to the members a query uses.
-    """
-    return F.from_json(text, _EVENT_DDL)
-
-
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is a JSON object, false for other JSON or malformed text."""
-    return F.json_object_keys(text).isNotNull()
+def event_members(event: Column, members: list[str]) -> Column:
+    """Members of a parsed event as text: strings, and Content-Length also from a number."""
+    return F.struct(*[
+        (text_member if m == "Content-Length" else string_member)(event[m]).alias(m)
+        for m in members])
 
 
 def route_of(event_type: Column) -> Column:
@@ -47,4 +40,4 @@ def activity_bucket(event_type: Column) -> Column:
 
 def whole_int(text: Column) -> Column:
     """A whole number in int range, written as digits with an optional minus; else null."""
-    return F.when(text.rlike(r"^-?[0-9]+$"), text).try_cast("int")
+    return F.when(text.rlike(r"\A-?[0-9]+\z"), text).try_cast("int")

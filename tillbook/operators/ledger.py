@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from tillbook.functions.money import to_cents
 from tillbook.operators import ledger_rules
-from tillbook.operators.pricing import (sized_broadcast, trade_value_cents, value_lots,
+from tillbook.operators.pricing import (trade_value_cents, value_lots,
                                         with_unit_price)
 from tillbook.operators.validation import (VALIDATED_REQUESTS_SQL, validated_with_context,
                                            validation_columns)
@@ -47,9 +47,17 @@ JOURNAL_COLUMNS = ["seq", "ts", "action", "headers", "user_id", "full_name", "as
                    "status", "account_seq", "number_of", "amount_cents", "cash_after_cents",
                    "units_after", "cost_after_cents"]
 
+# What ``account_lives`` reads of a journal.
+LIFE_COLUMNS = ["seq", "ts", "action", "user_id", "full_name", "status", "account_seq", "amount_cents",
+                "cash_after_cents"]
+
 _FOLD_COLUMNS = ["seq", "ts", "action", "headers", "user_id", "full_name", "asset_name",
                  "status", "number_of", "amount_cents", "value_cents", "priceable", "_opening"]
 
+# Columns that the fold decides by.
+_DECIDING = {"seq", "action", "full_name", "asset_name", "amount_cents", "number_of", "value_cents",
+             "priceable", "_opening"}
+
 
 def priced_requests(requests: DataFrame, catalogue: DataFrame, dedup: bool = True
                     ) -> DataFrame:
@@ -96,7 +104,8 @@ def split_requests(priced: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def fold(priced: DataFrame, partitions: int | None = None,
-         opening_balance_cents: int | None = None) -> DataFrame:
+         opening_balance_cents: int | None = None, columns: list[str] = JOURNAL_COLUMNS
+         ) -> DataFrame:
     """Decide every request: stateless ones by their precomputed status, the rest by
     the per-user fold, in one exchange and one ``mapInArrow`` pass."""
     spark = priced.sparkSession
@@ -105,14 +114,15 @@ def fold(priced: DataFrame, partitions: int | None = None,
         .otherwise(F.concat(F.lit("s:"), F.col("seq").cast("string")))
     rows = priced.withColumn("_pre", _stateless_status()) \
         .withColumn("_opening", F.lit(opening_balance_cents).cast("bigint")) \
-        .select(*_FOLD_COLUMNS, "_pre", route.alias("_route"))
+        .select(*[c for c in _FOLD_COLUMNS if c in columns or c in _DECIDING],
+                "_pre", route.alias("_route"))
     out_schema = T.StructType(
         [f for f in rows.schema.fields if f.name not in ledger_rules.OUTPUT_FIELDS]
         + [T.StructField("status", T.StringType())]
         + [T.StructField(c, T.LongType()) for c in ledger_rules.OUTPUT_FIELDS[1:]])
     return (rows.repartition(n, "_route")
             .sortWithinPartitions("_route", "seq")
-            .mapInArrow(ledger_rules.fold_arrow_batches, out_schema))
+            .mapInArrow(ledger_rules.fold_arrow_batches, out_schema).select(*columns))
 
 
 def _stateless_journal(stateless: DataFrame) -> DataFrame:
@@ -127,7 +137,8 @@ def _stateless_journal(stateless: DataFrame) -> DataFrame:
 
 
 def replay(requests: DataFrame, catalogue: DataFrame, partitions: int | None = None,
-           opening_balance_cents: int | None = None) -> DataFrame:
+           opening_balance_cents: int | None = None, columns: list[str] | None = None,
+           users: list[str] | None = None) -> DataFrame:
     """The journal: one outcome row per distinct request seq.
 
     status is ok or the first failed check: empty_body, invalid_request, account_exists,
@@ -135,9 +146,14 @@ def replay(requests: DataFrame, catalogue: DataFrame, partitions: int | None = N
     insufficient_units.  account_seq is the seq of the open that began the account's
     life; cash, units and cost are the balances after the request.  New accounts hold
     no cash unless ``opening_balance_cents`` is given.
+
+    ``columns`` names the journal columns that are wanted; headers, times and names that are
+    not then stay out of the shuffle.  ``users`` replays the requests of these users alone.
     """
     priced = priced_requests(requests, catalogue, dedup=False)
-    return fold(priced, partitions, opening_balance_cents).select(*JOURNAL_COLUMNS)
+    if users is not None:
+        priced = priced.where(F.col("user_id").isin(users))
+    return fold(priced, partitions, opening_balance_cents, columns or JOURNAL_COLUMNS)
 
 
 def ledger_status_counts(journal: DataFrame) -> DataFrame:
@@ -225,7 +241,7 @@ def account_lots(journal: DataFrame, catalogue: DataFrame) -> DataFrame:
     lots = sale_lots.unionByName(buy_lots).unionByName(cash_lots)
     cat = catalogue.select("asset_name", "asset_type")
     return (lots.join(live, "account_seq", "inner")
-            .join(sized_broadcast(cat), "asset_name", "left")
+            .join(cat, "asset_name", "left")
             .select("user_id", "full_name", "account_seq", "lot_seq", "asset_name", "asset_type",
                     "number_of", "cost_cents", "transaction_date"))
 
@@ -356,6 +372,20 @@ def ledger_events(journal: DataFrame, topic: str = "events") -> DataFrame:
         F.col("seq"))
 
 
+def event_log_records(events: DataFrame, partitions: int = 1) -> DataFrame:
+    """Ledger events as records of the message log, which every log job can read.
+
+    A record's offset is its request's seq: unique and rising within a partition, with gaps.
+    Records of one key share a partition.
+    """
+    return events.select(
+        "key", "value", "topic",
+        F.pmod(F.hash(F.coalesce("key", F.lit(b""))), F.lit(partitions)).alias("partition"),
+        F.col("seq").alias("offset"),
+        F.to_utc_timestamp(F.col("request_ts").cast("timestamp"), F.lit("UTC")).alias("timestamp"),
+        F.lit(0).alias("timestampType"))
+
+
 def reconcile_with_events(journal: DataFrame, log: DataFrame) -> DataFrame:
     """Accepted cash and trade outcomes per day against cash and trade events per day.
 

@@ -165,6 +165,10 @@ def fold_arrow_batches(batches):
         yield pa.RecordBatch.from_arrays(arrays, names=keep + OUTPUT_FIELDS)
 
 
+#: Whole numbers that reach ``fold_pandas_group`` as text.
+EXACT_FIELDS = ["amount_cents", "number_of", "value_cents", "_opening"]
+
+
 def fold_pandas_group(key, pdfs, group_state):
     """``applyInPandasWithState`` body for one user in one micro-batch.
 
@@ -201,6 +205,8 @@ def fold_pandas_group(key, pdfs, group_state):
             state.last_seq = seq
         rows.append(fields)
     group_state.update((state.to_json(),))
+    for name in EXACT_FIELDS:
+        pdf[name] = pd.array(cols[name], dtype="Int64")
     pdf["status"] = [row[0] for row in rows]
     for j, name in enumerate(OUTPUT_FIELDS[1:], start=1):
         pdf[name] = pd.array([row[j] for row in rows], dtype="Int64")

@@ -1,7 +1,7 @@
 """Asset catalogue pricing: price lists, price history, quotes and trade values.
 
-The catalogue is small and fixed, so it is joined by broadcast, but only after its size
-has been checked; a larger catalogue falls back to a shuffled join.
+The catalogue is joined without a hint: Spark broadcasts it while its files are below the
+size threshold for that, and shuffles it beyond.
 """
 
 from __future__ import annotations
@@ -15,16 +15,6 @@ from tillbook.functions.money import to_cents
 from tillbook.functions.pricing import annual_rate, price_on
 from tillbook.operators.validation import VALIDATED_REQUESTS_SQL, validate_requests
 
-# Largest catalogue broadcast to every task; larger ones are joined by shuffle.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``limit`` rows, else ``df`` unchanged."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def _date(d: str | dt.date) -> F.Column:
     return F.lit(d if isinstance(d, dt.date) else dt.date.fromisoformat(d))
 
@@ -39,8 +29,11 @@ def price_list(catalogue: DataFrame, day: str | dt.date = "2024-12-31") -> DataF
 
 
 def daily_price_history(catalogue: DataFrame, last_day: str | dt.date = "2024-12-31") -> DataFrame:
-    """Every asset's price on every day from its as_of through ``last_day``."""
-    days = catalogue.select(
+    """Every asset's price on every day from its as_of through ``last_day``.
+
+    An asset dated later has no day.
+    """
+    days = catalogue.where(F.col("as_of") <= _date(last_day)).select(
         "asset_name", "asset_type", "price", "as_of",
         F.explode(F.sequence(F.col("as_of"), _date(last_day))).alias("day"))
     price = price_on(F.col("price"), F.col("asset_type"), F.col("as_of"), F.col("day"))
@@ -51,9 +44,9 @@ def daily_price_history(catalogue: DataFrame, last_day: str | dt.date = "2024-12
 
 def with_unit_price(df: DataFrame, catalogue: DataFrame, day_col: str) -> DataFrame:
     """Join the catalogue on ``asset_name`` and add known, asset_type and unit_price."""
-    cat = sized_broadcast(catalogue.select(
+    cat = catalogue.select(
         "asset_name", F.col("asset_type").alias("_type"), F.col("price").alias("_price"),
-        F.col("as_of").alias("_as_of")))
+        F.col("as_of").alias("_as_of"))
     joined = df.join(cat, "asset_name", "left")
     return (joined
             .withColumn("known", F.col("_type").isNotNull())
@@ -95,9 +88,9 @@ def value_lots(lots: DataFrame, catalogue: DataFrame, day: F.Column) -> DataFram
     A lot is priced when its asset_name is in the catalogue with a rate and number_of is
     not null; otherwise both are null.
     """
-    cat = sized_broadcast(catalogue.select(
+    cat = catalogue.select(
         F.col("asset_name").alias("_name"), F.col("asset_type").alias("_type"),
-        F.col("price").alias("_price"), F.col("as_of").alias("_as_of")))
+        F.col("price").alias("_price"), F.col("as_of").alias("_as_of"))
     joined = lots.join(cat, F.col("asset_name") == F.col("_name"), "left")
     price = price_on(F.col("_price"), F.col("_type"), F.col("_as_of"), day)
     return (joined.withColumn("price", price)
@@ -106,7 +99,7 @@ def value_lots(lots: DataFrame, catalogue: DataFrame, day: F.Column) -> DataFram
 
 
 __all__ = ["annual_rate", "price_list", "daily_price_history", "quote_inquiries",
-           "price_trades", "value_lots", "with_unit_price", "sized_broadcast"]
+           "price_trades", "value_lots", "with_unit_price"]
 
 
 # Reference SQL (DuckDB) for pricing.

@@ -11,15 +11,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillbook.functions.events import parse_event, value_text
+from tillbook.functions.events import event_members, value_text
+from tillbook.functions.json import json_object
 
 RECORD_KEY = ["partition", "offset"]
 
 
-def with_event(log: DataFrame) -> DataFrame:
-    """Add ``text`` (the value as UTF-8) and ``ev`` (its parsed members)."""
+def with_event(log: DataFrame, members: list[str] | None = None) -> DataFrame:
+    """Add ``text`` (the value as UTF-8), ``is_object`` and ``ev``, its string members.
+
+    Only the listed ``members`` are read: by default the event type and description.
+    """
+    members = members or ["event_type", "description"]
     return (log.withColumn("text", value_text(F.col("value")))
-            .withColumn("ev", parse_event(F.col("text"))))
+            .withColumn("_json", json_object(F.col("text"), members))
+            .withColumns({"is_object": F.col("_json").isNotNull(),
+                          "ev": event_members(F.col("_json"), members)})
+            .drop("_json"))
 
 
 def _atomic(dt: T.DataType) -> bool:

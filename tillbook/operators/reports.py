@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.events import activity_bucket, is_json_object
-from tillbook.functions.money import money_amount
+from tillbook.functions.events import activity_bucket
+from tillbook.functions.money import is_money, money_amount
 from tillbook.functions.text import after_last_space, before_last_space, has_space
 from tillbook.functions.time import iso_week_start, utc_date, utc_hour
 from tillbook.operators.records import (RECORD_KEY, RECORDS_SQL, distinct_records,
@@ -75,35 +75,42 @@ def _cash_events_with_money(log: DataFrame, **extra: Column) -> DataFrame:
         log, CASH_TYPES,
         user_id=F.when(has_space(desc), before_last_space(desc)),
         amount=F.when(has_space(desc), money_amount(after_last_space(desc))),
+        valid=F.coalesce(has_space(desc) & is_money(after_last_space(desc)), F.lit(False)),
         **extra)
 
 
+def _total(counted: Column) -> Column:
+    """The sum of the amounts of some events: 0.00 without any, null if it has over 18 digits."""
+    amount = F.when(counted, F.col("amount"))
+    n = F.count(F.when(counted, 1))
+    total = F.when(n == 0, F.lit(0).cast("decimal(38,2)")).when(n == F.count(amount), F.try_sum(amount))
+    return total.try_cast("decimal(20,2)")
+
+
 def cash_by_user(log: DataFrame) -> DataFrame:
-    """Money each user deposited and withdrew, from events whose description has a space."""
+    """Money each user deposited and withdrew, from events whose description has a space.
+
+    An amount is valid by its digits alone; a total too large for its column is null.
+    """
     ev = _cash_events_with_money(log).where(F.col("user_id").isNotNull())
-    valid = F.col("amount").isNotNull()
+    valid = F.col("valid")
     dep = (F.col("event_type") == "make_deposit") & valid
     wd = (F.col("event_type") == "make_withdrawal") & valid
-    zero = F.lit(0).cast("decimal(38,2)")
     return ev.groupBy("user_id").agg(
         F.count(F.when(dep, 1)).alias("n_deposits"),
-        F.coalesce(F.sum(F.when(dep, F.col("amount"))), zero).cast("decimal(20,2)")
-        .alias("deposit_total"),
+        _total(dep).alias("deposit_total"),
         F.count(F.when(wd, 1)).alias("n_withdrawals"),
-        F.coalesce(F.sum(F.when(wd, F.col("amount"))), zero).cast("decimal(20,2)")
-        .alias("withdrawal_total"),
+        _total(wd).alias("withdrawal_total"),
         F.count(F.when(~valid, 1)).alias("n_unparsed"))
 
 
 def daily_cash_flow(log: DataFrame) -> DataFrame:
     """Deposits and withdrawals per UTC day with counts of unreadable amounts."""
     ev = _cash_events_with_money(log, day=utc_date(F.col("timestamp")))
-    valid = F.col("amount").isNotNull()
     return ev.groupBy("day", "event_type").agg(
         F.count(F.lit(1)).alias("n_events"),
-        F.count(F.when(valid, 1)).alias("n_valid"),
-        F.coalesce(F.sum("amount"), F.lit(0).cast("decimal(38,2)")).cast("decimal(20,2)")
-        .alias("total"))
+        F.count(F.when(F.col("valid"), 1)).alias("n_valid"),
+        _total(F.col("valid")).alias("total"))
 
 
 def approx_deposit_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -112,8 +119,8 @@ def approx_deposit_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame
     ev = events_of_types(
         log, ["make_deposit"],
         month=F.trunc(utc_date(F.col("timestamp")), "month"),
-        amount=F.when(has_space(desc), money_amount(after_last_space(desc))))
-    q = F.percentile_approx(F.col("amount").cast("double"), [0.5, 0.9, 0.99], accuracy)
+        amount=F.when(is_money(after_last_space(desc)), after_last_space(desc)).try_cast("double"))
+    q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     return (ev.where(F.col("amount").isNotNull()).groupBy("month")
             .agg(F.count(F.lit(1)).alias("n_deposits"), q.alias("q"))
             .select("month", "n_deposits", F.col("q")[0].alias("p50"),
@@ -138,7 +145,7 @@ def top_purchased_assets(log: DataFrame, k: int = 5) -> DataFrame:
     buys = events_of_types(
         log, ["buy_asset"],
         asset_name=F.when(has_space(desc), before_last_space(desc)),
-        units=F.when(qty.rlike("^[0-9]+$"), qty).try_cast("bigint"))
+        units=F.when(qty.rlike(r"\A[0-9]+\z"), qty).try_cast("bigint"))
     agg = (buys.where(F.col("asset_name").isNotNull()).groupBy("asset_name")
            .agg(F.count(F.lit(1)).alias("n_buys"),
                 F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units_bought")))
@@ -192,9 +199,9 @@ def weekly_account_churn(log: DataFrame) -> DataFrame:
 
 def host_agent_traffic(log: DataFrame) -> DataFrame:
     """Records and distinct users per (Host, User-Agent) pair of JSON-object records."""
-    decoded = with_event(log)
+    decoded = with_event(log, ["Host", "User-Agent"])
     recs = distinct_records(
-        decoded.where(is_json_object(F.col("text")))
+        decoded.where("is_object")
         .select(*RECORD_KEY, F.col("ev.Host").alias("host"),
                 F.col("ev.User-Agent").alias("user_agent"), "key"))
     return recs.groupBy("host", "user_agent").agg(
@@ -251,8 +258,8 @@ def approx_daily_active_users(log: DataFrame, lg_config_k: int = 16) -> DataFram
 def event_key_inventory(log: DataFrame) -> DataFrame:
     """Top-level JSON keys in use and how many records carry each."""
     keys = distinct_records(
-        log.select(*RECORD_KEY, F.array_distinct(F.json_object_keys(F.col("value").cast("string")))
-                   .alias("keys")).where(F.col("keys").isNotNull()))
+        with_event(log).where("is_object")
+        .select(*RECORD_KEY, F.array_distinct(F.json_object_keys("text")).alias("keys")))
     return (keys.select(F.explode("keys").alias("key_name"))
             .groupBy("key_name").agg(F.count(F.lit(1)).alias("n_records")))
 
@@ -261,17 +268,25 @@ def extract_all_events(log: DataFrame) -> DataFrame:
     """Every JSON-object record with one text column per top-level key ever used.
 
     The key set is the union over the whole log (a small distinct aggregate), so keys
-    that first appear late are kept.  Columns keep their wire names.
+    that first appear late are kept.  Columns keep their wire names; of keys that differ
+    only in case, which Spark takes for one column, the later ones get a number (host_2).
     """
     key_names = sorted(r["key_name"] for r in event_key_inventory(log).select("key_name").collect())
-    ddl = ", ".join(f"`{k.replace('`', '``')}` string" for k in key_names) or "event_type string"
-    text = F.col("value").cast("string")
-    recs = distinct_records(log.where(is_json_object(text))
-                            .select(*RECORD_KEY, "timestamp", F.from_json(text, ddl).alias("j")))
+    taken = {"log_partition", "log_offset", "log_timestamp"}
+    columns = []
+    for key in key_names:
+        name, n = key, 1
+        while name.lower() in taken:
+            n += 1
+            name = f"{key}_{n}"
+        taken.add(name.lower())
+        columns.append(F.try_element_at("members", F.lit(key)).alias(name))
+    recs = (with_event(log).where("is_object")
+            .select(*RECORD_KEY, "timestamp", F.from_json("text", "map<string,string>").alias("members"))
+            .dropDuplicates(RECORD_KEY))
     return recs.select(F.col("partition").alias("log_partition"),
                        F.col("offset").alias("log_offset"),
-                       F.col("timestamp").alias("log_timestamp"), "j.*")
-
+                       F.col("timestamp").alias("log_timestamp"), *columns)
 
 
 _SPLIT = "'(?s)^(.*) (.*)$'"

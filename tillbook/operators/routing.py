@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.events import is_json_object, route_of, whole_int
+from tillbook.functions.events import EVENT_MEMBERS, route_of, whole_int
 from tillbook.functions.time import utc_text
 from tillbook.operators.records import RECORD_KEY, RECORDS_SQL, distinct_records, with_event
 from tillbook.schemas import EXTENDED_COLUMNS, ROUTED_TYPES, ROUTES
-from tillbook.session import scratch_path
 
 # Column order of a landed file: the landed columns, then the record's place in the log.
 LANDED_FILE_COLUMNS = [
@@ -63,7 +64,7 @@ def landed_columns(decoded: DataFrame, legacy: bool = False) -> DataFrame:
 def route_records(log: DataFrame, legacy: bool = False) -> DataFrame:
     """Every routed record once, with its route and landed columns (no shuffle but the
     de-duplication on (partition, offset))."""
-    decoded = with_event(log).where(F.col("ev.event_type").isin(ROUTED_TYPES))
+    decoded = with_event(log, EVENT_MEMBERS).where(F.col("ev.event_type").isin(ROUTED_TYPES))
     rows = distinct_records(landed_columns(decoded, legacy))
     return rows.where(F.col("route").isNotNull()) if legacy else rows
 
@@ -77,7 +78,7 @@ def classify_records(log: DataFrame) -> DataFrame:
     decoded = with_event(log)
     et = F.col("ev.event_type")
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
-              .when(~is_json_object(F.col("text")), F.lit("not_json_object"))
+              .when(~F.col("is_object"), F.lit("not_json_object"))
               .when(et.isNull(), F.lit("no_event_type"))
               .when(~et.isin(ROUTED_TYPES), F.lit("unrouted_type")))
     return distinct_records(decoded.select(
@@ -92,11 +93,15 @@ def unroutable_records(log: DataFrame) -> DataFrame:
             .select(*RECORD_KEY, "reason", "event_type", "raw_event"))
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it takes it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    fs, place = _file_system(spark, path)
+    return bool(fs.exists(place))
 
 
 def land_routes(spark: SparkSession, log: DataFrame, out_root: str, legacy: bool = False
@@ -104,25 +109,30 @@ def land_routes(spark: SparkSession, log: DataFrame, out_root: str, legacy: bool
     """Write the four landed tables as Parquet under ``out_root`` in one pass over the log.
 
     asset_prices lands in folder ``return_asset_price``.  Refuses to run if any output
-    folder exists.  Every distinct record is staged once as Parquet partitioned by route
-    (unmatched ones under a null route) in the shared checkpoint folder, so the log is
-    read, parsed and de-duplicated once, each table's write reads only its own
-    partition, and the counts come from the staged table.  Returns the number of
-    distinct records per route and of unmatched records.
+    folder exists.  The log is read, parsed, de-duplicated and written once, partitioned by
+    route in a new folder under ``out_root``; the partitions are then renamed to the tables'
+    folders, and what is left of that folder goes.  Records that match no route are written
+    without their text, only to be counted.  Returns the number of distinct records per
+    route and of unmatched records.
     """
     targets = {name: f"{out_root.rstrip('/')}/{folder}" for name, folder, _ in ROUTES}
     existing = [p for p in targets.values() if path_exists(spark, p)]
     if existing:
         raise FileExistsError(f"output folder already exists: {existing}")
-    decoded = with_event(log)
-    rows = distinct_records(landed_columns(decoded, legacy))
-    stage = scratch_path(spark, "routed")
-    rows.write.partitionBy("route").parquet(stage)
-    staged = spark.read.parquet(stage)
+    rows = distinct_records(landed_columns(with_event(log, EVENT_MEMBERS), legacy))
+    empty = spark.createDataFrame([], rows.select(*LANDED_FILE_COLUMNS).schema)
+    rows = rows.withColumn("raw_event", F.when(F.col("route").isNotNull(), F.col("raw_event")))
+    stage = f"{out_root.rstrip('/')}/_landing-{uuid.uuid4().hex[:12]}"
+    rows.select(*LANDED_FILE_COLUMNS, "route").write.partitionBy("route").parquet(stage)
+    found = {r["route"]: r["count"] for r in spark.read.parquet(stage).groupBy("route").count().collect()}
+    fs, _ = _file_system(spark, stage)
     for name, path in targets.items():
-        (staged.where(F.col("route") == name).select(*LANDED_FILE_COLUMNS)
-         .write.mode("errorifexists").parquet(path))
-    found = {r["route"]: r["count"] for r in staged.groupBy("route").count().collect()}
+        part = _file_system(spark, f"{stage}/route={name}")[1]
+        if fs.exists(part):
+            fs.rename(part, _file_system(spark, path)[1])
+        else:
+            empty.write.mode("errorifexists").parquet(path)
+    fs.delete(_file_system(spark, stage)[1], True)
     counts = {name: int(found.get(name, 0)) for name in targets}
     counts["unmatched"] = int(found.get(None, 0))
     return counts

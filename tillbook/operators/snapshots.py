@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import to_cents
@@ -28,7 +28,7 @@ def _date(d: str | dt.date) -> F.Column:
 
 def strict_date(text: F.Column) -> F.Column:
     """``YYYY-MM-DD`` text as a date; null when it is not a valid date."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                   F.try_to_date(text, "yyyy-MM-dd"))
 
 
@@ -41,13 +41,19 @@ def distinct_documents(snapshots: DataFrame) -> DataFrame:
     return snapshots.dropDuplicates(DOC_KEY)
 
 
-def latest_documents(snapshots: DataFrame, on_or_before: str | dt.date | None = None
-                     ) -> DataFrame:
-    """Each user's document with the greatest saved_at (optionally by a UTC date)."""
+def latest_documents(snapshots: DataFrame, on_or_before: str | dt.date | None = None,
+                     columns: dict[str, F.Column] | None = None) -> DataFrame:
+    """Each user's document with the greatest saved_at (optionally by a UTC date).
+
+    ``columns`` are what to keep of it besides user_id and saved_at; with few of them, the
+    rest of the documents is neither read nor shuffled.
+    """
     docs = snapshots
     if on_or_before is not None:
         docs = docs.where(utc_date(F.col("saved_at")) <= _date(on_or_before))
-    cols = [c for c in DOC_COLUMNS if c != "user_id"]
+    if columns is not None:
+        docs = docs.select("user_id", "saved_at", *[c.alias(n) for n, c in columns.items()])
+    cols = [c for c in docs.columns if c != "user_id"]
     return (docs.groupBy("user_id")
             .agg(F.max_by(F.struct(*cols), F.col("saved_at")).alias("d"))
             .select("user_id", "d.*"))
@@ -55,9 +61,10 @@ def latest_documents(snapshots: DataFrame, on_or_before: str | dt.date | None =
 
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     """The current view of every account: its latest document, flattened."""
-    return latest_documents(snapshots).select(
-        "user_id", "full_name", strict_date(F.col("as_of")).alias("as_of"), "saved_at",
-        "original_value", "total_value", n_lots(F.col("transactions")).alias("n_lots"))
+    plain = {c: F.col(c) for c in ("full_name", "original_value", "total_value")}
+    return latest_documents(snapshots, columns={
+        **plain, "as_of": strict_date(F.col("as_of")), "n_lots": n_lots(F.col("transactions")),
+    }).select("user_id", "full_name", "as_of", "saved_at", "original_value", "total_value", "n_lots")
 
 
 def explode_lots(docs: DataFrame, *keep: str) -> DataFrame:
@@ -175,7 +182,7 @@ def portfolio_mix(snapshots: DataFrame) -> DataFrame:
 
 def approx_account_value_quantiles(snapshots: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Quartiles and 99th percentile of current stored account values (approximate)."""
-    latest = latest_documents(snapshots)
+    latest = latest_documents(snapshots, columns={"total_value": F.col("total_value")})
     q = F.percentile_approx("total_value", [0.25, 0.5, 0.75, 0.99], accuracy)
     return latest.agg(F.count(F.lit(1)).alias("n_accounts"), q.alias("q")).select(
         "n_accounts", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
@@ -219,9 +226,8 @@ def snapshot_value_changes(snapshots: DataFrame) -> DataFrame:
 
 def _valued_latest_lots(snapshots: DataFrame, catalogue: DataFrame, day) -> DataFrame:
     latest = latest_documents(snapshots, on_or_before=day)
-    lots = latest.select("user_id", "saved_at", "transactions",
-                         F.explode_outer("transactions").alias("lot"))
-    lots = lots.select("user_id", "saved_at", "lot.*")
+    lots = latest.select("user_id", "saved_at", F.posexplode_outer("transactions").alias("place", "lot"))
+    lots = lots.select("user_id", "saved_at", "place", "lot.*")
     return value_lots(lots, catalogue, _date(day))
 
 
@@ -229,8 +235,7 @@ def snapshot_valuation_at_date(snapshots: DataFrame, catalogue: DataFrame,
                                day: str | dt.date = "2024-12-31") -> DataFrame:
     """Every account valued at ``day`` from the latest document saved by then."""
     valued = _valued_latest_lots(snapshots, catalogue, day)
-    is_lot = F.col("asset_name").isNotNull() | F.col("number_of").isNotNull() \
-        | F.col("asset_type").isNotNull() | F.col("original_value").isNotNull()
+    is_lot = F.col("place").isNotNull()
     return valued.groupBy("user_id", "saved_at").agg(
         F.coalesce(F.sum("value_cents"), F.lit(0)).cast("bigint").alias("value_cents"),
         to_cents(F.coalesce(F.sum("original_value"), F.lit(0.0))).alias("cost_cents"),
@@ -264,7 +269,8 @@ def asset_exposure_at_date(snapshots: DataFrame, catalogue: DataFrame,
         F.countDistinct("user_id").alias("holders"),
         F.count(F.lit(1)).alias("n_lots"),
         F.sum(F.coalesce("number_of", F.lit(0.0))).alias("units"),
-        F.sum("value_cents").cast("bigint").alias("value_cents"))
+        F.when(F.max(F.col("price").isNotNull()), F.coalesce(F.sum("value_cents"), F.lit(0)))
+        .cast("bigint").alias("value_cents"))
 
 
 def month_end_valuations(snapshots: DataFrame, catalogue: DataFrame, year: int = 2024
@@ -272,9 +278,9 @@ def month_end_valuations(snapshots: DataFrame, catalogue: DataFrame, year: int =
     """Every account valued at each month end of ``year`` from its latest document by then.
 
     A document is the latest of its month; it stays the latest for later month ends
-    until another month has one.  Each user's per-month latest documents (at most twelve)
-    are spread to the month ends they cover and the latest one per month end wins, all
-    with grouped aggregation.
+    until another month has one.  Each user's latest document per month (at most twelve) is
+    copied to the month ends before the next month that has one, so at most twelve copies of
+    documents leave a user.
     """
     first = dt.date(year, 1, 1)
     last = dt.date(year, 12, 31)
@@ -284,20 +290,18 @@ def month_end_valuations(snapshots: DataFrame, catalogue: DataFrame, year: int =
     cols = ["saved_at", "transactions"]
     per_month = (docs.groupBy("user_id", "_month_end")
                  .agg(F.max_by(F.struct(*cols), F.col("saved_at")).alias("d")))
+    following = F.lead("_month_end", 1, last + dt.timedelta(days=1)).over(
+        Window.partitionBy("user_id").orderBy("_month_end"))
     month_ends = F.transform(F.sequence(F.lit(1), F.lit(12)),
                              lambda m: F.last_day(F.make_date(F.lit(year), m, F.lit(1))))
-    spread = per_month.select(
-        "user_id", "d", F.explode(F.filter(month_ends, lambda e: e >= F.col("_month_end")))
-        .alias("month_end"))
-    latest = (spread.groupBy("month_end", "user_id")
-              .agg(F.max_by("d", F.col("d.saved_at")).alias("d"))
-              .select("month_end", "user_id", "d.saved_at", "d.transactions"))
+    latest = per_month.withColumn("_next", following).select(
+        "user_id", "d.*", F.explode(F.filter(
+            month_ends, lambda e: (e >= F.col("_month_end")) & (e < F.col("_next")))).alias("month_end"))
     lots = latest.select("month_end", "user_id", "saved_at",
-                         F.explode_outer("transactions").alias("lot")).select(
-        "month_end", "user_id", "saved_at", "lot.*")
+                         F.posexplode_outer("transactions").alias("place", "lot")).select(
+        "month_end", "user_id", "saved_at", "place", "lot.*")
     valued = value_lots(lots, catalogue, F.col("month_end"))
-    is_lot = F.col("asset_name").isNotNull() | F.col("number_of").isNotNull() \
-        | F.col("asset_type").isNotNull() | F.col("original_value").isNotNull()
+    is_lot = F.col("place").isNotNull()
     return valued.groupBy("month_end", "user_id", "saved_at").agg(
         F.coalesce(F.sum("value_cents"), F.lit(0)).cast("bigint").alias("value_cents"),
         F.count(F.when(is_lot & F.col("value_cents").isNull(), 1)).cast("int").alias("n_unpriced"))

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.records import drop_copies
+from tillbook.functions.json import amount_member, json_object, text_member
 from tillbook.functions.money import request_amount_cents, request_quantity
 from tillbook.operators.ordered import sessionize
 from tillbook.schemas import ACTIONS, BODY_MEMBERS, MAX_AMOUNT_CENTS, REQUIRED_MEMBERS
 
-_BODY_DDL = ", ".join(f"`{m}` string" for m in BODY_MEMBERS)
 TRADE_ACTIONS = ["buy_asset", "sell_asset"]
 
 VALIDATED_COLUMNS = ["seq", "action", "status", "user_id", "full_name", "asset_name",
@@ -37,12 +37,15 @@ def validation_columns(requests: DataFrame, extra: list[str] | tuple = ()) -> Da
 
     status: ``valid``, ``empty_body`` (null, blank or ``{}``) or ``invalid_request``
     (unknown action, body not a JSON object, or a needed member missing, null or bad).
-    Members are JSON strings or numbers read as text, untrimmed; amount_cents and
+    Members are JSON strings or numbers read as text, untrimmed, and an amount given as a
+    number counts by its value; any other member is as good as missing.  amount_cents and
     number_of are kept only for valid requests.
     """
-    parsed = requests.select(
-        "*", F.from_json(F.col("body"), _BODY_DDL).alias("_m"),
-        F.json_object_keys(F.col("body")).alias("_keys"))
+    parsed = requests.withColumn("_json", json_object(F.col("body"), BODY_MEMBERS))
+    member = F.col("_json")
+    parsed = parsed.select("*", F.struct(*[
+        (amount_member if m == "amount" else text_member)(member[m]).alias(m)
+        for m in BODY_MEMBERS]).alias("_m"))
     parsed = parsed.select(
         "*", request_amount_cents(F.col("_m.amount"), MAX_AMOUNT_CENTS).alias("_amount"),
         request_quantity(F.col("_m.number_of")).alias("_qty"))
@@ -51,8 +54,7 @@ def validation_columns(requests: DataFrame, extra: list[str] | tuple = ()) -> Da
     m = F.col("_m")
     amount = F.col("_amount")
     qty = F.col("_qty")
-    keys = F.col("_keys")
-    empty = body.isNull() | body.rlike(r"^\s*$") | (F.size(keys) == 0)
+    empty = body.isNull() | body.rlike(r"\A\s*(\{\s*\})?\s*\z")
 
     needed_ok = None
     for act, members in REQUIRED_MEMBERS.items():
@@ -65,7 +67,7 @@ def validation_columns(requests: DataFrame, extra: list[str] | tuple = ()) -> Da
     status = (F.when(~action.isin(ACTIONS), F.lit("invalid_request"))
               .when(action.isin("default", "return_price"), F.lit("valid"))
               .when(empty, F.lit("empty_body"))
-              .when(keys.isNull(), F.lit("invalid_request"))
+              .when(F.col("_json").isNull(), F.lit("invalid_request"))
               .when(needed_ok, F.lit("valid"))
               .otherwise(F.lit("invalid_request")))
     valid = status == "valid"

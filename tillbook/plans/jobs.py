@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.operators import ledger, log_health, pricing, reports, routing, snapshots
 from tillbook.operators import validation
 from tillbook.operators.churn import churn_scores
-from tillbook.session import scratch_path
+from tillbook.session import checkpointed, scratch_path
 from tillbook.sources import documents
 from tillbook.sources.tables import (read_catalogue, read_event_log, read_requests,
                                      read_snapshots, SCHEMAS)
@@ -23,16 +23,6 @@ from tillbook.streaming.tables import current_view, next_version, write_version
 DEFAULT_DATE = "2024-12-31"
 
 
-def _log(spark, root):
-    """The log for jobs that parse every record (spread when the scan is narrow)."""
-    return read_event_log(spark, root, spread=True)
-
-
-def _raw_log(spark, root):
-    """The log for jobs that read only the envelope."""
-    return read_event_log(spark, root)
-
-
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Stream a table file of ``root`` (every file named like it) with its declared schema."""
     return (spark.readStream.schema(SCHEMAS[name])
@@ -43,7 +33,7 @@ def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def route_events_batch(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "landed")
-    routing.land_routes(spark, _log(spark, root), out)
+    routing.land_routes(spark, read_event_log(spark, root), out)
     return routing.read_landed(spark, out).select(*routing.LANDED_SCHEMA_COLUMNS)
 
 
@@ -57,106 +47,106 @@ def route_events_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def unroutable_events(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "quarantine")
-    routing.unroutable_records(_log(spark, root)).write.mode("errorifexists").parquet(out)
+    routing.unroutable_records(read_event_log(spark, root)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
 def dump_all_events(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "all-events")
-    reports.extract_all_events(_log(spark, root)).write.mode("errorifexists").parquet(out)
+    reports.extract_all_events(read_event_log(spark, root)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
 def landed_row_counts(spark, root):
-    return reports.landed_row_counts(_log(spark, root))
+    return reports.landed_row_counts(read_event_log(spark, root))
 
 
 def cash_activity(spark, root):
-    return reports.cash_activity(_log(spark, root))
+    return reports.cash_activity(read_event_log(spark, root))
 
 
 def trade_activity(spark, root):
-    return reports.trade_activity(_log(spark, root))
+    return reports.trade_activity(read_event_log(spark, root))
 
 
 def view_activity(spark, root):
-    return reports.view_activity(_log(spark, root))
+    return reports.view_activity(read_event_log(spark, root))
 
 
 def account_activity(spark, root):
-    return reports.account_activity(_log(spark, root))
+    return reports.account_activity(read_event_log(spark, root))
 
 
 def cash_details(spark, root):
-    return reports.cash_details(_log(spark, root))
+    return reports.cash_details(read_event_log(spark, root))
 
 
 def cash_by_user(spark, root):
-    return reports.cash_by_user(_log(spark, root))
+    return reports.cash_by_user(read_event_log(spark, root))
 
 
 def daily_cash_flow(spark, root):
-    return reports.daily_cash_flow(_log(spark, root))
+    return reports.daily_cash_flow(read_event_log(spark, root))
 
 
 def approx_deposit_quantiles(spark, root):
-    return reports.approx_deposit_quantiles(_log(spark, root))
+    return reports.approx_deposit_quantiles(read_event_log(spark, root))
 
 
 def top_purchased_assets(spark, root, k: int = 5):
-    return reports.top_purchased_assets(_log(spark, root), k)
+    return reports.top_purchased_assets(read_event_log(spark, root), k)
 
 
 def top_viewed_descriptions(spark, root, k: int = 5):
-    return reports.top_viewed_descriptions(_log(spark, root), k)
+    return reports.top_viewed_descriptions(read_event_log(spark, root), k)
 
 
 def top_active_users(spark, root, k: int = 10):
-    return reports.top_active_users(_raw_log(spark, root), k)
+    return reports.top_active_users(read_event_log(spark, root), k)
 
 
 def hourly_event_volume(spark, root):
-    return reports.hourly_event_volume(_log(spark, root))
+    return reports.hourly_event_volume(read_event_log(spark, root))
 
 
 def weekly_account_churn(spark, root):
-    return reports.weekly_account_churn(_log(spark, root))
+    return reports.weekly_account_churn(read_event_log(spark, root))
 
 
 def host_agent_traffic(spark, root):
-    return reports.host_agent_traffic(_log(spark, root))
+    return reports.host_agent_traffic(read_event_log(spark, root))
 
 
 def asset_interest_funnel(spark, root):
-    return reports.asset_interest_funnel(_log(spark, root))
+    return reports.asset_interest_funnel(read_event_log(spark, root))
 
 
 def user_event_activity(spark, root):
-    return reports.user_event_activity(_log(spark, root))
+    return reports.user_event_activity(read_event_log(spark, root))
 
 
 def approx_daily_active_users(spark, root):
-    return reports.approx_daily_active_users(_raw_log(spark, root))
+    return reports.approx_daily_active_users(read_event_log(spark, root))
 
 
 def event_key_inventory(spark, root):
-    return reports.event_key_inventory(_log(spark, root))
+    return reports.event_key_inventory(read_event_log(spark, root))
 
 
 def log_offset_summary(spark, root):
-    return log_health.log_offset_summary(_raw_log(spark, root))
+    return log_health.log_offset_summary(read_event_log(spark, root))
 
 
 def event_redeliveries(spark, root):
-    return log_health.event_redeliveries(_raw_log(spark, root))
+    return log_health.event_redeliveries(read_event_log(spark, root))
 
 
 def producer_retries(spark, root):
-    return log_health.producer_retries(_raw_log(spark, root))
+    return log_health.producer_retries(read_event_log(spark, root))
 
 
 def late_events(spark, root):
-    return log_health.late_events(_raw_log(spark, root))
+    return log_health.late_events(read_event_log(spark, root))
 
 
 def stream_cash_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -226,16 +216,16 @@ def price_trades(spark, root):
 
 
 def journal(spark: SparkSession, root: str) -> DataFrame:
-    """The replayed journal, staged once as Parquet in the shared checkpoint folder.
+    """The replayed journal, computed once for views that read it several times.
 
-    Views that read the journal several times then read columns of a table instead of
-    re-running the fold.  Request headers, which only published events need, are left
-    out.
+    Request headers, which only published events need, are left out.
     """
-    path = scratch_path(spark, "journal")
-    ledger.replay(read_requests(spark, root), read_catalogue(spark, root)) \
-        .drop("headers").write.parquet(path)
-    return spark.read.parquet(path)
+    columns = [c for c in ledger.JOURNAL_COLUMNS if c != "headers"]
+    return checkpointed(_replayed(spark, root, columns))
+
+
+def _replayed(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    return ledger.replay(read_requests(spark, root), read_catalogue(spark, root), columns=columns)
 
 
 def replay_account_ledger(spark, root):
@@ -243,11 +233,14 @@ def replay_account_ledger(spark, root):
 
 
 def ledger_status_counts(spark, root):
-    return ledger.ledger_status_counts(replay_account_ledger(spark, root))
+    return ledger.ledger_status_counts(_replayed(spark, root, ["action", "status"]))
 
 
 def account_lifecycles(spark, root):
-    return ledger.account_lifecycles(replay_account_ledger(spark, root))
+    """Only openings and deletions decide lives, so nothing else is replayed."""
+    requests = read_requests(spark, root).where(F.col("action").isin("open_account", "delete_account"))
+    return ledger.account_lifecycles(
+        ledger.replay(requests, read_catalogue(spark, root), columns=ledger.LIFE_COLUMNS))
 
 
 def account_state(spark, root):
@@ -259,26 +252,42 @@ def account_statements(spark, root, day: str = DEFAULT_DATE):
 
 
 def latest_balances(spark, root):
-    return ledger.latest_balances(replay_account_ledger(spark, root))
+    return ledger.latest_balances(_replayed(spark, root, ledger.LIFE_COLUMNS))
 
 
 def ledger_cash_audit(spark, root):
-    return ledger.cash_audit(replay_account_ledger(spark, root))
+    return ledger.cash_audit(_replayed(spark, root, ledger.LIFE_COLUMNS))
 
 
 def daily_trade_volume(spark, root):
-    return ledger.daily_trade_volume(replay_account_ledger(spark, root))
+    return ledger.daily_trade_volume(_replayed(spark, root, [
+        "ts", "action", "status", "asset_name", "account_seq", "number_of", "amount_cents"]))
 
 
 def publish_ledger_events(spark: SparkSession, root: str) -> DataFrame:
-    """Ledger events appended to a Parquet copy of the message log (Kafka envelope)."""
-    out = scratch_path(spark, "published-events")
-    events = ledger.ledger_events(replay_account_ledger(spark, root))
-    (events.select("key", "value", "topic", F.col("request_ts").alias("ts"), "seq")
-     .write.mode("append").parquet(out))
+    """Events of accepted requests, appended to a message log that the log jobs can read."""
+    out = scratch_path(spark, "published") + "/event_log.parquet"
+    events = ledger.event_log_records(ledger.ledger_events(replay_account_ledger(spark, root)))
+    events.write.mode("append").parquet(out)
     return spark.read.parquet(out)
 
 
+def account_info(spark: SparkSession, root: str, user_id: str | None = None, day: str = DEFAULT_DATE
+                 ) -> DataFrame:
+    """One user's account document, revalued at a date; by default the user with the latest request.
+
+    Only that user's requests are replayed.
+    """
+    requests = read_requests(spark, root)
+    if user_id is None:
+        valid = validation.validation_columns(requests).where("status = 'valid' and user_id is not null")
+        latest = valid.agg(F.max_by("user_id", "seq")).first()[0]
+        user_id = latest or ""
+    columns = [c for c in ledger.JOURNAL_COLUMNS if c != "headers"]
+    own = ledger.replay(requests, read_catalogue(spark, root), columns=columns, users=[user_id])
+    return ledger.statements(checkpointed(own), read_catalogue(spark, root), day)
+
+
 def export_account_snapshots(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "exported-documents")
     docs = ledger.statements(journal(spark, root), read_catalogue(spark, root))
@@ -287,7 +296,7 @@ def export_account_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_event_reconciliation(spark, root):
-    return ledger.reconcile_with_events(journal(spark, root), _log(spark, root))
+    return ledger.reconcile_with_events(journal(spark, root), read_event_log(spark, root))
 
 
 def churn_prediction(spark, root):
@@ -307,7 +316,10 @@ def stream_account_ledger(spark: SparkSession, root: str) -> DataFrame:
 # --- saved account documents ---------------------------------------------------------
 
 def load_account_snapshots(spark, root):
-    return snapshots.load_account_snapshots(read_snapshots(spark, root))[1]
+    """The lots of all documents; the accounts table is written beside other results."""
+    accounts, lots = snapshots.load_account_snapshots(read_snapshots(spark, root))
+    accounts.write.parquet(scratch_path(spark, "accounts"))
+    return lots
 
 
 def latest_snapshots(spark, root):
@@ -318,7 +330,7 @@ def upsert_latest_snapshots(spark: SparkSession, root: str, batches: int = 3) ->
     """Merge the documents in ``batches`` slices (by hash of user and time) into a table."""
     table = scratch_path(spark, "current-accounts")
     docs = read_snapshots(spark, root)
-    slice_of = F.abs(F.hash("user_id", "saved_at")) % batches
+    slice_of = F.pmod(F.hash("user_id", "saved_at"), F.lit(batches))
     for i in range(batches):
         merge_latest_snapshots(spark, table, docs.where(slice_of == i))
     return current_view(spark, table, ["user_id"], ["saved_at"]).select(

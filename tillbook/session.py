@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -14,6 +14,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints of intermediate tables go when nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams keep every seen record key and each user's ledger state; RocksDB keeps that
     # state on local disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass":
@@ -35,18 +37,32 @@ def build_session(app_name: str = "tillbook", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint directory).  Only when
-    neither is set, as in a local session, a fresh folder is made and registered.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint directory).  With
+    neither set, a session that runs in one process gets a fresh folder; on a cluster,
+    where each machine would write to its own disk, this is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not is_one_process(context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="tillbook-")
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def is_one_process(master: str) -> bool:
+    """Whether executors run inside the driver, as with ``local[8]``."""
+    return master == "local" or master.startswith("local[")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The same rows, computed once and kept in the shared folder, with no lineage before them."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

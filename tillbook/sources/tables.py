@@ -22,33 +22,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread_small_scan(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-partition ``df`` by ``keys`` when its scan has fewer splits than cores.
-
-    A file with few row groups is read by few tasks, and everything fused with the scan
-    (JSON parsing above all) would run on them alone.  Partitioning by the record key
-    spreads that work and already satisfies the later per-key de-duplication, so it adds
-    no shuffle to such plans.  Sources with enough splits are left as they are.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *keys)
-    return df
-
-
-def read_event_log(spark: SparkSession, root: str, spread: bool = False,
-                   start_offset: int | None = None, end_offset: int | None = None) -> DataFrame:
+def read_event_log(spark: SparkSession, root: str, start_offset: int | None = None,
+                   end_offset: int | None = None) -> DataFrame:
     """The message log, optionally bounded to offsets in [start_offset, end_offset).
 
-    The offset bounds are pushed to the Parquet scan.  ``spread`` is for jobs whose
-    cost is parsing every record's JSON.
+    The offset bounds are pushed to the Parquet scan.
     """
     log = read_table(spark, root, "event_log")
     if start_offset is not None:
         log = log.where(F.col("offset") >= start_offset)
     if end_offset is not None:
         log = log.where(F.col("offset") < end_offset)
-    return spread_small_scan(log, ["partition", "offset"]) if spread else log
+    return log
 
 
 def read_requests(spark: SparkSession, root: str) -> DataFrame:

@@ -8,11 +8,14 @@ and tests); otherwise a micro-batch starts every ``interval``.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.functions.events import EVENT_MEMBERS
 from tillbook.operators import ledger_rules
 from tillbook.operators.ledger import (JOURNAL_COLUMNS, _FOLD_COLUMNS, _stateless_journal,
                                        priced_requests, split_requests)
@@ -33,15 +36,20 @@ def _trigger(writer, available_now: bool, interval: str):
 
 def await_all(spark: SparkSession, queries: list[StreamingQuery],
               timeout_s: float | None = None) -> None:
-    """Wait for the queries; when one fails, stop the others and raise its error."""
+    """Wait until all queries have ended; when one fails, stop the others and raise its error.
+
+    All queries are watched in turn, whichever fails first.  Queries that still run after
+    ``timeout_s`` seconds are stopped and a TimeoutError is raised.
+    """
+    end = None if timeout_s is None else time.monotonic() + timeout_s
     try:
-        for q in queries:
-            if timeout_s is None:
-                q.awaitTermination()
-            else:
-                q.awaitTermination(timeout_s)
-            if q.exception() is not None:
-                raise q.exception()
+        waiting = list(queries)
+        while waiting:
+            for q in list(waiting):
+                if q.awaitTermination(0.2):  # raises the query's error
+                    waiting.remove(q)
+            if waiting and end is not None and time.monotonic() > end:
+                raise TimeoutError(f"still running after {timeout_s} s: {[q.name for q in waiting]}")
     finally:
         for q in queries:
             if q.isActive:
@@ -53,17 +61,21 @@ def start_routes(log_stream: DataFrame, out_root: str, checkpoint_root: str,
                  ) -> list[StreamingQuery]:
     """Route the log stream into the four landed tables, one file sink and checkpoint each.
 
-    Redelivered (partition, offset) pairs are dropped with streaming de-duplication.  The
-    first sink also observes, per micro-batch, how many records matched no route.
+    Redelivered (partition, offset) pairs are dropped with streaming de-duplication; a sink
+    remembers the keys of its own route only.  The first sink remembers all, because it also
+    observes, per micro-batch, how many records matched no route.
     """
-    rows = landed_columns(with_event(log_stream)).dropDuplicates(RECORD_KEY)
+    rows = landed_columns(with_event(log_stream, EVENT_MEMBERS))
     queries = []
     for i, (name, folder, _) in enumerate(ROUTES):
-        src = rows
         if i == 0:
-            src = rows.observe("routing", F.count(F.lit(1)).alias("records"),
-                               F.count(F.when(F.col("route").isNull(), 1)).alias("unmatched"))
-        w = (src.where(F.col("route") == name).select(*LANDED_FILE_COLUMNS)
+            src = rows.dropDuplicates(RECORD_KEY).observe(
+                "routing", F.count(F.lit(1)).alias("records"),
+                F.count(F.when(F.col("route").isNull(), 1)).alias("unmatched")
+            ).where(F.col("route") == name)
+        else:
+            src = rows.where(F.col("route") == name).dropDuplicates(RECORD_KEY)
+        w = (src.select(*LANDED_FILE_COLUMNS)
              .writeStream.format("parquet")
              .outputMode("append")
              .option("path", f"{out_root.rstrip('/')}/{folder}")
@@ -112,13 +124,12 @@ def start_validate_requests(request_stream: DataFrame, valid_path: str, quaranti
                             checkpoint_root: str, available_now: bool = False,
                             interval: str = DEFAULT_INTERVAL) -> list[StreamingQuery]:
     """Validate streamed requests; valid ones land in one table, the rest (with the raw
-    body) in a quarantine table.  Seen seqs are remembered so redeliveries are dropped."""
+    body) in a quarantine table.  Each remembers its own seqs, so redeliveries are dropped."""
     checked = validation_columns(request_stream.withColumn("raw_body", F.col("body")),
                                  extra=["raw_body"])
-    deduped = checked.dropDuplicates(["seq"])
     out = []
-    valid = deduped.where(F.col("status") == "valid").drop("raw_body")
-    bad = deduped.where(F.col("status") != "valid")
+    valid = checked.where(F.col("status") == "valid").dropDuplicates(["seq"]).drop("raw_body")
+    bad = checked.where(F.col("status") != "valid").dropDuplicates(["seq"])
     for name, path, df in [("valid_requests", valid_path, valid),
                            ("quarantine", quarantine_path, bad)]:
         w = (df.writeStream.format("parquet").outputMode("append")
@@ -146,7 +157,9 @@ def start_ledger(request_stream: DataFrame, catalogue: DataFrame, out_root: str,
         [f for f in rows.schema.fields if f.name not in ledger_rules.OUTPUT_FIELDS]
         + [T.StructField("status", T.StringType())]
         + [T.StructField(c, T.LongType()) for c in ledger_rules.OUTPUT_FIELDS[1:]])
-    folded = rows.groupBy("user_id").applyInPandasWithState(
+    # As text, because pandas turns whole numbers with nulls among them into floats.
+    exact = rows.withColumns({c: F.col(c).cast("string") for c in ledger_rules.EXACT_FIELDS})
+    folded = exact.groupBy("user_id").applyInPandasWithState(
         ledger_rules.fold_pandas_group, out_schema, "state string", "append", "NoTimeout")
     out = []
     for name, df in [("stateful", folded.select(*JOURNAL_COLUMNS)),
