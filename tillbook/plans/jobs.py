@@ -272,20 +272,17 @@ def publish_ledger_events(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def account_info(spark: SparkSession, root: str, user_id: str | None = None, day: str = DEFAULT_DATE
-                 ) -> DataFrame:
-    """One user's account document, revalued at a date; by default the user with the latest request.
+def account_info(spark: SparkSession, root: str, user_id: str = "rhea.vance",
+                 day: str = DEFAULT_DATE) -> DataFrame:
+    """One user's account document as it stood at the end of a day, revalued at that day.
 
-    Only that user's requests are replayed.
+    Only that user's requests up to then are replayed; without a live account there is no row.
     """
-    requests = read_requests(spark, root)
-    if user_id is None:
-        valid = validation.validation_columns(requests).where("status = 'valid' and user_id is not null")
-        latest = valid.agg(F.max_by("user_id", "seq")).first()[0]
-        user_id = latest or ""
+    asked = read_requests(spark, root).where(F.to_date("ts") <= F.lit(day).cast("date"))
     columns = [c for c in ledger.JOURNAL_COLUMNS if c != "headers"]
-    own = ledger.replay(requests, read_catalogue(spark, root), columns=columns, users=[user_id])
-    return ledger.statements(checkpointed(own), read_catalogue(spark, root), day)
+    catalogue = read_catalogue(spark, root)
+    own = ledger.replay(asked, catalogue, columns=columns, users=[user_id])
+    return ledger.statements(checkpointed(own), catalogue, day).drop("saved_at", "account_seq")
 
 
 def export_account_snapshots(spark: SparkSession, root: str) -> DataFrame:
