@@ -12,6 +12,7 @@ import pytest
 from tests.ledger_support import catalogue, requests
 from tests.test_sources_and_routing import log_of
 from tillbook.operators import ledger, pricing, reports, routing, snapshots, validation
+from tillbook.plans import jobs
 from tillbook.schemas import CATALOGUE_SCHEMA, EVENT_LOG_SCHEMA, REQUESTS_SCHEMA, SNAPSHOT_SCHEMA
 from tillbook.session import is_one_process
 from tillbook.streaming import jobs as streams
@@ -122,3 +123,17 @@ def test_landing_leaves_one_copy(spark, tmp_path):
 def test_only_a_single_process_may_use_a_folder_of_its_own():
     assert is_one_process("local[8]") and is_one_process("local")
     assert not is_one_process("local-cluster[3,2,1024]") and not is_one_process("spark://host:7077")
+
+
+def test_account_info_is_one_live_account_at_a_date(spark, tmp_path):
+    u = {"user_id": "u", "full_name": "U"}
+    asked = requests(spark, [
+        ("open_account", u), ("deposit", {"user_id": "u", "amount": "20"}), ("open_account", {"user_id": "U", "full_name": "U"}),
+        ("delete_account", u, "2020-09-01"),
+    ])
+    asked.write.parquet(str(tmp_path / "account_requests.parquet"))
+    catalogue(spark).write.parquet(str(tmp_path / "asset_catalogue.parquet"))
+    (row,) = jobs.account_info(spark, str(tmp_path), "u", "2020-08-31").collect()
+    assert (row.user_id, row.as_of, row.original_value, len(row.transactions)) == ("u", "2020-08-31", 20.0, 1)
+    assert jobs.account_info(spark, str(tmp_path), "u", "2020-09-01").count() == 0
+    assert jobs.account_info(spark, str(tmp_path), "nobody").count() == 0
