@@ -9,13 +9,13 @@ corpus, and only their ratio is sent to the tasks.
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A word, and white space, for rules that count words.
 WORD = r"[^ \t-\r]+"
-_SPACE = " \t\n\x0b\x0c\r"
 _SYMBOLS = "#*$%&|<>"
 #: For resemblance, letters and signs are separate tokens, so that odd punctuation shows.
 _TOKEN = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_\s]+"
@@ -37,18 +37,22 @@ def quality_rules(
     text = F.coalesce("text", F.lit(""))
     ratios = _ratio_table(documents, trusted, cells)
     words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, _SPACE, "")) > 0)
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
+    symbols = F.length(text) - F.length(F.translate(text, _SYMBOLS, ""))
     counted = documents.withColumns({
-        "word_chars": F.length(F.translate(text, _SPACE, "")).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, _SYMBOLS, ""))).cast("long"),
+        # Most texts have no symbol, and looking for one is cheaper than taking all out.
+        "n_symbols": F.when(text.rlike(r"[#*$%&|<>]"), symbols).otherwise(0).cast("long"),
         "n_dup_lines": _let(lines, lambda a: F.size(a) - F.size(F.array_distinct(a))).cast("long"),
-        "_words": _let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.struct(
-            F.size(h).cast("long").alias("n"), _repeated_words(h).cast("long").alias("repeated"))),
-        "ratio": _mean_ratio(_cells(text, cells), ratios),
+        "_words": _let(words, lambda w: F.struct(
+            F.size(w).cast("long").alias("n"),
+            F.length(F.array_join(w, "")).cast("long").alias("chars"),
+            _let(F.transform(w, lambda x: F.xxhash64(x)), _repeated_words).cast("long").alias("repeated"),
+        )),
+        "ratio": _mean_ratio(text, ratios, cells),
     })
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (
-        counted.withColumns({"n_words": F.col("_words.n"), "n_repeat_words": F.col("_words.repeated")})
+        counted.withColumns({"n_words": F.col("_words.n"), "word_chars": F.col("_words.chars"), "n_repeat_words": F.col("_words.repeated")})
         .drop("_words")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= least_ratio))
@@ -84,32 +88,48 @@ def _repeated_words(words: Column) -> Column:
     return F.when(n >= 3, _let(runs, lambda r: F.when(F.size(F.array_distinct(r)) < F.size(r), covered(r)).otherwise(0))).otherwise(0)
 
 
-def _cells(text: Column, cells: int) -> Column:
-    """The cells of all tokens and of all pairs of neighbours."""
-    hashes = F.transform(F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), F.lit(0)), lambda t: F.xxhash64(t))
-    return _let(hashes, lambda h: F.concat(
-        F.transform(h, lambda x: F.pmod(x, F.lit(cells)).cast("int")),
-        F.transform(h, lambda x, i: F.pmod(F.xxhash64(x, F.get(h, i + 1)), F.lit(cells)).cast("int")),
-    ))
+def _hashed_tokens(text: Column) -> Column:
+    return F.transform(F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), F.lit(0)), lambda t: F.xxhash64(t))
+
+
+def _token_cell(token: Column, cells: int) -> Column:
+    return F.pmod(token, F.lit(cells)).cast("int")
+
 
+def _pair_cell(token: Column, following: Column, cells: int) -> Column:
+    """The cell of a token and the next one; the last token of a text pairs with nothing."""
+    return F.pmod(F.xxhash64(token, following), F.lit(cells)).cast("int")
 
-def _mean_ratio(cells: Column, ratios: Column) -> Column:
-    return _let(cells, lambda c: F.when(F.size(c) > 0, F.aggregate(c, F.lit(0.0), lambda total, cell: total + F.get(ratios, cell)) / F.size(c)).otherwise(0.0))
+
+def _mean_ratio(text: Column, ratios: Column, cells: int) -> Column:
+    """The mean over all tokens and pairs of a text."""
+
+    def mean(tokens: Column) -> Column:
+        both = F.transform(tokens, lambda t, i: F.get(ratios, _token_cell(t, cells)) + F.get(ratios, _pair_cell(t, F.get(tokens, i + 1), cells)))
+        return F.when(F.size(tokens) > 0, F.aggregate(both, F.lit(0.0), lambda total, x: total + x) / (2 * F.size(tokens))).otherwise(0.0)
+
+    return _let(_hashed_tokens(text), mean)
 
 
 def _ratio_table(documents: DataFrame, trusted: DataFrame, cells: int) -> Column:
     """Log-likelihood ratio of every cell between trusted documents and all, as a constant array."""
     good = trusted.select(F.col("doc_id").alias("good")).where("good is not null").distinct()
-    counts = (
-        documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        .join(good, F.col("doc_id") == F.col("good"), "left")
-        .select(F.col("good").isNotNull().cast("long").alias("trusted"), F.explode(_cells(F.col("text"), cells)).alias("cell"))
+    found = _let(_hashed_tokens(F.coalesce("text", F.lit(""))), lambda h: F.concat(
+        F.transform(h, lambda t: _token_cell(t, cells)), F.transform(h, lambda t, i: _pair_cell(t, F.get(h, i + 1), cells))
+    ))
+    rows = (
+        documents.select("doc_id", "text")
+        .join(good.hint("merge"), F.col("doc_id") == F.col("good"), "left")  # labels grow with the corpus
+        .select(F.col("good").isNotNull().cast("long").alias("trusted"), F.explode(found).alias("cell"))
         .groupBy("cell")
         .agg(F.count("*").alias("n"), F.sum("trusted").alias("n_trusted"))
+        .collect()  # one row per cell
     )
-    every = documents.sparkSession.range(cells).select(F.col("id").cast("int").alias("cell")).join(counts, "cell", "left").fillna(0)
-    total = every.agg(F.sum("n") + cells, F.sum("n_trusted"), F.sum("n_trusted") + cells)
-    n, n_trusted, smooth_trusted = total.first()
-    ratio = F.log((F.col("n_trusted") + 1) / smooth_trusted) - F.log((F.col("n") + 1) / n) if n_trusted else F.lit(0.0)
-    rows = every.select("cell", ratio.alias("ratio")).orderBy("cell").collect()
-    return F.split(F.lit(",".join(str(row.ratio) for row in rows)), ",").cast("array<double>")
+    counts = {row.cell: (row.n_trusted, row.n) for row in rows}
+    n_trusted, n = (sum(count[i] for count in counts.values()) for i in (0, 1))
+    ratios = [0.0] * cells
+    if n_trusted:
+        for cell in range(cells):
+            own, every = counts.get(cell, (0, 0))
+            ratios[cell] = log((own + 1) / (n_trusted + cells)) - log((every + 1) / (n + cells))
+    return F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
