@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.bytesets import SubstringHashes, Words, mix, row_blocks, texts_of, words_of
+from tillbook.session import checkpointed
 
 _BLOCK = 2 << 20
 _PROBES = 4
@@ -39,7 +40,7 @@ def benchmark_overlap(
     found = (
         documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_id"))
         .mapInArrow(_possible(min_words, bits), "doc_id long, text string, text_id long, seeds array<long>")
-        .checkpoint()
+        .transform(checkpointed)
     )
     shared = (
         found.select("text_id", F.explode(F.array_distinct("seeds")).alias("seed"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.session import checkpointed
+
 
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that every node can reach: columns ``node`` and ``component``.
@@ -14,10 +16,10 @@ def components(links: DataFrame) -> DataFrame:
     around its smallest node. The number of rounds grows with the logarithm of the longest path,
     and links of one node never meet in a task: they are reduced to a minimum first.
     """
-    links = _downward(links).checkpoint()
+    links = _downward(links).transform(checkpointed)
     state = _fingerprint(links)
     while True:
-        links = _small_star(_large_star(links)).checkpoint()
+        links = _small_star(_large_star(links)).transform(checkpointed)
         before, state = state, _fingerprint(links)
         if state == before:
             break

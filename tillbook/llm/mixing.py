@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillbook.session import checkpointed
+
 #: Every job of the search tries this many exponents, so it halves the interval four times.
 _TRIED = 15
 
@@ -48,7 +50,7 @@ def mix_sources(
         "n_tokens": F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^ \t-\r]+")).cast("long"),
         "block": F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(blocks)),
     })
-    sums = cut.groupBy("source", "block").agg(F.sum("n_tokens").alias("n_tokens")).checkpoint()
+    sums = cut.groupBy("source", "block").agg(F.sum("n_tokens").alias("n_tokens")).transform(checkpointed)
     repeats = source_repeats(sums, max_repeats, entropy, budget)
     plan = _last_pass(cut, sums, repeats, seed).withColumnRenamed("source", "of")
     block_at, document_at = _fraction(seed, "source", "epoch", "block"), _fraction(seed, "doc_id", "epoch")
@@ -68,7 +70,7 @@ def source_repeats(
     """How often each source with any token is read: columns source, n_tokens, weight and repeats."""
     totals = sums.groupBy("source").agg(F.sum("n_tokens").alias("n_tokens")).where("n_tokens > 0")
     corpus = totals.agg(F.sum("n_tokens")).first()[0] or 1
-    totals = totals.withColumn("share", F.col("n_tokens") / corpus).checkpoint()
+    totals = totals.withColumn("share", F.col("n_tokens") / corpus).transform(checkpointed)
     exponent = 0.0
     if entropy is not None:
         exponent = _least_exponent(totals, budget, corpus, lambda found, _: found <= entropy, 8.0)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.bytesets import row_blocks, texts_of, whole_groups
 from tillbook.llm.connected import components
 from tillbook.llm.sketches import Sets, band_keys, set_identity, shared_members, shingle_sets, similarity_sketches
+from tillbook.session import checkpointed
 
 _BLOCK = 2 << 20
 _CLASS = ["set_a", "set_b", "n_shingles"]
@@ -51,7 +52,7 @@ def near_copies(
             _sign(words, bands, rows),
             "doc_id long, set_a long, set_b long, n_shingles long, bands array<long>",
         )
-        .checkpoint()
+        .transform(checkpointed)
     )
     classes = signed.where("n_shingles > 0").groupBy(*_CLASS).agg(
         F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands")

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from tillbook.llm.bytesets import SubstringHashes, row_blocks, texts_of, whole_groups
 from tillbook.llm.suffix_sort import equal_windows
+from tillbook.session import checkpointed
 
 _BLOCK = 2 << 20
 _PIECES = "gram long, piece long, text_id long, n_bytes long, start long, n_windows long"
@@ -73,7 +74,7 @@ def repeated_spans(texts: DataFrame, length: int, pieces_in_part: int = 2048) ->
         .where((F.col("n") > 1) | (F.col("longest") > length - gram + 1))
         .select("gram")
     )
-    met = pieces.join(shared, "gram", "left_semi").checkpoint()
+    met = pieces.join(shared, "gram", "left_semi").transform(checkpointed)
 
     kinds = met.groupBy("gram", "piece", "n_windows").agg(
         F.count("*").alias("n"), F.min(F.struct("text_id", "n_bytes", "start")).alias("at")
@@ -83,7 +84,7 @@ def repeated_spans(texts: DataFrame, length: int, pieces_in_part: int = 2048) ->
     alone = (F.col("n_kinds") == 1) & (F.col("n_windows") <= length - gram + 1)
     whole = F.struct(F.lit(0).cast("long").alias("first"), F.col("n_windows").alias("last"))
     same = kinds.where(alone & (F.col("n") > 1)).select("gram", "piece", F.array(whole).alias("spans"))
-    compared = _compare(kinds.where(~alone), texts, length, pieces_in_part).checkpoint()
+    compared = _compare(kinds.where(~alone), texts, length, pieces_in_part).transform(checkpointed)
     found = same.unionByName(compared.select("gram", "piece", "spans")).unionByName(_across_parts(compared))
     return (
         met.join(found, ["gram", "piece"])
