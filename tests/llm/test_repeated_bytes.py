@@ -45,6 +45,17 @@ def test_same_as_a_search_of_every_window(spark):
         assert got == dict(enumerate(_expected(texts, length)))
 
 
+def test_short_loops_repeat_within_one_text(spark):
+    texts = ["before " + "Orre " * n + f"after {n}" for n in range(5, 14, 2)] + ["abcdefghijklmnopqrstuvwxyz" * 2 + "!"]
+    for i, text in enumerate(texts):
+        alone = remove_repeats(spark.createDataFrame([(i, text)], "doc_id long, text string").coalesce(1), 30)
+        assert [tuple(r)[1:] for r in content_digest(alone).collect()] == _expected([text], 30)
+        if i % 4:
+            continue
+        longer = remove_repeats(spark.createDataFrame([(i, text)], "doc_id long, text string").coalesce(1), 9)
+        assert [tuple(r)[1:] for r in content_digest(longer).collect()] == _expected([text], 9)
+
+
 def test_rows_without_a_key_and_repeated_rows_are_documents_too(spark):
     text = "the same words in this long enough line"
     documents = spark.createDataFrame([(None, text), (1, text), (1, text), (2, "short")], "doc_id long, text string")

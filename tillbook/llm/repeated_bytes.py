@@ -28,7 +28,7 @@ from tillbook.llm.suffix_sort import equal_windows
 from tillbook.session import checkpointed
 
 _BLOCK = 2 << 20
-_PIECES = "gram long, piece long, text_id long, n_bytes long, start long, n_windows long"
+_PIECES = "gram long, piece long, text_id long, n_bytes long, start long, n_windows long, loops boolean"
 _SPANS = "array<struct<first:long,last:long>>"
 _ADDED = T.StructType([
     *(T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans")),
@@ -66,22 +66,21 @@ def repeated_spans(texts: DataFrame, length: int, pieces_in_part: int = 2048) ->
     """
     gram = max(1, min(64, length // 3))
     pieces = texts.mapInArrow(_cut_pieces(length, gram), _PIECES)
-    # A gram that occurs once can repeat a window only if it covers more windows than it can
-    # lie in, as periodic text does.
+    # A piece repeats windows of its own only if it loops: its gram occurs in it again.
     shared = (
         pieces.groupBy("gram")
-        .agg(F.count("*").alias("n"), F.max("n_windows").alias("longest"))
-        .where((F.col("n") > 1) | (F.col("longest") > length - gram + 1))
+        .agg(F.count("*").alias("n"), F.max("loops").alias("loops"))
+        .where((F.col("n") > 1) | F.col("loops"))
         .select("gram")
     )
     met = pieces.join(shared, "gram", "left_semi").transform(checkpointed)
 
     kinds = met.groupBy("gram", "piece", "n_windows").agg(
-        F.count("*").alias("n"), F.min(F.struct("text_id", "n_bytes", "start")).alias("at")
+        F.count("*").alias("n"), F.max("loops").alias("loops"), F.min(F.struct("text_id", "n_bytes", "start")).alias("at")
     )
     groups = kinds.groupBy("gram").agg(F.count("*").alias("n_kinds"))
     kinds = kinds.join(groups, "gram")
-    alone = (F.col("n_kinds") == 1) & (F.col("n_windows") <= length - gram + 1)
+    alone = (F.col("n_kinds") == 1) & ~F.col("loops")
     whole = F.struct(F.lit(0).cast("long").alias("first"), F.col("n_windows").alias("last"))
     same = kinds.where(alone & (F.col("n") > 1)).select("gram", "piece", F.array(whole).alias("spans"))
     compared = _compare(kinds.where(~alone), texts, length, pieces_in_part).transform(checkpointed)
@@ -146,7 +145,9 @@ def _cut_pieces(length: int, gram: int) -> Callable[[Batches], Batches]:
                 if len(texts.data) < length:
                     continue
                 hashes = SubstringHashes(texts.data)
-                least = _sliding_min(hashes.windows(gram), length - gram + 1)
+                grams, width = hashes.windows(gram), length - gram + 1
+                least = _sliding_min(grams, width)
+                loops = np.concatenate([[0], np.cumsum(_holds_least_twice(grams, least, width))])
                 inside = np.zeros(len(least) + 1, bool)  # windows that end in their own text
                 for first, last in zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist(), strict=True):
                     inside[first : max(first, last - length + 1)] = True
@@ -165,8 +166,9 @@ def _cut_pieces(length: int, gram: int) -> Callable[[Batches], Batches]:
                         block.column(1).take(pa.array(row)),
                         pa.array(starts - texts.offsets[row]),
                         pa.array(ends - starts),
+                        pa.array(loops[ends] > loops[starts]),
                     ],
-                    ["gram", "piece", "text_id", "n_bytes", "start", "n_windows"],
+                    ["gram", "piece", "text_id", "n_bytes", "start", "n_windows", "loops"],
                 )
 
     return cut
@@ -183,6 +185,22 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(ahead[: n - width + 1], behind[width - 1 : n])
 
 
+def _holds_least_twice(grams: np.ndarray, least: np.ndarray, width: int) -> np.ndarray:
+    """Windows in which the smallest gram may occur more than once; none that has it is left out.
+
+    A gram is the smallest of some window if it equals the greatest minimum of the windows around it.
+    Between two equal ones in a window no other such gram lies.
+    """
+    none = np.zeros(width - 1, np.uint64)
+    greatest = ~_sliding_min(~np.concatenate([none, least, none]), width)
+    at = np.flatnonzero(greatest == grams)
+    twice = np.flatnonzero((grams[at[1:]] == grams[at[:-1]]) & (np.diff(at) < width))
+    edges = np.zeros(len(least) + 1, np.int64)
+    np.add.at(edges, np.maximum(at[twice + 1] - width + 1, 0), 1)
+    np.add.at(edges, np.minimum(at[twice] + 1, len(least)), -1)
+    return np.cumsum(edges[:-1]) > 0
+
+
 def _sort_pieces(length: int) -> Callable[[Batches], Batches]:
     """Sort the bytes of whole groups, about a block at a time."""
 
