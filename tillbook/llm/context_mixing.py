@@ -18,7 +18,7 @@ import numpy as np
 from tillbook.llm.bytesets import SubstringHashes
 
 #: Table sizes in bits for contexts of one, two and three bytes and of the word so far.
-TABLE_BITS = (16, 18, 20, 22)
+TABLE_BITS = (16, 17, 18, 21)
 N_SLOTS = sum(1 << b for b in TABLE_BITS)
 _FIRST = np.cumsum([0, *(1 << b for b in TABLE_BITS)])
 _N = len(TABLE_BITS)

@@ -3,7 +3,7 @@
 Three sources of evidence are combined. A context-mixing model of word spellings, learned from the
 whole vocabulary with its counts, gives every word a probability. Within a text, two words that were
 there before predict the word that followed them, the more surely the longer this has gone well. And
-across texts, a stretch of about sixteen words predicts the stretch that most often follows it in the
+across texts, a stretch of about thirty words predicts the stretch that most often follows it in the
 corpus, which finds copied text. All of this grows with the corpus: its vocabulary and its stretches
 are counted in grouped aggregates, and only the model of spellings, of fixed size, is sent to all tasks.
 
@@ -24,10 +24,13 @@ from pyspark.sql import functions as F
 from tillbook.llm.bytesets import SubstringHashes, Texts, mix, row_blocks, texts_of, words_of
 from tillbook.llm.context_mixing import N_SLOTS, Coded, Mixer, WordModel, context_counts
 from tillbook.llm.quality_classifier import part_of
+from tillbook.session import checkpointed
 
-_BLOCK = 2 << 20
-_KEPT_WORDS = 1 << 20
-_STRETCH, _LONGEST_STRETCH = 16, 64
+_BLOCK = 1 << 20
+_KEPT_WORDS = 1 << 19
+_SLICE = 1 << 14
+_SLICES = "at long, pairs binary"
+_STRETCH, _LONGEST_STRETCH = 32, 128
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -44,7 +47,7 @@ def text_likelihood(documents: DataFrame, held_out: int = 1) -> DataFrame:
     held = F.coalesce(part_of() == held_out, F.lit(True))
     texts = documents.select(F.xxhash64("doc_id", "text").alias("text_id"), "text", held.alias("held_out"), "doc_id")
     known = texts.where("not held_out").select("text").mapInArrow(_count_words, "word binary, times long")
-    vocabulary = known.groupBy("word").agg(F.sum("times").alias("times")).sortWithinPartitions(F.xxhash64("word")).checkpoint()
+    vocabulary = known.groupBy("word").agg(F.sum("times").alias("times")).sortWithinPartitions(F.xxhash64("word")).transform(checkpointed)
     n_words, n_tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("times"), F.lit(0))).first()
 
     base = _base_scores(texts, vocabulary).select(
@@ -127,7 +130,7 @@ def _count_words(batches: Batches) -> Batches:
         tokens = _Tokens.of(block.column(0))
         first, kind, _ = _distinct(tokens.hashes)
         held.append((tokens.hashes[first], np.bincount(kind), tokens.spelled(first)))
-        if len(held) >= 8:
+        if len(held) >= 16:
             held = [merged()]
             if len(held[0][0]) > _KEPT_WORDS:
                 yield rows(*held.pop()[1:])
@@ -137,15 +140,18 @@ def _count_words(batches: Batches) -> Batches:
 
 def _base_scores(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """For each text its tokens, known tokens, and the sum of log10(count + 0.5) over its tokens."""
-    parts = max(1, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4)
-    schema = "part int, is_text int, hashes binary, times binary, words binary, texts binary, text_ids binary"
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    schema = "part int, block long, hashes binary, times binary, words binary, texts binary, text_ids binary"
     counts = vocabulary.mapInArrow(_vocabulary_parts(parts), schema)
     uses = texts.select("text_id", "text").mapInArrow(_text_parts(parts), schema)
     return (
         counts.unionByName(uses)
         .repartition(parts, "part")
-        .sortWithinPartitions("part", "is_text")
-        .mapInArrow(_look_up, "text_id long, rows long, n_tokens long, n_known long, logs double")
+        .sortWithinPartitions("part", "block")
+        .mapInArrow(_look_up, "block long, text_ids binary, sums binary")
+        .repartition("block")
+        .sortWithinPartitions("block")
+        .mapInArrow(_add_up, "text_id long, rows long, n_tokens long, n_known long, logs double")
         .groupBy("text_id")
         .agg(F.sum("rows").alias("rows"), *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "logs")])
         # Equal rows have one id and were added up.
@@ -158,10 +164,10 @@ def _cuts(hashes: np.ndarray, parts: int) -> np.ndarray:
     return np.searchsorted((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
 
 
-def _part_rows(parts: int, is_text: int, columns: Callable[[int], list[np.ndarray] | None]) -> pa.RecordBatch:
-    rows = [(part, is_text, *[a.tobytes() for a in found]) for part in range(parts) if (found := columns(part)) is not None]
-    names = ["part", "is_text", "hashes", "times", "words", "texts", "text_ids"]
-    kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 5]
+def _part_rows(parts: int, block: int, columns: Callable[[int], list[np.ndarray] | None]) -> pa.RecordBatch:
+    rows = [(part, block, *[a.tobytes() for a in found]) for part in range(parts) if (found := columns(part)) is not None]
+    names = ["part", "block", "hashes", "times", "words", "texts", "text_ids"]
+    kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 5]
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names)
 
 
@@ -175,7 +181,7 @@ def _vocabulary_parts(parts: int) -> Callable[[Batches], Batches]:
             order = np.argsort(hashes)
             hashes, times = hashes[order], batch.column(1).to_numpy()[order]
             cuts = _cuts(hashes, parts)
-            yield _part_rows(parts, 0, lambda p: [hashes[cuts[p] : cuts[p + 1]], times[cuts[p] : cuts[p + 1]], none, none, none] if cuts[p] < cuts[p + 1] else None)
+            yield _part_rows(parts, -1, lambda p: [hashes[cuts[p] : cuts[p + 1]], times[cuts[p] : cuts[p + 1]], none, none, none] if cuts[p] < cuts[p + 1] else None)
 
     return split
 
@@ -207,7 +213,7 @@ def _text_parts(parts: int) -> Callable[[Batches], Batches]:
                 uses_of = np.diff(np.searchsorted(word[own], np.arange(cuts[p], cuts[p + 1] + 1)))
                 return [hashes[cuts[p] : cuts[p + 1]], times[own], uses_of.astype(np.uint32), short.astype(np.uint32), ids[present]]
 
-            yield _part_rows(parts, 1, columns)
+            yield _part_rows(parts, int(np.bitwise_xor.reduce(ids) & np.int64((1 << 62) - 1)), columns)
 
     return split
 
@@ -217,11 +223,11 @@ def _look_up(batches: Batches) -> Batches:
     part, hashes, times, more = -1, np.zeros(0, np.uint64), np.zeros(0, np.int64), []
     for batch in batches:
         for row in range(batch.num_rows):
-            own, is_text = batch.column(0)[row].as_py(), batch.column(1)[row].as_py()
+            own, block = batch.column(0)[row].as_py(), batch.column(1)[row].as_py()
             a, b, c, d, e = (batch.column(i)[row].as_buffer() for i in range(2, 7))
             if own != part:
                 part, hashes, times, more = own, np.zeros(0, np.uint64), np.zeros(0, np.int64), []
-            if not is_text:
+            if block < 0:  # the vocabulary comes first
                 more.append((np.frombuffer(a, np.uint64), np.frombuffer(b, np.int64)))
                 continue
             if more:
@@ -239,11 +245,34 @@ def _look_up(batches: Batches) -> Batches:
             ends = np.bincount(text, np.repeat(words == 0, np.frombuffer(c, np.uint32)) * often, len(ids))
             sums = [np.bincount(text, often * x, len(ids)) for x in (np.ones(len(count)), count > 0, np.log10(count + 0.5))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), *(pa.array(x.astype(np.int64)) for x in (ends, *sums[:2])), pa.array(sums[2])],
-                ["text_id", "rows", "n_tokens", "n_known", "logs"],
+                [pa.array([block]), pa.array([ids.tobytes()], pa.binary()), pa.array([np.stack([ends, *sums]).tobytes()], pa.binary())],
+                ["block", "text_ids", "sums"],
             )
 
 
+def _add_up(batches: Batches) -> Batches:
+    """Join what all parts of the vocabulary found for the texts of a block."""
+
+    def rows(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        ids, text = np.unique(np.concatenate([i for i, _ in found]), return_inverse=True)
+        sums = [np.bincount(text, x) for x in np.concatenate([s for _, s in found], axis=1)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(ids), *(pa.array(x.astype(np.int64)) for x in sums[:3]), pa.array(sums[3])],
+            ["text_id", "rows", "n_tokens", "n_known", "logs"],
+        )
+
+    block, found = -1, []
+    for batch in batches:
+        for own, ids, sums in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
+            if own != block and found:
+                yield rows(found)
+                found = []
+            block = own
+            found.append((np.frombuffer(ids.as_buffer(), np.int64), np.frombuffer(sums.as_buffer(), float).reshape(4, -1)))
+    if found:
+        yield rows(found)
+
+
 def fit_words(vocabulary: DataFrame) -> WordModel:
     """Learn spellings from all words, each weighted by how often it occurs."""
 
@@ -251,19 +280,15 @@ def fit_words(vocabulary: DataFrame) -> WordModel:
         words = _binary(batch.column(0))
         return Coded.of(words.data, words.offsets[:-1], words.offsets[1:]), batch.column(1).to_numpy()
 
-    def rows(values: np.ndarray) -> pa.RecordBatch:
-        at = np.flatnonzero(values.any(axis=1))
-        return pa.RecordBatch.from_arrays([pa.array(at), pa.array(values[at, 0]), pa.array(values[at, 1])], ["at", "a", "b"])
-
     def count(batches: Batches) -> Batches:
         total = None
         for batch in batches:
             found = context_counts(*spellings(batch))
             total = found if total is None else total + found
         if total is not None:
-            yield rows(total)
+            yield _slices(total)
 
-    counts = _summed(vocabulary.mapInArrow(count, "at long, a double, b double"), N_SLOTS).astype(np.float32)
+    counts = _summed(vocabulary.mapInArrow(count, _SLICES), N_SLOTS)
     fresh = Mixer()
 
     def learn(batches: Batches) -> Batches:
@@ -271,9 +296,9 @@ def fit_words(vocabulary: DataFrame) -> WordModel:
         for batch in batches:
             mixer.learn(counts, *spellings(batch))
         sure = mixer.curvature.ravel()
-        yield rows(np.concatenate([np.column_stack([mixer.weights.ravel() * sure, sure]), mixer.came_true - fresh.came_true]))
+        yield _slices(np.concatenate([np.column_stack([mixer.weights.ravel() * sure, sure]), mixer.came_true - fresh.came_true]))
 
-    learned = _summed(vocabulary.mapInArrow(learn, "at long, a double, b double"), fresh.weights.size + len(fresh.came_true))
+    learned = _summed(vocabulary.mapInArrow(learn, _SLICES), fresh.weights.size + len(fresh.came_true))
     weights, came_true = learned[: fresh.weights.size], learned[fresh.weights.size :]
     if weights[:, 1].all():
         fresh.weights = (weights[:, 0] / weights[:, 1]).reshape(fresh.weights.shape)
@@ -281,21 +306,38 @@ def fit_words(vocabulary: DataFrame) -> WordModel:
     return WordModel(counts, fresh)
 
 
-def _summed(rows: DataFrame, size: int) -> np.ndarray:
-    """Add up sparse arrays of a fixed size that tasks return."""
-    table = rows.groupBy("at").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).toArrow()
-    total = np.zeros((size, 2))
-    total[table.column(0).to_numpy()] = np.column_stack([table.column(1).to_numpy(), table.column(2).to_numpy()])
-    return total
+def _slices(values: np.ndarray) -> pa.RecordBatch:
+    """A table of pairs, cut into slices; those with zeros only are left out."""
+    values = np.pad(values.astype(np.float32), ((0, -len(values) % _SLICE), (0, 0))).reshape(-1, 2 * _SLICE)
+    at = np.flatnonzero(values.any(axis=1))
+    return pa.RecordBatch.from_arrays([pa.array(at), pa.array([values[i].tobytes() for i in at], pa.binary())], ["at", "pairs"])
+
+
+def _summed(slices: DataFrame, size: int) -> np.ndarray:
+    """Add up the tables that tasks return, slice by slice; the sum has a fixed size."""
+
+    def add(batches: Batches) -> Batches:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, pairs in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                sums[at] = sums.get(at, 0) + np.frombuffer(pairs.as_buffer(), np.float32).astype(float)
+        if sums:
+            yield pa.RecordBatch.from_arrays([pa.array(list(sums)), pa.array([a.astype(np.float32).tobytes() for a in sums.values()], pa.binary())], ["at", "pairs"])
+
+    table = slices.repartition("at").mapInArrow(add, _SLICES).toArrow()
+    total = np.zeros((-(-size // _SLICE), 2 * _SLICE), np.float32)
+    for at, pairs in zip(table.column(0).to_pylist(), table.column(1), strict=True):
+        total[at] = np.frombuffer(pairs.as_buffer(), np.float32)
+    return total.reshape(-1, 2)[:size]
 
 
 def _copy_scores(texts: DataFrame, model: WordModel) -> DataFrame:
     """Sum the scores of all stretches of a text, where its predecessor may predict a stretch."""
-    stretches = texts.select("text_id", "text", "held_out").mapInArrow(
-        _stretches(model), "text_id long, held_out boolean, before long, stretch long, score double, coded_bytes long, is_first int"
-    )
+    schema = "text_id long, before long, stretch long, score double, coded_bytes long, is_first int"
+    texts = texts.select("text_id", "text", "held_out")
+    stretches = texts.mapInArrow(_stretches(model), schema)
     followers = (
-        stretches.where("not held_out and is_first = 0")
+        texts.where("not held_out").mapInArrow(_stretches(None), schema).where("is_first = 0")
         .groupBy("before", "stretch").agg(F.count("*").alias("n"))
         .groupBy("before").agg(F.max_by("stretch", F.struct("n", "stretch")).alias("likely"), (F.max("n") / (F.sum("n") + 1)).alias("chance"))
     )
@@ -313,11 +355,16 @@ def _copy_scores(texts: DataFrame, model: WordModel) -> DataFrame:
     )
 
 
-def _stretches(model: WordModel) -> Callable[[Batches], Batches]:
+def _stretches(model: WordModel | None) -> Callable[[Batches], Batches]:
+    """The stretches of every text; without a model they have no scores."""
+
     def stretches(batches: Batches) -> Batches:
         known, scores = np.zeros(0, np.uint64), np.zeros(0)
         for block in _blocks(batches):
             tokens = _Tokens.of(block.column(1))
+            if not model:
+                yield _scored(block, tokens, np.zeros(len(tokens.starts)))
+                continue
             first, kind, _ = _distinct(tokens.hashes)
             hashes = tokens.hashes[first]
             new = ~np.isin(hashes, known, assume_unique=True)
@@ -330,15 +377,15 @@ def _stretches(model: WordModel) -> Callable[[Batches], Batches]:
             known, scores = np.concatenate([known, hashes[new]]), np.concatenate([scores, found])
             order = np.argsort(known)
             known, scores = known[order], scores[order]
-            yield _scored(block, tokens, scores[np.searchsorted(known, hashes)][kind])
+            yield _scored(block, tokens, _repeats_within(tokens, scores[np.searchsorted(known, hashes)][kind]))
 
     return stretches
 
 
 def _scored(block: pa.RecordBatch, tokens: _Tokens, score: np.ndarray) -> pa.RecordBatch:
-    """Cut texts after words chosen by their hash, so that copies are cut alike, and score the stretches."""
-    score = _repeats_within(tokens, score)
-    closes = tokens.hashes % np.uint64(_STRETCH) == 0
+    """Cut texts after pairs of words chosen by their hash, so that copies are cut alike, and score the stretches."""
+    closes = np.zeros(len(tokens.hashes), bool)
+    closes[1:] = SubstringHashes(tokens.hashes).windows(2) % np.uint64(_STRETCH) == 0
     closes[tokens.first[1:] - 1] = True
     at = np.arange(len(closes))
     opens = np.concatenate([[True], closes[:-1]])
@@ -355,10 +402,10 @@ def _scored(block: pa.RecordBatch, tokens: _Tokens, score: np.ndarray) -> pa.Rec
     sizes = np.add.reduceat(tokens.ends - tokens.starts + 1, starts)
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(ids), block.column(2).take(pa.array(owner)), pa.array(before.view(np.int64)), pa.array(stretch.view(np.int64)),
+            pa.array(ids), pa.array(before.view(np.int64)), pa.array(stretch.view(np.int64)),
             pa.array(np.add.reduceat(score, starts)), pa.array(sizes), pa.array(is_first.astype(np.int32)),
         ],
-        ["text_id", "held_out", "before", "stretch", "score", "coded_bytes", "is_first"],
+        ["text_id", "before", "stretch", "score", "coded_bytes", "is_first"],
     )
 
 
