@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillbook.llm.bytesets import SubstringHashes, Texts, row_blocks, texts_of, words_of
+from tillbook.session import checkpointed
 
 _BLOCK = 2 << 20
 _ENDS_SENTENCE = np.zeros(256, bool)
@@ -45,7 +46,7 @@ def remove_repeated_passages(documents: DataFrame, sentences: int = 2, words: in
     runs = documents.select("doc_id", "text").mapInArrow(_runs(sentences, words), "doc_id long, run long, place long")
     first = runs.groupBy("run").agg(
         F.min(F.struct("doc_id", "place")).alias("first"), F.max(F.struct("doc_id", "place")).alias("last")
-    ).where("first != last").select("run", "first")
+    ).where("first != last").select("run", "first").transform(checkpointed)  # so that Spark can split a run that very many texts have
     later = (
         runs.join(first, "run")
         .where(F.struct("doc_id", "place") != F.col("first"))
