@@ -34,8 +34,10 @@ def extract_main_text(pages: DataFrame, sample: int = 200, layouts: int = 600) -
     are replaced; other columns and repeated rows stay. ``sample`` bounds the pages whose words the
     training pages use, and ``layouts`` is the number of those.
     """
-    words = pages.where("html is not null").select("html").orderBy(F.xxhash64("html")).limit(sample)
-    model = fit_layouts([row.html for row in words.collect()], layouts)
+    known = pages.where("html is not null").select("html", F.xxhash64("html").alias("place"))
+    chosen = [row.place for row in known.select("place").distinct().orderBy("place").limit(sample).collect()]
+    words = known.where(F.col("place") <= max(chosen, default=0)).distinct().limit(sample).collect()
+    model = fit_layouts(sorted(row.html for row in words), layouts)
     others = [c for c in pages.columns if c not in ("html", *_ADDED.fieldNames())]
     rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), "html")
     return rows.mapInArrow(_extract(model), T.StructType([rows.schema["row"], *_ADDED])).select("row.*", *_ADDED.fieldNames())
