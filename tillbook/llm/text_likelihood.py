@@ -43,6 +43,9 @@ def text_likelihood(documents: DataFrame, held_out: int = 1) -> DataFrame:
     ``train_tokens`` (all tokens of those), ``base_score`` (the log10 probability under smoothed word
     counts alone), ``score`` and ``bits_per_byte`` of the words with one space or end each. Rows without
     an id are held out. With no training text at all, every word is new.
+
+    A training text has been learned itself, so it scores far higher than a new one: compare scores
+    only among held-out texts, or only among the others.
     """
     held = F.coalesce(part_of() == held_out, F.lit(True))
     texts = documents.select(F.xxhash64("doc_id", "text").alias("text_id"), "text", held.alias("held_out"), "doc_id")
