@@ -23,6 +23,8 @@ from tillbook.session import checkpointed
 
 #: Every job of the search tries this many exponents, so it halves the interval four times.
 _TRIED = 15
+#: With more sources than this, their table of plans is joined by shuffling instead of broadcast.
+_BROADCAST_SOURCES = 100_000
 
 
 def mix_sources(
@@ -51,11 +53,12 @@ def mix_sources(
         "block": F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(blocks)),
     })
     sums = cut.groupBy("source", "block").agg(F.sum("n_tokens").alias("n_tokens")).transform(checkpointed)
-    repeats = source_repeats(sums, max_repeats, entropy, budget)
-    plan = _last_pass(cut, sums, repeats, seed).withColumnRenamed("source", "of")
+    repeats = source_repeats(sums, max_repeats, entropy, budget).transform(checkpointed)
+    is_small = repeats.count() <= _BROADCAST_SOURCES
+    plan = _last_pass(cut, sums, repeats, seed, is_small).withColumnRenamed("source", "of")
     block_at, document_at = _fraction(seed, "source", "epoch", "block"), _fraction(seed, "doc_id", "epoch")
     return (
-        cut.join(plan, F.col("source").eqNullSafe(F.col("of")), "left")
+        cut.join(F.broadcast(plan) if is_small else plan, F.col("source").eqNullSafe(F.col("of")), "left")
         .fillna({"repeats": 1.0, "whole": 1})
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("whole"))))
         .where((F.col("epoch") < F.col("whole")) | _taken(block_at, document_at))
@@ -130,7 +133,7 @@ def _taken(block_at: Column, document_at: Column) -> Column:
     )
 
 
-def _last_pass(cut: DataFrame, sums: DataFrame, repeats: DataFrame, seed: int) -> DataFrame:
+def _last_pass(cut: DataFrame, sums: DataFrame, repeats: DataFrame, seed: int, is_small: bool) -> DataFrame:
     """One row per source: its whole passes, and the block and document before which the last one stops."""
     planned = repeats.withColumn("whole", F.floor(F.col("repeats") + 1e-9).cast("int")).select(
         "source", "repeats", "whole", ((F.col("repeats") - F.col("whole")) * F.col("n_tokens")).alias("left")
@@ -144,7 +147,7 @@ def _last_pass(cut: DataFrame, sums: DataFrame, repeats: DataFrame, seed: int) -
 
     def with_plan(table: DataFrame, plan: DataFrame) -> DataFrame:
         plan = plan.withColumnRenamed("source", "of")
-        return table.join(plan, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+        return table.join(F.broadcast(plan) if is_small else plan, F.col("source").eqNullSafe(F.col("of"))).drop("of")
 
     in_order = with_plan(sums, planned).withColumn("epoch", F.col("whole")).withColumn("at", _fraction(seed, "source", "epoch", "block"))
     blocks = stop(in_order, "at").select("source", F.col("stop.at").alias("until_block"), F.col("stop.left").alias("left"))
