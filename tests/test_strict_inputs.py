@@ -11,6 +11,7 @@ import pytest
 
 from tests.ledger_support import catalogue, requests
 from tests.test_sources_and_routing import log_of
+from tillbook import land_events
 from tillbook.operators import ledger, pricing, reports, routing, snapshots, validation
 from tillbook.plans import jobs
 from tillbook.schemas import CATALOGUE_SCHEMA, EVENT_LOG_SCHEMA, REQUESTS_SCHEMA, SNAPSHOT_SCHEMA
@@ -137,3 +138,12 @@ def test_account_info_is_one_live_account_at_a_date(spark, tmp_path):
     assert (row.user_id, row.as_of, row.original_value, len(row.transactions)) == ("u", "2020-08-31", 20.0, 1)
     assert jobs.account_info(spark, str(tmp_path), "u", "2020-09-01").count() == 0
     assert jobs.account_info(spark, str(tmp_path), "nobody").count() == 0
+
+
+def test_the_landing_job_goes_on_where_it_stopped(spark, tmp_path):
+    arguments = ["--files", str(tmp_path / "log"), "--out", str(tmp_path / "landed"), "--checkpoints", str(tmp_path / "ckpt"), "--once"]
+    log = log_of(spark, [{"event_type": "make_deposit", "description": "u 1"}, {"event_type": "buy_asset", "description": "a 1"}])
+    for offset in (0, 1):
+        log.where(f"offset <= {offset}").write.mode("append").parquet(str(tmp_path / "log"))
+        land_events.main(arguments)
+    assert sorted(r.offset for r in routing.read_landed(spark, str(tmp_path / "landed")).collect()) == [0, 1]
