@@ -59,3 +59,19 @@ def test_repeated_rows_are_one_document_and_empty_tables_stay_empty(spark):
     got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, "x"), (4, line), (4, line), (9, "")]
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_passages_without_punctuation(spark):
+    pick = random.Random(3)
+    prose = lambda n: " ".join("".join(pick.choices("abcdefgh", k=4)) for _ in range(n))
+    whole, short, passage = prose(300), prose(18), prose(80)
+    around = [(prose(60), prose(60)) for _ in range(12)]
+    texts = [whole, whole, short, short, *(f"{a} {passage} {b}" for a, b in around), "so " * 200]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    left = {r.doc_id: r.text for r in remove_repeated_passages(documents).collect()}
+    assert [left[i] for i in range(5)] == [whole, "", short, "", texts[4]]
+    for i, (before, after) in enumerate(around[1:], 5):
+        kept = left[i].split()
+        assert kept[:60] == before.split() and kept[-60:] == after.split()
+        assert len(kept) < 120 + 40
+    assert 0 < len(left[16].split()) < 40

@@ -2,8 +2,10 @@
 
 A sentence ends at . ! ? , ; : before white space, at a line end or at the end of the text. Commas
 and colons count because a copied passage seldom begins and ends with full sentences; shorter
-pieces let a run fit inside it. From every sentence, the shortest run of at least ``sentences``
-sentences and ``words`` words is hashed, in lower case and whatever its white space. Runs with
+pieces let a run fit inside it. Where no such end is near, a sentence also ends between two words
+whose hash is the smallest around, so text without punctuation is cut too, and copies of it alike.
+From every sentence, the shortest run of at least ``sentences`` sentences and ``words`` words is
+hashed, in lower case and whatever its white space; a text with fewer sentences is one run. Runs with
 equal hashes meet in one grouped count, which is reduced before the shuffle, so a line in a third
 of all documents costs one row per document and gathers nowhere.
 """
@@ -25,6 +27,8 @@ from tillbook.session import checkpointed
 _BLOCK = 2 << 20
 _ENDS_SENTENCE = np.zeros(256, bool)
 _ENDS_SENTENCE[list(b".!?,;:")] = True
+#: Words without an end on both sides of a border that a hash may choose, and borders it is compared with.
+_OPEN, _AROUND = 7, 3
 _ADDED = T.StructType([
     T.StructField("n_sentences", T.LongType()),
     T.StructField("n_removed", T.LongType()),
@@ -83,6 +87,9 @@ def _sentences(texts: Texts, sentences: int, words: int) -> _Sentences:
         lines = np.concatenate([[0], np.cumsum(texts.data == ord("\n"))])
         closes[:-1] |= lines[found.starts[1:]] > lines[found.ends[:-1]]
         closes[found.first[1:][np.diff(found.first) > 0] - 1] = True
+    lowered = texts.lower()
+    hashes = SubstringHashes(SubstringHashes(lowered.data).of(found.starts, found.ends))
+    closes[_chosen_borders(hashes.windows(2), closes)] = True
     last_word = np.flatnonzero(closes)
     first_word = np.concatenate([[0], last_word[:-1] + 1]) if n else last_word
     first = np.searchsorted(first_word, found.first)
@@ -94,15 +101,29 @@ def _sentences(texts: Texts, sentences: int, words: int) -> _Sentences:
     ends = np.append(starts[1:], len(texts.data))
     ends = np.minimum(ends, texts.offsets[owner + 1])
 
-    lowered = texts.lower()
-    hashes = SubstringHashes(SubstringHashes(lowered.data).of(found.starts, found.ends))
     at = np.arange(len(starts))
-    until = np.maximum(np.searchsorted(last_word, first_word + words - 1), at + sentences - 1)
+    fewest = np.minimum(sentences, np.diff(first))[owner]
+    until = np.maximum(np.searchsorted(last_word, first_word + words - 1), at + fewest - 1)
     whole = until < first[owner + 1]
     at, until = at[whole], until[whole]
     return _Sentences(starts, ends, first, at, until + 1, hashes.of(first_word[at], last_word[until] + 1))
 
 
+def _chosen_borders(pairs: np.ndarray, closes: np.ndarray) -> np.ndarray:
+    """Words after which a long sentence is cut; only the few words around each border decide.
+
+    ``pairs`` has a hash of every word with the next one. Equal hashes are all chosen, so that a
+    text that repeats a few words is cut as well.
+    """
+    ends = np.concatenate([[0], np.cumsum(closes)])
+    width = 2 * _OPEN + 1
+    at = np.flatnonzero(ends[width:] == ends[:-width]) + _OPEN
+    least = pairs[at]
+    for step in range(1, _AROUND + 1):
+        least = np.minimum(least, np.minimum(pairs[at - step], pairs[at + step]))
+    return at[pairs[at] == least]
+
+
 def _runs(sentences: int, words: int) -> Callable[[Batches], Batches]:
     def runs(batches: Batches) -> Batches:
         for batch in batches:
