@@ -13,7 +13,7 @@ import pytest
 
 from tillbook.llm.bytesets import texts_of
 from tillbook.llm.context_mixing import Coded, Mixer, WordModel, context_counts
-from tillbook.llm.text_likelihood import text_likelihood
+from tillbook.llm.text_likelihood import _stretches, text_likelihood
 
 
 def _tokens(text: str | None) -> list[str]:
@@ -61,3 +61,17 @@ def test_probabilities_of_all_words_sum_to_at_most_one():
     longer = 10 ** model.log10(_coded(["ab", "ba"]))
     assert short.sum() + longer.sum() <= 1.0001
     assert longer.sum() + short.max() > 0.3
+
+
+def test_most_copied_passages_of_fifty_words_hold_two_stretches():
+    pick = np.random.default_rng(4)
+    prose = lambda n: " ".join(map(str, pick.integers(0, 10**6, n)))
+    found = 0
+    for _ in range(200):
+        passage = prose(50)
+        texts = [f"{prose(60)} {passage} {prose(60)}" for _ in range(2)]
+        batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), pa.array(texts)], ["text_id", "text"])
+        rows = pa.Table.from_batches(_stretches(None)([batch])).to_pylist()
+        pairs = [{(r["before"], r["stretch"]) for r in rows if r["text_id"] == i} for i in (1, 2)]
+        found += bool(pairs[0] & pairs[1])
+    assert found > 100

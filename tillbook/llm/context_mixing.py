@@ -18,7 +18,7 @@ import numpy as np
 from tillbook.llm.bytesets import SubstringHashes
 
 #: Table sizes in bits for contexts of one, two and three bytes and of the word so far.
-TABLE_BITS = (16, 17, 18, 21)
+TABLE_BITS = (16, 18, 20, 22)
 N_SLOTS = sum(1 << b for b in TABLE_BITS)
 _FIRST = np.cumsum([0, *(1 << b for b in TABLE_BITS)])
 _N = len(TABLE_BITS)
@@ -77,9 +77,12 @@ def in_chunks(words: Coded, times: np.ndarray, size: int = 1 << 16) -> Iterator[
         at = end
 
 
-def context_counts(words: Coded, times: np.ndarray) -> np.ndarray:
-    """How often each slot saw a 0 and a 1, side by side, when every word occurs ``times`` times."""
-    counts = np.zeros(2 * N_SLOTS)
+def context_counts(words: Coded, times: np.ndarray, total: np.ndarray | None = None) -> np.ndarray:
+    """How often each slot saw a 0 and a 1, side by side, when every word occurs ``times`` times.
+
+    Adds to ``total`` in place if there is one.
+    """
+    counts = np.zeros(2 * N_SLOTS) if total is None else total.reshape(-1)
     for part, often in in_chunks(words, times):
         weight = np.repeat(often.astype(float), np.diff(np.append(part.starts, len(part.data))))
         for _, bit, slots in part.decisions():

@@ -3,7 +3,7 @@
 Three sources of evidence are combined. A context-mixing model of word spellings, learned from the
 whole vocabulary with its counts, gives every word a probability. Within a text, two words that were
 there before predict the word that followed them, the more surely the longer this has gone well. And
-across texts, a stretch of about thirty words predicts the stretch that most often follows it in the
+across texts, a stretch of about sixteen words predicts the stretch that most often follows it in the
 corpus, which finds copied text. All of this grows with the corpus: its vocabulary and its stretches
 are counted in grouped aggregates, and only the model of spellings, of fixed size, is sent to all tasks.
 
@@ -30,7 +30,7 @@ _BLOCK = 1 << 20
 _KEPT_WORDS = 1 << 19
 _SLICE = 1 << 14
 _SLICES = "at long, pairs binary"
-_STRETCH, _LONGEST_STRETCH = 32, 128
+_STRETCH, _LONGEST_STRETCH = 16, 64
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -286,8 +286,7 @@ def fit_words(vocabulary: DataFrame) -> WordModel:
     def count(batches: Batches) -> Batches:
         total = None
         for batch in batches:
-            found = context_counts(*spellings(batch))
-            total = found if total is None else total + found
+            total = context_counts(*spellings(batch), total)
         if total is not None:
             yield _slices(total)
 
