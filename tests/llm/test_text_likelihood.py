@@ -75,3 +75,11 @@ def test_most_copied_passages_of_fifty_words_hold_two_stretches():
         pairs = [{(r["before"], r["stretch"]) for r in rows if r["text_id"] == i} for i in (1, 2)]
         found += bool(pairs[0] & pairs[1])
     assert found > 100
+
+
+def test_a_few_words_teach_all_bits_of_a_byte():
+    words, times = _coded(["some", "words", "", "zebra"]), np.array([5, 3, 2, 4])
+    mixer = Mixer()
+    mixer.learn(context_counts(words, times), words, times)
+    learned = (mixer.came_true != Mixer().came_true).reshape(256, -1).any(axis=1)
+    assert all(learned[1 << bit : 2 << bit].any() for bit in range(8))

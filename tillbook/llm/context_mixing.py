@@ -10,7 +10,7 @@ of words is predicted first and learned from afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -45,7 +45,7 @@ class Coded:
         coded[np.repeat(places, sizes) + step] = data[np.repeat(starts, sizes) + step]
         return Coded(coded, places)
 
-    def decisions(self, bits: Iterable[int] = range(8)) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+    def decisions(self) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
         """For each bit of all bytes: the place in the byte, the bit, and a slot for each predictor."""
         n = len(self.data)
         start = np.repeat(self.starts, np.diff(np.append(self.starts, n)))
@@ -57,7 +57,7 @@ class Coded:
             before[inside] |= self.data[at[inside] - order].astype(np.uint64) << np.uint64(8 * order)
             contexts.append((before + np.uint64(order)) * _SPREAD)
         contexts.append(SubstringHashes(self.data).of(start, at))
-        for bit in bits:
+        for bit in range(8):
             place = (self.data.astype(np.int64) | 256) >> (8 - bit)
             step = place.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
             slots = [
@@ -110,13 +110,12 @@ class Mixer:
         """Predict one batch of words after another and adjust to what they were.
 
         One occurrence of each word is taken out of the counts first, so that a word seen once is as
-        new to the model as an unseen one. Steps shrink as a weight gathers evidence. Batches take turns
-        at the eight bits, which costs an eighth and shows the weights every word.
+        new to the model as an unseen one. Steps shrink as a weight gathers evidence.
         """
         n = len(self.weights)
-        for turn, (part, often) in enumerate(in_chunks(words, times, 1 << 14)):
+        for part, often in in_chunks(words, times, 1 << 14):
             weight = np.repeat(often.astype(np.float32), np.diff(np.append(part.starts, len(part.data))))
-            for place, bit, slots in part.decisions([turn % 8]):
+            for place, bit, slots in part.decisions():
                 seen = [counts[s].astype(np.float32) for s in slots]
                 for pair in seen:
                     pair[np.arange(len(bit)), bit] -= 1

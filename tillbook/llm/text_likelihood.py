@@ -276,7 +276,26 @@ def _add_up(batches: Batches) -> Batches:
         yield rows(found)
 
 
-def fit_words(vocabulary: DataFrame) -> WordModel:
+@dataclass
+class FittedWords:
+    """What the model of spellings has learned, small enough to send to all tasks."""
+
+    counts: bytes
+    mixer: Mixer
+
+    def model(self) -> WordModel:
+        return WordModel(_unpacked(self.counts), self.mixer)
+
+
+def _packed(pairs: np.ndarray) -> bytes:
+    return pa.compress(np.ascontiguousarray(pairs, np.float32), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes | pa.Buffer, n_pairs: int = N_SLOTS) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, 8 * n_pairs, codec="zstd"), np.float32).reshape(-1, 2)
+
+
+def fit_words(vocabulary: DataFrame) -> FittedWords:
     """Learn spellings from all words, each weighted by how often it occurs."""
 
     def spellings(batch: pa.RecordBatch) -> tuple[Coded, np.ndarray]:
@@ -290,13 +309,13 @@ def fit_words(vocabulary: DataFrame) -> WordModel:
         if total is not None:
             yield _slices(total)
 
-    counts = _summed(vocabulary.mapInArrow(count, _SLICES), N_SLOTS)
+    counts = _packed(_summed(vocabulary.mapInArrow(count, _SLICES), N_SLOTS))
     fresh = Mixer()
 
     def learn(batches: Batches) -> Batches:
-        mixer = Mixer()
+        mixer, seen = Mixer(), _unpacked(counts)
         for batch in batches:
-            mixer.learn(counts, *spellings(batch))
+            mixer.learn(seen, *spellings(batch))
         sure = mixer.curvature.ravel()
         yield _slices(np.concatenate([np.column_stack([mixer.weights.ravel() * sure, sure]), mixer.came_true - fresh.came_true]))
 
@@ -305,14 +324,14 @@ def fit_words(vocabulary: DataFrame) -> WordModel:
     if weights[:, 1].all():
         fresh.weights = (weights[:, 0] / weights[:, 1]).reshape(fresh.weights.shape)
     fresh.came_true = fresh.came_true + came_true
-    return WordModel(counts, fresh)
+    return FittedWords(counts, fresh)
 
 
 def _slices(values: np.ndarray) -> pa.RecordBatch:
     """A table of pairs, cut into slices; those with zeros only are left out."""
     values = np.pad(values.astype(np.float32), ((0, -len(values) % _SLICE), (0, 0))).reshape(-1, 2 * _SLICE)
     at = np.flatnonzero(values.any(axis=1))
-    return pa.RecordBatch.from_arrays([pa.array(at), pa.array([values[i].tobytes() for i in at], pa.binary())], ["at", "pairs"])
+    return pa.RecordBatch.from_arrays([pa.array(at), pa.array([_packed(values[i]) for i in at], pa.binary())], ["at", "pairs"])
 
 
 def _summed(slices: DataFrame, size: int) -> np.ndarray:
@@ -322,22 +341,22 @@ def _summed(slices: DataFrame, size: int) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for at, pairs in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                sums[at] = sums.get(at, 0) + np.frombuffer(pairs.as_buffer(), np.float32).astype(float)
+                sums[at] = sums.get(at, 0) + _unpacked(pairs.as_buffer(), _SLICE).astype(float)
         if sums:
-            yield pa.RecordBatch.from_arrays([pa.array(list(sums)), pa.array([a.astype(np.float32).tobytes() for a in sums.values()], pa.binary())], ["at", "pairs"])
+            yield pa.RecordBatch.from_arrays([pa.array(list(sums)), pa.array([_packed(a) for a in sums.values()], pa.binary())], ["at", "pairs"])
 
     table = slices.repartition("at").mapInArrow(add, _SLICES).toArrow()
     total = np.zeros((-(-size // _SLICE), 2 * _SLICE), np.float32)
     for at, pairs in zip(table.column(0).to_pylist(), table.column(1), strict=True):
-        total[at] = np.frombuffer(pairs.as_buffer(), np.float32)
+        total[at] = _unpacked(pairs.as_buffer(), _SLICE).ravel()
     return total.reshape(-1, 2)[:size]
 
 
-def _copy_scores(texts: DataFrame, model: WordModel) -> DataFrame:
+def _copy_scores(texts: DataFrame, words: FittedWords) -> DataFrame:
     """Sum the scores of all stretches of a text, where its predecessor may predict a stretch."""
     schema = "text_id long, before long, stretch long, score double, coded_bytes long, is_first int"
     texts = texts.select("text_id", "text", "held_out")
-    stretches = texts.mapInArrow(_stretches(model), schema)
+    stretches = texts.mapInArrow(_stretches(words), schema)
     followers = (
         texts.where("not held_out").mapInArrow(_stretches(None), schema).where("is_first = 0")
         .groupBy("before", "stretch").agg(F.count("*").alias("n"))
@@ -357,10 +376,11 @@ def _copy_scores(texts: DataFrame, model: WordModel) -> DataFrame:
     )
 
 
-def _stretches(model: WordModel | None) -> Callable[[Batches], Batches]:
-    """The stretches of every text; without a model they have no scores."""
+def _stretches(words: FittedWords | None) -> Callable[[Batches], Batches]:
+    """The stretches of every text; without known words they have no scores."""
 
     def stretches(batches: Batches) -> Batches:
+        model = words.model() if words else None
         known, scores = np.zeros(0, np.uint64), np.zeros(0)
         for block in _blocks(batches):
             tokens = _Tokens.of(block.column(1))
