@@ -56,6 +56,15 @@ def test_short_loops_repeat_within_one_text(spark):
         assert [tuple(r)[1:] for r in content_digest(longer).collect()] == _expected([text], 9)
 
 
+def test_loops_about_as_long_as_the_grams_of_a_window(spark):
+    pick = random.Random(11)
+    for period in (136, 137, 138):
+        text = ("".join(pick.choices("abcdefgh ", k=period - 1)) + "\n") * 3
+        alone = remove_repeats(spark.createDataFrame([(1, text)], "doc_id long, text string").coalesce(1))
+        assert [tuple(r)[1:] for r in content_digest(alone).collect()] == _expected([text], 200)
+        assert alone.first().n_removed == 3 * period
+
+
 def test_rows_without_a_key_and_repeated_rows_are_documents_too(spark):
     text = "the same words in this long enough line"
     documents = spark.createDataFrame([(None, text), (1, text), (1, text), (2, "short")], "doc_id long, text string")

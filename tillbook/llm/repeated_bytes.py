@@ -186,7 +186,10 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _holds_least_twice(grams: np.ndarray, least: np.ndarray, width: int) -> np.ndarray:
-    """Windows in which the smallest gram may occur more than once; none that has it is left out.
+    """Windows after which the smallest gram may come again in the same piece; none such is left out.
+
+    That is so where a window holds it twice, and where it comes again just as the last window with
+    the one before ends: the next window has the same smallest gram.
 
     A gram is the smallest of some window if it equals the greatest minimum of the windows around it.
     Between two equal ones in a window no other such gram lies.
@@ -194,9 +197,9 @@ def _holds_least_twice(grams: np.ndarray, least: np.ndarray, width: int) -> np.n
     none = np.zeros(width - 1, np.uint64)
     greatest = ~_sliding_min(~np.concatenate([none, least, none]), width)
     at = np.flatnonzero(greatest == grams)
-    twice = np.flatnonzero((grams[at[1:]] == grams[at[:-1]]) & (np.diff(at) < width))
+    twice = np.flatnonzero((grams[at[1:]] == grams[at[:-1]]) & (np.diff(at) <= width))
     edges = np.zeros(len(least) + 1, np.int64)
-    np.add.at(edges, np.maximum(at[twice + 1] - width + 1, 0), 1)
+    np.add.at(edges, np.maximum(np.minimum(at[twice + 1] - width + 1, at[twice]), 0), 1)
     np.add.at(edges, np.minimum(at[twice] + 1, len(least)), -1)
     return np.cumsum(edges[:-1]) > 0
 
