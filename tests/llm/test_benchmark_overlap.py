@@ -73,3 +73,10 @@ def test_whole_partial_and_reordered_items(spark):
     assert pairs == {(1, 0): 1.0, (3, 1): 1.0, (5, 0): 25 / 40, (5, 2): 1.0, (None, 0): 1.0}
     assert contamination(documents.limit(0), bench).count() == 0
     assert contamination(documents, bench.limit(0)).where("kept").count() == 10
+
+
+def test_an_item_made_of_a_refrain_is_found(spark):
+    refrain = " ".join(["row row row your boat gently down the stream"] * 12)
+    items = spark.createDataFrame([(1, refrain)], "item_id long, text string")
+    documents = spark.createDataFrame([(7, f"they sang {refrain} all day"), (8, "row your boat")], "doc_id long, text string")
+    assert [(r.doc_id, r.item_id, r.covered) for r in benchmark_overlap(documents, items).collect()] == [(7, 1, 1.0)]

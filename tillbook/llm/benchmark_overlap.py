@@ -35,7 +35,7 @@ def benchmark_overlap(
     compared in lower case (A-Z). Null texts and items with fewer words match nothing, and rows that
     are there several times give one pair.
     """
-    seeds = items.select("item_id", "text").mapInArrow(_item_seeds(min_words), "item_id long, n_words long, seed long").distinct()
+    seeds = items.select("item_id", "text").mapInArrow(_item_seeds(min_words), "item_id long, n_words long, seed long, times long").distinct()
     bits = _filter_of(seeds, filter_bits)
     found = (
         documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_id"))
@@ -47,7 +47,7 @@ def benchmark_overlap(
         .distinct()
         .join(seeds, "seed")
         .groupBy("text_id", "item_id", "n_words")
-        .agg(F.count("*").alias("n_seeds"))
+        .agg(F.sum("times").alias("n_seeds"))
         .where(F.col("n_seeds") * min_words >= coverage * F.col("n_words"))
     )
     pairs = (
@@ -99,12 +99,17 @@ def _seeds(column: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _item_seeds(min_words: int) -> Callable[[Batches], Batches]:
+    """The different seeds of every item, and how often it has each."""
+
     def seeds(batches: Batches) -> Batches:
         for batch in batches:
             runs, owner, n_words = _seeds(batch.column(1), min_words)
+            pairs = np.rec.fromarrays([owner, runs], names="owner,run")
+            kinds, times = np.unique(pairs, return_counts=True)
+            owner, runs = np.ascontiguousarray(kinds["owner"]), np.ascontiguousarray(kinds["run"])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(owner)), pa.array(n_words[owner]), pa.array(runs.view(np.int64))],
-                ["item_id", "n_words", "seed"],
+                [batch.column(0).take(pa.array(owner)), pa.array(n_words[owner]), pa.array(runs.view(np.int64)), pa.array(times)],
+                ["item_id", "n_words", "seed", "times"],
             )
 
     return seeds
