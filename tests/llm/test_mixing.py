@@ -65,3 +65,9 @@ def test_extremes(spark, documents):
     assert len(alone) == 150
     repeated = documents.where("doc_id = 0")
     assert mix_sources(repeated.unionByName(repeated)).count() == 2
+
+
+def test_a_long_plan_joined_by_block_gives_the_same_rows(documents):
+    few, many = (mix_sources(documents, max_repeats=2.5, blocks=16, broadcast_sources=n) for n in (1000, 0))
+    assert few.count() > documents.count()
+    assert few.exceptAll(many).count() == many.exceptAll(few).count() == 0

@@ -23,8 +23,6 @@ from tillbook.session import checkpointed
 
 #: Every job of the search tries this many exponents, so it halves the interval four times.
 _TRIED = 15
-#: With more sources than this, their table of plans is joined by shuffling instead of broadcast.
-_BROADCAST_SOURCES = 100_000
 
 
 def mix_sources(
@@ -34,6 +32,7 @@ def mix_sources(
     budget: int | None = None,
     blocks: int = 4096,
     seed: int = 0,
+    broadcast_sources: int = 100_000,
 ) -> DataFrame:
     """Repeat documents so that every source has its weight: one row per copy.
 
@@ -45,7 +44,9 @@ def mix_sources(
     weights in nats; given both, the bound wins. ``budget`` is the number of tokens to return; by
     default it is the least with which every document appears, so no text is lost. A null source
     is a source of its own, and one without any word is passed through once. ``blocks`` sets how
-    finely a source is cut; one block of it is sorted in one task.
+    finely a source is cut; one block of it is sorted in one task. Up to ``broadcast_sources`` sources,
+    the plan of a few numbers for each is broadcast; a longer plan is joined by source and block. The
+    rows are the same.
     """
     own = [c for c in documents.columns if c not in ("n_tokens", "epoch", "position")]
     cut = documents.select(*[F.col(f"`{c}`") for c in own]).withColumns({
@@ -54,11 +55,11 @@ def mix_sources(
     })
     sums = cut.groupBy("source", "block").agg(F.sum("n_tokens").alias("n_tokens")).transform(checkpointed)
     repeats = source_repeats(sums, max_repeats, entropy, budget).transform(checkpointed)
-    is_small = repeats.count() <= _BROADCAST_SOURCES
-    plan = _last_pass(cut, sums, repeats, seed, is_small).withColumnRenamed("source", "of")
+    is_small = repeats.count() <= broadcast_sources
+    plan = _last_pass(cut, sums, repeats, seed, is_small)
     block_at, document_at = _fraction(seed, "source", "epoch", "block"), _fraction(seed, "doc_id", "epoch")
     return (
-        cut.join(F.broadcast(plan) if is_small else plan, F.col("source").eqNullSafe(F.col("of")), "left")
+        _with_plan(cut, plan, None if is_small else sums)
         .fillna({"repeats": 1.0, "whole": 1})
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("whole"))))
         .where((F.col("epoch") < F.col("whole")) | _taken(block_at, document_at))
@@ -133,6 +134,20 @@ def _taken(block_at: Column, document_at: Column) -> Column:
     )
 
 
+def _with_plan(table: DataFrame, plan: DataFrame, sums: DataFrame | None) -> DataFrame:
+    """Add the plan of its source, if it has one, to every row.
+
+    The plan is broadcast, or, given the ``sums`` by source and block, first dealt to all blocks, so
+    that the rows of a large source are joined by many tasks.
+    """
+    plan = plan.withColumnRenamed("source", "of")
+    same = F.col("source").eqNullSafe(F.col("of"))
+    if sums is None:
+        return table.join(F.broadcast(plan), same, "left").drop("of")
+    by_block = sums.select("source", F.col("block").alias("of_block")).join(plan, same).drop("source")
+    return table.join(by_block, same & (F.col("block") == F.col("of_block")), "left").drop("of", "of_block")
+
+
 def _last_pass(cut: DataFrame, sums: DataFrame, repeats: DataFrame, seed: int, is_small: bool) -> DataFrame:
     """One row per source: its whole passes, and the block and document before which the last one stops."""
     planned = repeats.withColumn("whole", F.floor(F.col("repeats") + 1e-9).cast("int")).select(
@@ -145,17 +160,17 @@ def _last_pass(cut: DataFrame, sums: DataFrame, repeats: DataFrame, seed: int, i
         over = pieces.withColumn("before", before).where(F.col("before") + F.col("n_tokens") > F.col("left"))
         return over.groupBy("source").agg(F.min(F.struct(at, (F.col("left") - F.col("before")).alias("left"))).alias("stop"))
 
-    def with_plan(table: DataFrame, plan: DataFrame) -> DataFrame:
-        plan = plan.withColumnRenamed("source", "of")
-        return table.join(F.broadcast(plan) if is_small else plan, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    def of_source(table: DataFrame, other: DataFrame) -> DataFrame:
+        """Join two tables with at most one row per source and block."""
+        return table.join(other.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
 
-    in_order = with_plan(sums, planned).withColumn("epoch", F.col("whole")).withColumn("at", _fraction(seed, "source", "epoch", "block"))
+    in_order = of_source(sums, planned).withColumn("epoch", F.col("whole")).withColumn("at", _fraction(seed, "source", "epoch", "block"))
     blocks = stop(in_order, "at").select("source", F.col("stop.at").alias("until_block"), F.col("stop.left").alias("left"))
-    split = with_plan(cut.select("doc_id", "source", "block", "n_tokens"), with_plan(planned.drop("left"), blocks)).withColumn(
-        "epoch", F.col("whole")
-    ).where(_fraction(seed, "source", "epoch", "block") == F.col("until_block"))
+    split = _with_plan(
+        cut.select("doc_id", "source", "block", "n_tokens"), of_source(planned.drop("left"), blocks), None if is_small else sums
+    ).withColumn("epoch", F.col("whole")).where(_fraction(seed, "source", "epoch", "block") == F.col("until_block"))
     documents = stop(split.withColumn("at", _fraction(seed, "doc_id", "epoch")), "at").select(
         "source", F.col("stop.at").alias("until_document")
     )
-    plan = with_plan(planned.drop("left"), blocks.drop("left"))
+    plan = of_source(planned.drop("left"), blocks.drop("left"))
     return plan.join(documents.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
