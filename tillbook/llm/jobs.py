@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.llm.benchmark_overlap import contamination
+from tillbook.llm.filter_audit import audit_filters, text_filters
 from tillbook.llm.mixing import mix_sources
 from tillbook.llm.near_copies import near_copies
 from tillbook.llm.packing import pack_documents
@@ -73,3 +74,8 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counted properties of every document, its likeness to documents labelled good, and whether to keep it."""
     good = _table(spark, folder, "labels").where("quality = 1")
     return quality_rules(_table(spark, folder, "documents").select("doc_id", "text"), good).drop("text")
+
+
+def document_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language, in every order, and what that costs in labelled documents."""
+    return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"), text_filters(), copies="E")
