@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tillbook.session import checkpointed
+from tillbook.session import scratch_path
 
 _PROOF = "array<struct<before:string,after:string>>"
 
@@ -57,12 +57,12 @@ def merkle_manifest(
         leaf.alias("node"),
         F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"),
         F.monotonically_increasing_id().alias("tie"),
-    ).transform(checkpointed)
+    ).transform(_stored)
     levels, tops = _tree(_placed(leaves, ["key", "node", "tie"]), arity)
     above, root = _tree(_placed(tops.select(F.lit("").alias("tree"), F.col("tree").alias("key"), "node", "height"), ["key"], "key", "height"), arity)
     over_all = root.select("tree", "height", F.col("node").alias("root"), F.lit(None).cast("string").alias("subroot"), F.array().cast(_PROOF).alias("proof"))
     subroots = _proofs(above, over_all, arity, "key", "height")
-    of_group = subroots.select(F.col("key").alias("tree"), "height", "root", F.col("node").alias("subroot"), "proof").transform(checkpointed)
+    of_group = subroots.select(F.col("key").alias("tree"), "height", "root", F.col("node").alias("subroot"), "proof").transform(_stored)
     return _proofs(levels, of_group, arity, "row").select("row.*", F.col("node").alias("leaf"), "subroot", "root", "proof")
 
 
@@ -85,6 +85,17 @@ def verify_received(documents: DataFrame, received: str = "received") -> DataFra
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The same rows, written to the session's shared folder and read from there.
+
+    Unlike a checkpoint, a table that is read has its true size for the planner. Estimates for a level joined
+    with itself are products of sizes, and carried from level to level they would grow without bound.
+    """
+    path = scratch_path(rows.sparkSession, "merkle")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _placed(nodes: DataFrame, order: list[str], *keep: str) -> DataFrame:
     """Number the nodes of every tree from 0 (``place``) and add the tree's ``size``.
 
@@ -97,7 +108,7 @@ def _placed(nodes: DataFrame, order: list[str], *keep: str) -> DataFrame:
         .sortWithinPartitions("tree", *order)
         .select("tree", "node", *keep, F.monotonically_increasing_id().alias("at"))
         .withColumn("range", F.shiftright("at", 33))
-        .transform(checkpointed)
+        .transform(_stored)
     )
     every = Window.partitionBy("of")
     ranges = by_range.groupBy(F.col("tree").alias("of"), F.col("range").alias("of_range")).agg(F.min("at").alias("first"), F.count("*").alias("n"))
@@ -117,7 +128,7 @@ def _tree(nodes: DataFrame, arity: int) -> tuple[list[DataFrame], DataFrame]:
     """
     levels, tops = [], []
     while True:
-        level = _with_siblings(nodes, arity).transform(checkpointed)
+        level = _with_siblings(nodes, arity).transform(_stored)
         levels.append(level)
         tops.append(level.where("size = 1").withColumn("_height", F.lit(len(levels) - 1)))
         if level.where("size > 1").isEmpty():
@@ -131,7 +142,7 @@ def _tree(nodes: DataFrame, arity: int) -> tuple[list[DataFrame], DataFrame]:
     top = tops[0].select("tree", "node", "_height")
     for other in tops[1:]:
         top = top.unionByName(other.select("tree", "node", "_height"))
-    return levels, top.withColumnRenamed("_height", "height").transform(checkpointed)
+    return levels, top.withColumnRenamed("_height", "height").transform(_stored)
 
 
 def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
@@ -151,7 +162,10 @@ def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
 
 
 def _proofs(levels: list[DataFrame], tops: DataFrame, arity: int, *keep: str) -> DataFrame:
-    """The nodes of the lowest level with what ``tops`` has for their tree, and their proof in front of the tree's own."""
+    """The nodes of the lowest level with what ``tops`` has for their tree, and their proof in front of the tree's own.
+
+    The upper levels, which are many but small, are each computed once and stored, which keeps plans short.
+    """
     own = ["root", "subroot", "proof"]
     above = None
     for height in reversed(range(len(levels))):
@@ -163,5 +177,5 @@ def _proofs(levels: list[DataFrame], tops: DataFrame, arity: int, *keep: str) ->
             run = F.array(F.struct("before", "after"))
             below = levels[height].where("size > 1").join(parent, (F.col("tree") == F.col("of")) & (F.expr(f"place div {arity}") == F.col("at")))
             found = found.unionByName(below.withColumn("proof", F.concat(run, "proof")).select(*columns, *own))
-        above = found
+        above = found.transform(_stored) if height > 2 else found
     return above
