@@ -10,6 +10,7 @@ from tillbook.llm.mixing import mix_sources
 from tillbook.llm.near_copies import near_copies
 from tillbook.llm.packing import pack_documents
 from tillbook.llm.page_text import extract_main_text
+from tillbook.llm.personal_data import find_personal_data, span_digest
 from tillbook.llm.quality_classifier import quality_scores
 from tillbook.llm.quality_rules import quality_rules
 from tillbook.llm.repeated_bytes import content_digest, remove_repeats
@@ -79,3 +80,8 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 def document_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
     """What five text filters remove from each language, in every order, and what that costs in labelled documents."""
     return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"), text_filters(), copies="E")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document has e-mail and IP addresses, card and phone numbers."""
+    return span_digest(find_personal_data(_table(spark, folder, "documents").select("doc_id", "text")))
