@@ -30,6 +30,22 @@ def test_only_whole_objects_with_string_types_are_events(spark):
     assert landed.keys() == {5, 6} and landed[5].description is None and landed[5].Host is None
 
 
+def test_text_that_only_looks_like_one_object_is_none(spark):
+    event = '{"event_type": "buy_asset", "description": "a 1"}'
+    log = log_of(spark, [f"{event},{{}}] junk", f"{event},{event}]}}", event[:-1] + ', "x": NaN}', event[:-1] + ', "x": +INF}', event[:-1] + ', "x": [1, "]"]}', event.replace("_asset", "\\u005fasset")])
+    assert {r.offset: r.reason for r in routing.unroutable_records(log).collect()} == dict.fromkeys(range(4), "not_json_object")
+    assert reports.trade_activity(log).first().n_events == 2
+
+
+def test_numbers_are_read_as_written(spark):
+    trade = '{"user_id": %s, "asset_name": "a", "number_of": %s}'
+    bodies = [trade % ("1.50", "5.0"), trade % ("1.50", "5"), trade % ("1" * 42, ' "7"'), trade % ("-0.0", "1e1"), trade % ('{"user_id": 1}', "5")]
+    rows = [(i, dt.datetime(2024, 5, 1), "buy_asset", b, None) for i, b in enumerate(bodies)]
+    got = {r.seq: (r.status, r.user_id, r.number_of) for r in validation.validate_requests(spark.createDataFrame(rows, REQUESTS_SCHEMA)).collect()}
+    bad = "invalid_request"
+    assert got == {0: (bad, "1.50", None), 1: ("valid", "1.50", 5), 2: ("valid", "1" * 42, 7), 3: (bad, "-0.0", None), 4: (bad, None, None)}
+
+
 def test_request_members_are_strings_or_numbers(spark):
     bodies = [
         '{"user_id": true, "amount": "5"}', '{"user_id": {"a": 1}, "amount": "5"}', "{'user_id': 'u', 'amount': '5'}",

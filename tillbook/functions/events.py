@@ -17,10 +17,10 @@ def value_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def event_members(event: Column, members: list[str]) -> Column:
-    """Members of a parsed event as text: strings, and Content-Length also from a number."""
+def event_members(event: Column, members: list[str], text: Column) -> Column:
+    """Members of ``event``, parsed from ``text``, as text: strings, and Content-Length also from a number."""
     return F.struct(*[
-        (text_member if m == "Content-Length" else string_member)(event[m]).alias(m)
+        (text_member(event[m], m, text) if m == "Content-Length" else string_member(event[m])).alias(m)
         for m in members])
 
 

@@ -26,7 +26,7 @@ def with_event(log: DataFrame, members: list[str] | None = None) -> DataFrame:
     return (log.withColumn("text", value_text(F.col("value")))
             .withColumn("_json", json_object(F.col("text"), members))
             .withColumns({"is_object": F.col("_json").isNotNull(),
-                          "ev": event_members(F.col("_json"), members)})
+                          "ev": event_members(F.col("_json"), members, F.col("text"))})
             .drop("_json"))
 
 
@@ -60,7 +60,12 @@ def events_of_types(log: DataFrame, types: list[str], **columns: Column) -> Data
     Returns partition, offset, event_type and the extra ``columns`` (built from ``ev``,
     ``text`` and the envelope).
     """
-    decoded = with_event(log)
+    # A cheap look at the text spares most records the parse; a type may be written with escapes.
+    text = value_text(F.col("value"))
+    may_match = F.contains(text, F.lit("\\"))
+    for name in types:
+        may_match = may_match | F.contains(text, F.lit(name))
+    decoded = with_event(log.where(may_match))
     return distinct_records(
         decoded.where(F.col("ev.event_type").isin(types))
         .select(*RECORD_KEY, F.col("ev.event_type").alias("event_type"),

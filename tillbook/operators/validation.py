@@ -44,7 +44,7 @@ def validation_columns(requests: DataFrame, extra: list[str] | tuple = ()) -> Da
     parsed = requests.withColumn("_json", json_object(F.col("body"), BODY_MEMBERS))
     member = F.col("_json")
     parsed = parsed.select("*", F.struct(*[
-        (amount_member if m == "amount" else text_member)(member[m]).alias(m)
+        (amount_member(member[m]) if m == "amount" else text_member(member[m], m, F.col("body"))).alias(m)
         for m in BODY_MEMBERS]).alias("_m"))
     parsed = parsed.select(
         "*", request_amount_cents(F.col("_m.amount"), MAX_AMOUNT_CENTS).alias("_amount"),
