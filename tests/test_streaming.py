@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from tests.sqlcheck import _same
 from tillbook.operators import reports, routing, validation
@@ -96,45 +100,71 @@ def test_validation_stream_drops_redelivered_seqs(spark, odd, tmp_path):
     assert "raw_body" in spark.read.parquet(bad).columns
 
 
-def test_ledger_stream_equals_batch_for_in_order_arrivals(spark, odd, tmp_path):
-    import pyarrow.compute as pc
-
-    table = pq.read_table(f"{odd}/account_requests.parquet")
-    table = table.take(pc.sort_indices(table, [("seq", "ascending")]))
-    src = tmp_path / "src"
-    src.mkdir()
-    sorted_path = str(tmp_path / "sorted.parquet")
-    pq.write_table(table, sorted_path)
-    add = stage_files(sorted_path, src, 3)
-    cat = spark.read.parquet(f"{odd}/asset_catalogue.parquet")
-    out, ckpt = str(tmp_path / "journal"), str(tmp_path / "ckpt")
-    for i in range(3):
-        add(i)
-        qs = streams.start_ledger(read_stream(spark, str(src), "account_requests", 1), cat, out,
-                                  ckpt, available_now=True)
-        streams.await_all(spark, qs)
-    cols = ["seq", "status", "account_seq", "cash_after_cents", "units_after", "cost_after_cents"]
-    got = rows(spark.read.parquet(f"{out}/stateful").unionByName(
-        spark.read.parquet(f"{out}/stateless")), cols)
-    want = rows(ledger.replay(spark.read.parquet(sorted_path), cat), cols)
-    assert got == want
+JOURNAL = ["seq", "ts", "action", "user_id", "status", "account_seq", "cash_after_cents", "units_after", "cost_after_cents"]
 
 
-def test_ledger_stream_marks_a_late_seq_stale(spark, tmp_path):
+def test_ledger_stream_puts_late_requests_in_order(spark, odd, tmp_path):
+    """Requests that come up to eight months after their time, with a restart after each file, give the batch journal."""
+    requests = spark.read.parquet(f"{odd}/account_requests.parquet").where("ts >= '2024-01-01'")
+    cat = spark.read.parquet(f"{odd}/asset_catalogue.parquet")
+    src, out, ckpt = (str(tmp_path / name) for name in ("src", "journal", "ckpt"))
+    late = (F.pmod(F.hash("seq"), F.lit(3)) == 0).cast("int")
+    files = [requests.where(F.expr("(month(ts) - 1) div 4") + late == i) for i in range(4)]
+    end = spark.sql("SELECT TIMESTAMP_NTZ '2026-01-01 00:00:00' AS ts")
+    clock = str(tmp_path / "clock")
+    end.where("false").write.parquet(clock)
+    for i, part in enumerate(files):
+        part.coalesce(1).write.mode("append").parquet(src)
+        if i == len(files) - 1:
+            end.write.mode("append").parquet(clock)
+        streams.await_all(spark, streams.start_ledger(
+            read_stream(spark, src, "account_requests"), cat, out, ckpt, available_now=True, delay_seconds=125 * 86400,
+            clock=spark.readStream.schema("ts timestamp_ntz").parquet(clock)))
+    got = rows(spark.read.parquet(f"{out}/stateful", f"{out}/stateless"), JOURNAL)
+    assert_same_rows(got, rows(ledger.replay(requests, cat), JOURNAL))
+
+
+def test_requests_later_than_the_delay_are_stale_and_copies_are_dropped(spark, tmp_path):
     from tests.ledger_support import catalogue, requests
     u1 = {"user_id": "u1", "full_name": "User One"}
-    reqs = requests(spark, [("open_account", u1), ("deposit", {"user_id": "u1", "amount": "5"})])
-    first, second = reqs.where("seq = 2"), reqs.where("seq = 1")
-    src = tmp_path / "src"
-    out, ckpt = str(tmp_path / "journal"), str(tmp_path / "ckpt")
-    for i, part in enumerate([first, second]):
-        part.write.parquet(str(src / f"batch={i}"))
-        qs = streams.start_ledger(spark.readStream.schema(reqs.schema)
-                                  .option("recursiveFileLookup", "true").parquet(str(src)),
-                                  catalogue(spark), out, ckpt, available_now=True)
-        streams.await_all(spark, qs)
-    got = {r["seq"]: r["status"] for r in spark.read.parquet(f"{out}/stateful").collect()}
-    assert got == {2: "no_account", 1: "stale_request"}
+    reqs = requests(spark, [("open_account", u1)] + [("deposit", {"user_id": "u1", "amount": "5"})] * 3)
+    src, out, ckpt = (str(tmp_path / name) for name in ("src", "journal", "ckpt"))
+    ticks = spark.createDataFrame([(dt.datetime(2030, 1, 1),)], "ts timestamp_ntz")
+    ticks.write.parquet(str(tmp_path / "clock"))
+    for part in (reqs.where("seq in (1, 3)"), reqs.where("seq in (2, 3, 4)")):
+        part.coalesce(1).write.mode("append").parquet(src)
+        streams.await_all(spark, streams.start_ledger(
+            spark.readStream.schema(reqs.schema).parquet(src), catalogue(spark), out, ckpt, available_now=True,
+            delay_seconds=7 * 365 * 86400, clock=spark.readStream.schema("ts timestamp_ntz").parquet(str(tmp_path / "clock"))))
+    got = sorted((r["seq"], r["status"], r["cash_after_cents"]) for r in spark.read.parquet(f"{out}/stateful").collect())
+    assert got == [(1, "ok", None), (2, "stale_request", None), (3, "ok", 500), (4, "ok", 1000)]
+
+
+def test_each_event_is_published_once_when_a_batch_stops_midway(spark, tmp_path, monkeypatch):
+    from tests.ledger_support import catalogue, requests
+    journal = ledger.replay(requests(spark, [("default", None)] * 9), catalogue(spark))
+    src, log, ckpt = (str(tmp_path / name) for name in ("journal", "log", "ckpt"))
+
+    def publish():
+        stream = spark.readStream.schema(journal.schema).parquet(src)
+        streams.await_all(spark, [streams.start_publishing(stream, log, ckpt, first_offset=7, available_now=True)])
+
+    journal.where("seq <= 4").coalesce(1).write.parquet(src)
+    publish()
+    journal.where("seq > 4").coalesce(1).write.mode("append").parquet(src)
+    write = streams.write_version
+
+    def stop_before_offsets(df, path, version):
+        if path.endswith("next-offsets"):
+            raise RuntimeError("stopped")
+        write(df, path, version)
+
+    monkeypatch.setattr(streams, "write_version", stop_before_offsets)
+    with pytest.raises(Exception, match="stopped"):
+        publish()
+    monkeypatch.undo()
+    publish()
+    assert sorted(r.offset for r in spark.read.parquet(log).collect()) == list(range(7, 16))
 
 
 def test_route_stream_reports_unroutable_records_per_batch(spark, odd, tmp_path):

@@ -124,7 +124,7 @@ def test_published_events_are_a_log_and_one_user_can_be_replayed(spark, tmp_path
     assert sorted(map(tuple, one.collect())) == [(2, "ok"), (5, "no_cash")]
     asked.write.parquet(str(tmp_path / "src"))
     source = spark.readStream.schema(asked.schema).parquet(str(tmp_path / "src"))
-    streams.await_all(spark, streams.start_ledger(source, catalogue(spark), str(tmp_path / "out"), str(tmp_path / "ckpt"), available_now=True))
+    streams.await_all(spark, streams.start_ledger(source, catalogue(spark), str(tmp_path / "out"), str(tmp_path / "ckpt"), available_now=True, delay_seconds=0))
     cash = {r.seq: r.cash_after_cents for r in spark.read.parquet(str(tmp_path / "out/stateful")).collect()}
     assert cash[3] == 9007199254740993 and cash[4] == 9007199254740843
 

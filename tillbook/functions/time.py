@@ -30,6 +30,22 @@ def utc_wall_clock(ts: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)
 
 
+def epoch_micros(wall_clock: Column) -> Column:
+    """Microseconds since 1970 of a ``timestamp_ntz`` that holds a UTC wall-clock time.
+
+    Put together from its fields, because differences of such times go through the session time zone.
+    """
+    days = F.datediff(F.to_date(wall_clock), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = F.date_part(F.lit("SECONDS"), wall_clock)
+    return (days * _MICROS_PER_DAY + F.hour(wall_clock) * _MICROS_PER_HOUR
+            + F.minute(wall_clock) * F.lit(60_000_000).cast("bigint") + (seconds * 1_000_000).cast("bigint"))
+
+
+def utc_instant(wall_clock: Column) -> Column:
+    """The instant (``timestamp``) of a UTC wall-clock time, the same in every session time zone."""
+    return F.timestamp_micros(epoch_micros(wall_clock))
+
+
 def utc_text(ts: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss[.ffffff]`` in UTC, fraction without trailing zeros."""
     return utc_wall_clock(ts).cast("string")

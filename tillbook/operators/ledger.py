@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillbook.functions.money import to_cents
+from tillbook.functions.time import utc_instant
 from tillbook.operators import ledger_rules
 from tillbook.operators.pricing import (trade_value_cents, value_lots,
                                         with_unit_price)
@@ -382,7 +383,7 @@ def event_log_records(events: DataFrame, partitions: int = 1) -> DataFrame:
         "key", "value", "topic",
         F.pmod(F.hash(F.coalesce("key", F.lit(b""))), F.lit(partitions)).alias("partition"),
         F.col("seq").alias("offset"),
-        F.to_utc_timestamp(F.col("request_ts").cast("timestamp"), F.lit("UTC")).alias("timestamp"),
+        utc_instant(F.col("request_ts")).alias("timestamp"),
         F.lit(0).alias("timestampType"))
 
 

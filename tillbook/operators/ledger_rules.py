@@ -163,51 +163,3 @@ def fold_arrow_batches(batches):
         arrays = [batch.column(batch.schema.get_field_index(n)) for n in keep]
         arrays += [pa.array(out[0], pa.string())] + [pa.array(c, pa.int64()) for c in out[1:]]
         yield pa.RecordBatch.from_arrays(arrays, names=keep + OUTPUT_FIELDS)
-
-
-#: Whole numbers that reach ``fold_pandas_group`` as text.
-EXACT_FIELDS = ["amount_cents", "number_of", "value_cents", "_opening"]
-
-
-def fold_pandas_group(key, pdfs, group_state):
-    """``applyInPandasWithState`` body for one user in one micro-batch.
-
-    Requests are applied in seq order; a seq at or below the last one applied (a
-    redelivery or an out-of-order arrival) is ``stale_request`` and changes nothing.
-    """
-    import pandas as pd
-
-    state = (AccountState.from_json(group_state.get[0]) if group_state.exists
-             else AccountState())
-    frames = [p for p in pdfs if not p.empty]
-    if not frames:
-        return
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if not pdf["seq"].is_monotonic_increasing:
-        pdf = pdf.sort_values("seq", kind="stable").reset_index(drop=True)
-
-    def ints(name):
-        return [None if pd.isna(v) else int(v) for v in pdf[name]]
-
-    cols = {n: ints(n) for n in ("seq", "amount_cents", "number_of", "value_cents", "_opening")}
-    priceable = [True if pd.isna(v) else bool(v) for v in pdf["priceable"]]
-    rows = []
-    for i, (action, name, asset) in enumerate(zip(pdf["action"], pdf["full_name"],
-                                                  pdf["asset_name"])):
-        seq = cols["seq"][i]
-        if state.last_seq is not None and seq <= state.last_seq:
-            fields = ["stale_request", None, None, None, None, None]
-        else:
-            fields = step(state, seq, action, None if pd.isna(name) else name,
-                          None if pd.isna(asset) else asset, cols["amount_cents"][i],
-                          cols["number_of"][i], cols["value_cents"][i], priceable[i],
-                          cols["_opening"][i])
-            state.last_seq = seq
-        rows.append(fields)
-    group_state.update((state.to_json(),))
-    for name in EXACT_FIELDS:
-        pdf[name] = pd.array(cols[name], dtype="Int64")
-    pdf["status"] = [row[0] for row in rows]
-    for j, name in enumerate(OUTPUT_FIELDS[1:], start=1):
-        pdf[name] = pd.array([row[j] for row in rows], dtype="Int64")
-    yield pdf

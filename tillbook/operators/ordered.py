@@ -31,6 +31,20 @@ def previous_value(df: DataFrame, keys: list[str], bucket: str, order: list[str]
             .drop("_pos", "_lag", "_carry"))
 
 
+def numbered_rows(df: DataFrame, keys: list[str], bucket: str, order: list[str], out: str) -> DataFrame:
+    """Add ``out``: the place of each row in ``order`` within ``keys``, from 1.
+
+    ``bucket`` must not decrease along ``order``; each (keys, bucket) is numbered on its own and
+    starts after the rows of earlier buckets.
+    """
+    before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_size"))
+             .withColumn("_carry", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size"))
+    return (df.withColumn("_in", F.row_number().over(Window.partitionBy(*keys, bucket).orderBy(*order)))
+            .join(sizes, [*keys, bucket])
+            .withColumn(out, F.col("_in") + F.col("_carry")).drop("_in", "_carry"))
+
+
 def running_max_before(df: DataFrame, keys: list[str], bucket: str, order: list[str],
                        value: str, out: str) -> DataFrame:
     """Add ``out``: the greatest ``value`` over earlier rows (by ``order``) of the same keys."""

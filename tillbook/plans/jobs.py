@@ -301,13 +301,31 @@ def churn_prediction(spark, root):
 
 
 def stream_account_ledger(spark: SparkSession, root: str) -> DataFrame:
-    out = scratch_path(spark, "journal-stream")
-    qs = streams.start_ledger(_stream(spark, root, "account_requests"),
-                              read_catalogue(spark, root), out,
-                              scratch_path(spark, "ckpt-ledger"), available_now=True)
+    """Stream the whole table; a tick of the clock after its end lets the last requests through."""
+    return spark.read.parquet(*_streamed_journal(spark, root))
+
+
+def _streamed_journal(spark: SparkSession, root: str, delay_seconds: int = 3600) -> list[str]:
+    """Stream all requests through the ledger; the two folders of its journal."""
+    out, ticks = scratch_path(spark, "journal-stream"), scratch_path(spark, "clock")
+    end = F.max("ts") + F.expr(f"INTERVAL '{delay_seconds + 1}' SECOND")
+    read_requests(spark, root).agg(end.alias("ts")).write.parquet(ticks)
+    qs = streams.start_ledger(_stream(spark, root, "account_requests"), read_catalogue(spark, root), out,
+                              scratch_path(spark, "ckpt-ledger"), available_now=True, delay_seconds=delay_seconds,
+                              clock=spark.readStream.schema("ts timestamp_ntz").parquet(ticks))
     streams.await_all(spark, qs)
-    return spark.read.parquet(f"{out}/stateful").unionByName(
-        spark.read.parquet(f"{out}/stateless"))
+    return [f"{out}/stateful", f"{out}/stateless"]
+
+
+def stream_publish_ledger_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events of accepted requests, appended behind the message log's last offset while requests stream in."""
+    journal_root = _streamed_journal(spark, root)[0].rsplit("/", 1)[0]
+    log = scratch_path(spark, "published-stream") + "/event_log.parquet"
+    last = read_event_log(spark, root).agg(F.max("offset")).first()[0]
+    query = streams.start_publishing(streams.read_journal_stream(spark, journal_root), log, scratch_path(spark, "ckpt-publish"),
+                                     first_offset=0 if last is None else last + 1, available_now=True)
+    streams.await_all(spark, [query])
+    return spark.read.schema(SCHEMAS["event_log"]).parquet(log)
 
 
 # --- saved account documents ---------------------------------------------------------

@@ -8,23 +8,30 @@ and tests); otherwise a micro-batch starts every ``interval``.
 
 from __future__ import annotations
 
+import sys
 import time
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.events import EVENT_MEMBERS
-from tillbook.operators import ledger_rules
-from tillbook.operators.ledger import (JOURNAL_COLUMNS, _FOLD_COLUMNS, _stateless_journal,
-                                       priced_requests, split_requests)
+from tillbook.functions.time import epoch_micros, utc_hour, utc_wall_clock
+from tillbook.operators.ledger import (JOURNAL_COLUMNS, _stateless_journal, event_log_records,
+                                       ledger_events, priced_requests, split_requests)
+from tillbook.operators.ordered import numbered_rows
 from tillbook.operators.records import RECORD_KEY, with_event
 from tillbook.operators.reports import ACTIVITY_COUNTERS, CASH_TYPES, user_activity_columns
 from tillbook.operators.routing import LANDED_FILE_COLUMNS, landed_columns
 from tillbook.operators.validation import validation_columns
-from tillbook.schemas import ROUTES
-from tillbook.streaming.tables import write_version
+from tillbook.schemas import EVENT_LOG_SCHEMA, ROUTES
+from tillbook.streaming import ledger_state
+from tillbook.streaming.ledger_state import REQUEST_FIELDS, STATE_JOURNAL_SCHEMA, LedgerProcessor
+from tillbook.streaming.tables import current_view, write_version
+
+# Ship the ledger's state with each task, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[ledger_state.__name__])
 
 DEFAULT_INTERVAL = "10 seconds"
 
@@ -142,31 +149,74 @@ def start_validate_requests(request_stream: DataFrame, valid_path: str, quaranti
 
 def start_ledger(request_stream: DataFrame, catalogue: DataFrame, out_root: str,
                  checkpoint_root: str, available_now: bool = False,
-                 interval: str = DEFAULT_INTERVAL,
-                 opening_balance_cents: int | None = None) -> list[StreamingQuery]:
+                 interval: str = DEFAULT_INTERVAL, opening_balance_cents: int | None = None,
+                 delay_seconds: int = 3600, clock: DataFrame | None = None) -> list[StreamingQuery]:
     """Apply streamed requests to per-user ledger state and append journal rows.
 
-    Stateful requests go through ``applyInPandasWithState`` keyed by user, sharing the
-    batch fold's rules; a seq at or below the user's last applied seq is
-    ``stale_request``.  Stateless requests append directly.
+    A request waits until the newest request time is ``delay_seconds`` past its own; each user's
+    requests are then applied in seq order, however they arrived, by the rules of the batch fold.
+    One that comes later still, after a higher seq was applied, is ``stale_request``. Requests that
+    need no state append directly. ``clock`` is a stream of times (column ``ts``) that let requests
+    through when no newer ones come.
     """
-    stateless, stateful = split_requests(priced_requests(request_stream, catalogue))
-    rows = stateful.withColumn("_opening", F.lit(opening_balance_cents).cast("bigint")) \
-        .select(*_FOLD_COLUMNS)
-    out_schema = T.StructType(
-        [f for f in rows.schema.fields if f.name not in ledger_rules.OUTPUT_FIELDS]
-        + [T.StructField("status", T.StringType())]
-        + [T.StructField(c, T.LongType()) for c in ledger_rules.OUTPUT_FIELDS[1:]])
-    # As text, because pandas turns whole numbers with nulls among them into floats.
-    exact = rows.withColumns({c: F.col(c).cast("string") for c in ledger_rules.EXACT_FIELDS})
-    folded = exact.groupBy("user_id").applyInPandasWithState(
-        ledger_rules.fold_pandas_group, out_schema, "state string", "append", "NoTimeout")
+    priced = priced_requests(request_stream, catalogue, dedup=False)
+    _, stateful = split_requests(priced)
+    rows = stateful.withColumns({
+        "headers": F.to_json("headers", {"ignoreNullFields": "false"}),
+        "micros": epoch_micros(F.col("ts")), "opening": F.lit(opening_balance_cents).cast("bigint")})
+    rows = rows.select("user_id", *REQUEST_FIELDS)
+    if clock is not None:
+        rows = rows.unionByName(clock.select(epoch_micros(F.col("ts")).alias("micros")), allowMissingColumns=True)
+    timed = rows.withColumn("_time", F.timestamp_micros("micros")).withWatermark("_time", f"{delay_seconds} seconds")
+    folded = timed.select("user_id", *REQUEST_FIELDS).groupBy("user_id").transformWithState(
+        LedgerProcessor(delay_seconds), STATE_JOURNAL_SCHEMA, "append", "EventTime")
+    folded = folded.withColumns({
+        "ts": utc_wall_clock(F.timestamp_micros("micros")), "headers": F.from_json("headers", "map<string,string>")})
+    stateless, _ = split_requests(priced_requests(request_stream, catalogue))
     out = []
-    for name, df in [("stateful", folded.select(*JOURNAL_COLUMNS)),
-                     ("stateless", _stateless_journal(stateless).select(*JOURNAL_COLUMNS))]:
-        w = (df.writeStream.format("parquet").outputMode("append")
+    for name, df in [("stateful", folded), ("stateless", _stateless_journal(stateless))]:
+        w = (df.select(*JOURNAL_COLUMNS).writeStream.format("parquet").outputMode("append")
              .option("path", f"{out_root.rstrip('/')}/{name}")
              .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{name}")
              .queryName(f"ledger_{name}"))
         out.append(_trigger(w, available_now, interval).start())
     return out
+
+
+def read_journal_stream(spark: SparkSession, out_root: str) -> DataFrame:
+    """The journal that ``start_ledger`` appends to, as a stream; both of its folders must exist."""
+    parts = [spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
+             for path in (f"{out_root.rstrip('/')}/{name}" for name in ("stateful", "stateless"))]
+    return parts[0].unionByName(parts[1])
+
+
+def start_publishing(journal_stream: DataFrame, log_path: str, checkpoint: str, partitions: int = 1,
+                     first_offset: int = 0, available_now: bool = False, interval: str = DEFAULT_INTERVAL
+                     ) -> StreamingQuery:
+    """Append the event of every accepted request to a message log as journal rows stream in.
+
+    The log is a Parquet folder of records with the envelope of the broker. Offsets rise by one from
+    ``first_offset`` in every partition. Each micro-batch writes its records and the next free offsets
+    under its own id, and starts from those of the batch before. One that is run again after a stop
+    replaces what it wrote, so each event is in the log once, at the same offset.
+    """
+    ends_path = f"{log_path.rstrip('/')}-next-offsets"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        events = event_log_records(ledger_events(batch), partitions).withColumn("_hour", utc_hour(F.col("timestamp")))
+        numbered = numbered_rows(events, ["partition"], "_hour", ["offset"], "_n")
+        starts = spark.range(partitions).select(F.col("id").cast("int").alias("partition"))
+        if batch_id > 0:
+            starts = starts.join(current_view(spark, ends_path, ["partition"], below=batch_id), "partition")
+        else:
+            starts = starts.withColumn("next_offset", F.lit(first_offset).cast("bigint"))
+        records = numbered.join(F.broadcast(starts), "partition").withColumn("offset", F.col("next_offset") + F.col("_n") - 1)
+        write_version(records.select(*EVENT_LOG_SCHEMA.names), log_path, batch_id)
+        counts = events.groupBy("partition").agg(F.count(F.lit(1)).alias("n"))
+        ends = F.col("next_offset") + F.coalesce("n", F.lit(0))
+        write_version(starts.join(counts, "partition", "left").select("partition", ends.alias("next_offset")), ends_path, batch_id)
+
+    w = (journal_stream.writeStream.foreachBatch(publish)
+         .option("checkpointLocation", checkpoint).queryName("publish_events"))
+    return _trigger(w, available_now, interval).start()

@@ -23,9 +23,11 @@ def write_version(df: DataFrame, path: str, version: int) -> None:
 
 
 def current_view(spark: SparkSession, path: str, keys: list[str],
-                 order: list[str] | None = None) -> DataFrame:
-    """Per key, the row with the greatest (``order``..., version)."""
+                 order: list[str] | None = None, below: int | None = None) -> DataFrame:
+    """Per key, the row with the greatest (``order``..., version), of versions ``below`` a given one."""
     df = spark.read.parquet(path)
+    if below is not None:
+        df = df.where(F.col("_version") < below)
     cols = [c for c in df.columns if c not in keys and c != "_version"]
     rank = F.struct(*[F.col(c) for c in (order or [])], F.col("_version"))
     return (df.groupBy(*keys).agg(F.max_by(F.struct(*cols), rank).alias("r"))
