@@ -24,7 +24,7 @@ import datetime as dt
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,26 +104,59 @@ def split_requests(priced: DataFrame) -> tuple[DataFrame, DataFrame]:
     return stateless, stateful
 
 
-def fold(priced: DataFrame, partitions: int | None = None,
-         opening_balance_cents: int | None = None, columns: list[str] = JOURNAL_COLUMNS
-         ) -> DataFrame:
-    """Decide every request: stateless ones by their precomputed status, the rest by
-    the per-user fold, in one exchange and one ``mapInArrow`` pass."""
-    spark = priced.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _by_user(priced: DataFrame, partitions: int | None, opening_balance_cents: int | None,
+             columns: list[str]) -> DataFrame:
+    """Requests dealt to tasks by user and sorted by seq, with the columns that the fold decides by."""
+    n = partitions or int(priced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     route = F.when(_needs_fold(), F.concat(F.lit("u:"), F.col("user_id"))) \
         .otherwise(F.concat(F.lit("s:"), F.col("seq").cast("string")))
     rows = priced.withColumn("_pre", _stateless_status()) \
         .withColumn("_opening", F.lit(opening_balance_cents).cast("bigint")) \
         .select(*[c for c in _FOLD_COLUMNS if c in columns or c in _DECIDING],
                 "_pre", route.alias("_route"))
+    return rows.repartition(n, "_route").sortWithinPartitions("_route", "seq")
+
+
+def fold(priced: DataFrame, partitions: int | None = None,
+         opening_balance_cents: int | None = None, columns: list[str] = JOURNAL_COLUMNS
+         ) -> DataFrame:
+    """Decide every request: stateless ones by their precomputed status, the rest by
+    the per-user fold, in one exchange and one ``mapInArrow`` pass."""
+    rows = _by_user(priced, partitions, opening_balance_cents, columns)
     out_schema = T.StructType(
         [f for f in rows.schema.fields if f.name not in ledger_rules.OUTPUT_FIELDS]
         + [T.StructField("status", T.StringType())]
         + [T.StructField(c, T.LongType()) for c in ledger_rules.OUTPUT_FIELDS[1:]])
-    return (rows.repartition(n, "_route")
-            .sortWithinPartitions("_route", "seq")
-            .mapInArrow(ledger_rules.fold_arrow_batches, out_schema).select(*columns))
+    return rows.mapInArrow(ledger_rules.fold_arrow_batches, out_schema).select(*columns)
+
+
+def answer_inquiries(requests: DataFrame, catalogue: DataFrame, opening_balance_cents: int | None = None
+                     ) -> DataFrame:
+    """Every account inquiry with the account as it stood then, revalued at that day's prices.
+
+    One row per distinct seq: ``found`` says whether the user had an account; n_lots, cash_cents (null
+    before any deposit), cost_cents and value_cents are null if not. The replay itself notes what an
+    inquiry finds, so requests are read once and nothing is joined but the catalogue.
+    """
+    priced = priced_requests(requests, catalogue, dedup=False).withColumn("_pre", _stateless_status()) \
+        .where(_needs_fold()).drop("_pre")
+    rows = _by_user(priced, None, opening_balance_cents, ["user_id", "ts"])
+    answers = rows.mapInArrow(
+        ledger_rules.answer_arrow_batches,
+        "seq bigint, ts timestamp_ntz, user_id string, found boolean, cash_cents bigint, position_cost_cents bigint, "
+        "lots array<struct<asset_name:string,number_of:bigint,n:bigint>>")
+    lots = answers.select("seq", "ts", "user_id", "found", "cash_cents", "position_cost_cents", F.inline_outer("lots"))
+    valued = value_lots(lots, catalogue, F.to_date("ts"))
+    answered = valued.groupBy("seq", "user_id", "found", "cash_cents", "position_cost_cents").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+        F.coalesce(F.sum(F.col("n") * F.col("value_cents")), F.lit(0)).alias("value"))
+    cash = F.coalesce("cash_cents", F.lit(0))
+    return answered.select(
+        "seq", "user_id", "found",
+        F.when(F.col("found"), F.col("n") + F.col("cash_cents").isNotNull().cast("int")).cast("int").alias("n_lots"),
+        "cash_cents",
+        F.when(F.col("found"), F.col("position_cost_cents") + cash).alias("cost_cents"),
+        F.when(F.col("found"), F.col("value") + cash).cast("bigint").alias("value_cents"))
 
 
 def _stateless_journal(stateless: DataFrame) -> DataFrame:
@@ -327,6 +360,43 @@ def daily_trade_volume(journal: DataFrame) -> DataFrame:
         F.sum("amount_cents").cast("bigint").alias("value_cents"))
 
 
+def realised_gains(journal: DataFrame) -> DataFrame:
+    """What each user gained or lost by selling each asset: proceeds less the cost relieved.
+
+    Within an account's life, what sales relieved is what purchases cost less what the position still
+    costs at the end, so sums are enough and no trade needs the one before it.
+    """
+    trades = journal.where((F.col("status") == "ok") & F.col("action").isin(TRADES))
+    sold = F.col("action") == "sell_asset"
+    of_life = trades.groupBy("user_id", "account_seq", "asset_name").agg(
+        F.count_if(sold).alias("n_sales"),
+        F.sum(F.when(sold, F.col("number_of"))).alias("units_sold"),
+        F.sum(F.when(sold, F.col("amount_cents"))).alias("proceeds_cents"),
+        (F.coalesce(F.sum(F.when(~sold, F.col("amount_cents"))), F.lit(0))
+         - F.max_by("cost_after_cents", "seq")).alias("cost_cents"))
+    sums = [F.sum(c).cast("bigint").alias(c) for c in ("n_sales", "units_sold", "proceeds_cents", "cost_cents")]
+    return (of_life.where("n_sales > 0").groupBy("user_id", "asset_name").agg(*sums)
+            .withColumn("gain_cents", F.col("proceeds_cents") - F.col("cost_cents")))
+
+
+def retention_cohorts(lifecycles: DataFrame, last_month: str | dt.date = "2024-12-01") -> DataFrame:
+    """Accounts opened in each month, and how many of them are still live at each later month's end.
+
+    Closings are counted by month and summed up, so an account adds to two counts however long it lives.
+    """
+    last = F.lit(str(last_month)).cast("date")
+    month = lambda c: F.trunc(F.col(c), "month")
+    by_month = lifecycles.groupBy(month("opened_at").alias("cohort"), month("closed_at").alias("closed")).agg(
+        F.count(F.lit(1)).alias("n")).where(F.col("cohort") <= last)
+    opened = by_month.groupBy("cohort").agg(F.sum("n").alias("n_opened"))
+    months = opened.withColumn("month", F.explode(F.sequence("cohort", last, F.expr("INTERVAL 1 MONTH"))))
+    closings = by_month.where("closed is not null").select("cohort", F.col("closed").alias("month"), "n")
+    so_far = Window.partitionBy("cohort").orderBy("month")
+    n_live = F.col("n_opened") - F.coalesce(F.sum("n").over(so_far), F.lit(0))
+    return (months.join(closings, ["cohort", "month"], "left").withColumn("n_live", n_live)
+            .select("cohort", "month", "n_opened", "n_live", (F.col("n_live") / F.col("n_opened")).alias("retention")))
+
+
 def amount_text(cents: F.Column) -> F.Column:
     """Amount as the service prints it: two places less one trailing zero (200.0, 10.5)."""
     s = F.format_number((cents / 100).cast("decimal(38,2)"), 2)
@@ -414,7 +484,7 @@ def reconcile_with_events(journal: DataFrame, log: DataFrame) -> DataFrame:
         F.sum(F.greatest(F.col("n_log") - F.col("n_ledger"), F.lit(0))).alias("surplus")))
 
 
-__all__ = ["replay", "cash_audit", "account_lives", "daily_trade_volume", "ledger_status_counts", "account_lifecycles", "account_state",
+__all__ = ["replay", "answer_inquiries", "realised_gains", "retention_cohorts", "cash_audit", "account_lives", "daily_trade_volume", "ledger_status_counts", "account_lifecycles", "account_state",
            "account_lots", "latest_balances", "statements", "ledger_events",
            "reconcile_with_events", "to_cents"]
 
@@ -450,3 +520,18 @@ SELECT op.user_id, op.acct AS account_seq, op.ts AS opened_at, op.name AS full_n
 FROM walk op LEFT JOIN walk cl ON cl.kind = 'close' AND cl.acct = op.acct AND cl.user_id = op.user_id
 WHERE op.kind = 'open'
 """
+
+ACCOUNT_RETENTION_COHORTS_SQL = f"""
+WITH RECURSIVE lives AS ({ACCOUNT_LIFECYCLES_SQL})
+, cohorts AS (
+  SELECT CAST(date_trunc('month', opened_at) AS DATE) AS cohort, closed_at FROM lives
+), months AS (
+  SELECT cohort, closed_at,
+    CAST(unnest(generate_series(cohort, DATE '2024-12-01', INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM cohorts
+)
+SELECT cohort, month, count(*) AS n_opened,
+  count(*) FILTER (WHERE closed_at IS NULL OR closed_at >= month + INTERVAL 1 MONTH) AS n_live,
+  count(*) FILTER (WHERE closed_at IS NULL OR closed_at >= month + INTERVAL 1 MONTH) / count(*) AS retention
+FROM months GROUP BY cohort, month
+"""

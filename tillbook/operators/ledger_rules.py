@@ -163,3 +163,50 @@ def fold_arrow_batches(batches):
         arrays = [batch.column(batch.schema.get_field_index(n)) for n in keep]
         arrays += [pa.array(out[0], pa.string())] + [pa.array(c, pa.int64()) for c in out[1:]]
         yield pa.RecordBatch.from_arrays(arrays, names=keep + OUTPUT_FIELDS)
+
+
+ANSWER_FIELDS = ["seq", "ts", "user_id", "found", "cash_cents", "position_cost_cents", "lots"]
+
+
+def answer_arrow_batches(batches):
+    """``mapInArrow`` body: what each account inquiry finds, over the rows that ``fold_arrow_batches`` takes.
+
+    ``lots`` has the account's lots beside cash as (asset, units, number of such lots). An account that
+    only ever buys holds as many lots as purchases, but few different ones.
+    """
+    import pyarrow as pa
+
+    lot_type = pa.list_(pa.struct([("asset_name", pa.string()), ("number_of", pa.int64()), ("n", pa.int64())]))
+    types = [pa.int64(), None, pa.string(), pa.bool_(), pa.int64(), pa.int64(), lot_type]
+    names = ("_route", "seq", "action", "full_name", "asset_name", "amount_cents", "number_of", "value_cents",
+             "priceable", "_opening", "user_id", "ts")
+    current, state, lots, last_seq = object(), None, None, None
+    for batch in batches:
+        cols = {n: batch.column(batch.schema.get_field_index(n)) for n in names}
+        types[1] = cols["ts"].type
+        columns = [cols[n].to_pylist() for n in names]
+        answers = []
+        for route, seq, action, name, asset, amount, number_of, value, priceable, opening, user, ts in zip(*columns):
+            if route != current:
+                current, state, lots, last_seq = route, AccountState(), {}, None
+            elif seq == last_seq:
+                continue
+            last_seq = seq
+            status = apply_request(state, seq, action, name, asset, amount, number_of, value, priceable is not False, opening)
+            if action == "return_account_info":
+                found = status == "ok"
+                held = [{"asset_name": a, "number_of": units, "n": n} for a, own in lots.items() for units, n in own.items()]
+                cost = sum(cost for _, cost in state.positions.values())
+                answers.append((seq, ts, user, found, *((state.cash, cost, held) if found else (None, None, None))))
+            elif status != "ok":
+                continue
+            elif action in ("open_account", "delete_account"):
+                lots = {}
+            elif action == "buy_asset":
+                own = lots.setdefault(asset, {})
+                own[number_of] = own.get(number_of, 0) + 1
+            elif action == "sell_asset":
+                lots[asset] = {state.positions[asset][0]: 1}
+        by_column = zip(*answers) if answers else [[]] * len(ANSWER_FIELDS)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(values), kind) for values, kind in zip(by_column, types)], names=ANSWER_FIELDS)

@@ -7,7 +7,7 @@ aggregation, so a hot user or event type never concentrates raw rows in one task
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.events import activity_bucket
@@ -50,6 +50,19 @@ def view_activity(log: DataFrame) -> DataFrame:
                                     description=F.col("ev.description")), "description")
 
 
+def service_activity(spark: SparkSession) -> DataFrame:
+    """The four activity reports from the declared landed tables, as rows of (report, label, n_events)."""
+    reports = [
+        ("cash_activity", spark.table("cash_transactions"), "event_type"),
+        ("account_activity", spark.table("account_status"), "event_type"),
+        ("trade_activity", spark.table("asset_transactions"), "description"),
+        ("view_activity", spark.table("asset_prices").where("event_type = 'return_asset_price'"), "description"),
+    ]
+    parts = [table.groupBy(F.lit(name).alias("report"), F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("n_events"))
+             for name, table, label in reports]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+
+
 def landed_row_counts(log: DataFrame) -> DataFrame:
     """Rows each of the four landed tables receives; 0 for an empty one."""
     decoded = with_event(log)

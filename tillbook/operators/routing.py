@@ -129,7 +129,8 @@ def land_routes(spark: SparkSession, log: DataFrame, out_root: str, legacy: bool
     for name, path in targets.items():
         part = _file_system(spark, f"{stage}/route={name}")[1]
         if fs.exists(part):
-            fs.rename(part, _file_system(spark, path)[1])
+            if not fs.rename(part, _file_system(spark, path)[1]):
+                raise OSError(f"could not move {part} to {path}; the rows stay in {stage}")
         else:
             empty.write.mode("errorifexists").parquet(path)
     fs.delete(_file_system(spark, stage)[1], True)
@@ -151,14 +152,55 @@ def read_landed(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def register_tables(spark: SparkSession, out_root: str) -> None:
-    """Declare the four landed tables by name, idempotently, for ad-hoc SQL.
+    """Declare the four landed tables by name for ad-hoc SQL, or point known ones to ``out_root``.
 
-    Tables are refreshed, so rows landed since the last query are seen.
+    Harmless when repeated. Tables are refreshed, so rows landed since the last query are seen.
     """
     for name, folder, _ in ROUTES:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet "
-                  f"LOCATION '{out_root.rstrip('/')}/{folder}'")
-        spark.sql(f"REFRESH TABLE {name}")
+        path = f"{out_root.rstrip('/')}/{folder}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+        _point_to(spark, name, path)
+
+
+def _point_to(spark: SparkSession, name: str, path: str) -> None:
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.sql(f"REFRESH TABLE {name}")
+
+
+def _landed_day() -> F.Column:
+    """The UTC date of a landed record's time."""
+    return F.substring("timestamp", 1, 10).cast("date")
+
+
+def compact_table(spark: SparkSession, name: str, new_path: str) -> None:
+    """Rewrite a declared landed table into few files by day, and then point its name to them.
+
+    The rows are dealt by day; Spark splits large days and joins small ones into files of its advisory
+    size. The new files must have as many rows as the table, and the same ones by a sum of their hashes.
+    Only then does the name change over, in one step of the catalogue; until then, and after any failure,
+    it stands for the old files. These stay, since readers may be at work on them. Rows that are landed
+    meanwhile go to the old folder, so a stream should land elsewhere or rest. The table has the column
+    ``day`` afterwards, by which reads can skip files.
+    """
+    old = spark.table(name).select(*LANDED_FILE_COLUMNS)
+    old.withColumn("day", _landed_day()).hint("rebalance", "day").write.partitionBy("day").parquet(new_path)
+    new = spark.read.schema(old.schema).parquet(new_path)
+    marks = [F.count(F.lit(1)), F.sum(F.xxhash64(*LANDED_FILE_COLUMNS).cast("decimal(38,0)"))]
+    before, after = (tuple(table.agg(*marks).first()) for table in (old, new))
+    if before != after:
+        raise ValueError(f"{name} has {before[0]} rows, its copy in {new_path} {after[0]} or other ones; nothing was changed")
+    _point_to(spark, name, new_path)
+
+
+def landed_files_by_day(spark: SparkSession) -> DataFrame:
+    """Rows and files of every day of the four declared tables."""
+    parts = [spark.table(name).select(F.lit(name).alias("route"), _landed_day().alias("day"), F.col("_metadata.file_path").alias("file"))
+             for name, _, _ in ROUTES]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    of_file = rows.groupBy("route", "day", "file").agg(F.count(F.lit(1)).alias("n"))
+    return of_file.groupBy("route", "day").agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).cast("int").alias("n_files"))
 
 
 def list_tables(spark: SparkSession) -> DataFrame:

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from tillbook.operators import ledger, log_health, pricing, reports, routing, snapshots
 from tillbook.operators import validation
 from tillbook.operators.churn import churn_scores
+from tillbook.schemas import ROUTE_NAMES
 from tillbook.session import checkpointed, scratch_path
 from tillbook.sources import documents
 from tillbook.sources.tables import (read_catalogue, read_event_log, read_requests,
-                                     read_snapshots, SCHEMAS)
+                                     read_snapshots, read_stream, SCHEMAS)
 from tillbook.streaming import jobs as streams
 from tillbook.streaming.tables import current_view, next_version, write_version
 
@@ -45,6 +46,29 @@ def route_events_stream(spark: SparkSession, root: str) -> DataFrame:
     return routing.read_landed(spark, out).select(*routing.LANDED_SCHEMA_COLUMNS)
 
 
+def compact_landed_tables(spark: SparkSession, root: str, files: int = 24) -> DataFrame:
+    """Land the log as a stream that comes in many files, then rewrite the tables by day."""
+    src, out = scratch_path(spark, "log-files"), scratch_path(spark, "landed-stream")
+    read_event_log(spark, root).repartition(files).write.parquet(src)
+    qs = streams.start_routes(read_stream(spark, src, "event_log", -(-files // 3)), out,
+                              scratch_path(spark, "ckpt-routes"), available_now=True)
+    streams.await_all(spark, qs)
+    routing.register_tables(spark, out)
+    for name in ROUTE_NAMES:
+        routing.compact_table(spark, name, scratch_path(spark, f"compact-{name}"))
+    return routing.landed_files_by_day(spark)
+
+
+def service_activity_report(spark: SparkSession, root: str) -> DataFrame:
+    """The whole flow: requests to ledger, events, landed tables and the reports on these."""
+    log = scratch_path(spark, "published") + "/event_log.parquet"
+    ledger.event_log_records(ledger.ledger_events(replay_account_ledger(spark, root))).write.parquet(log)
+    out = scratch_path(spark, "landed")
+    routing.land_routes(spark, spark.read.parquet(log), out)
+    routing.register_tables(spark, out)
+    return reports.service_activity(spark)
+
+
 def unroutable_events(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "quarantine")
     routing.unroutable_records(read_event_log(spark, root)).write.mode("errorifexists").parquet(out)
@@ -248,7 +272,28 @@ def account_state(spark, root):
 
 
 def account_statements(spark, root, day: str = DEFAULT_DATE):
-    return ledger.statements(journal(spark, root), read_catalogue(spark, root), day)
+    """The documents of all accounts as they stood at the end of a day; later requests have no part in them."""
+    columns = [c for c in ledger.JOURNAL_COLUMNS if c != "headers"]
+    catalogue = read_catalogue(spark, root)
+    until = ledger.replay(_requests_until(spark, root, day), catalogue, columns=columns)
+    return ledger.statements(checkpointed(until), catalogue, day)
+
+
+def _requests_until(spark: SparkSession, root: str, day: str) -> DataFrame:
+    return read_requests(spark, root).where(F.to_date("ts") <= F.lit(day).cast("date"))
+
+
+def answer_account_inquiries(spark, root):
+    return ledger.answer_inquiries(read_requests(spark, root), read_catalogue(spark, root))
+
+
+def realised_gains(spark, root):
+    columns = ["seq", "user_id", "action", "status", "asset_name", "account_seq", "number_of", "amount_cents", "cost_after_cents"]
+    return ledger.realised_gains(_replayed(spark, root, columns))
+
+
+def account_retention_cohorts(spark, root, last_month: str = "2024-12-01"):
+    return ledger.retention_cohorts(account_lifecycles(spark, root), last_month)
 
 
 def latest_balances(spark, root):
@@ -278,7 +323,7 @@ def account_info(spark: SparkSession, root: str, user_id: str = "rhea.vance",
 
     Only that user's requests up to then are replayed; without a live account there is no row.
     """
-    asked = read_requests(spark, root).where(F.to_date("ts") <= F.lit(day).cast("date"))
+    asked = _requests_until(spark, root, day)
     columns = [c for c in ledger.JOURNAL_COLUMNS if c != "headers"]
     catalogue = read_catalogue(spark, root)
     own = ledger.replay(asked, catalogue, columns=columns, users=[user_id])
@@ -330,10 +375,10 @@ def stream_publish_ledger_events(spark: SparkSession, root: str) -> DataFrame:
 
 # --- saved account documents ---------------------------------------------------------
 
-def load_account_snapshots(spark, root):
-    """The lots of all documents; the accounts table is written beside other results."""
+def load_account_snapshots(spark, root, accounts_path: str | None = None):
+    """The lots of all documents; the accounts table is written to ``accounts_path``, if that is given."""
     accounts, lots = snapshots.load_account_snapshots(read_snapshots(spark, root))
-    accounts.write.parquet(scratch_path(spark, "accounts"))
+    accounts.write.parquet(accounts_path or scratch_path(spark, "accounts"))
     return lots
 
 

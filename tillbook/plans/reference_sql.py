@@ -6,6 +6,7 @@ Each statement reads the input tables as views named after them.
 from tillbook.operators import ledger, log_health, pricing, reports, routing, snapshots, validation
 
 REFERENCE_SQL: dict[str, str] = {
+    "account_retention_cohorts": ledger.ACCOUNT_RETENTION_COHORTS_SQL,
     "cash_activity": reports.CASH_ACTIVITY_SQL,
     "account_activity": reports.ACCOUNT_ACTIVITY_SQL,
     "trade_activity": reports.TRADE_ACTIVITY_SQL,
