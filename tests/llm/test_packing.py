@@ -73,3 +73,12 @@ def test_missing_ids_repeated_rows_and_empty_tables(spark):
     (matrix,) = pack_documents(documents, width=8).collect()
     assert sorted((d or 0, o) for d, o in zip(matrix.doc_ids, matrix.doc_offsets, strict=True) if o is not None) == [(0, 0), (2, 0), (2, 0)]
     assert pack_documents(documents.limit(0)).count() == 0
+
+
+def test_texts_whose_hashes_collide_keep_their_own_ids():
+    ab = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    texts = [ab, ab.translate(str.maketrans("ab", "ba")), "a b"]
+    with open(_vocabulary(), "rb") as file:
+        encode = encoder(file.read())
+    ids, offsets = encode.encode(pa.array(texts))
+    assert [encode.encoding.decode(ids[a:b].tolist()) for a, b in zip(offsets[:-1], offsets[1:], strict=True)] == texts

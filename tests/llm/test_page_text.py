@@ -71,6 +71,14 @@ def test_trees_learn_an_interaction():
     assert len(model.margins(rows[:0])) == 0
 
 
+def test_elements_without_an_end_tag_do_not_take_the_page():
+    blocks = Blocks()
+    for tag in ("button", "label", "select"):
+        blocks.add(f"<div><{tag}>Go<input></div><p>one</p><{tag}><div>no</div> no</{tag}><p>two</p><{tag}>three &amp")
+    texts = blocks.texts(np.ones(len(blocks.page), bool))
+    assert texts == ["one two three &"] * 3
+
+
 def test_pages_as_a_table(spark, small):
     pages = spark.read.parquet(f"{small}/pages.parquet")
     odd = spark.createDataFrame([(None, None, None), (1, "u", "")], "page_id long, url string, html string")

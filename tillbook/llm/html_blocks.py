@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from html import unescape
 from html.parser import HTMLParser
 
 import numpy as np
@@ -45,12 +47,14 @@ class Blocks(HTMLParser):
         self.reset()
         self._open: list[tuple[str, int]] = []
         self._silent: str | None = None
+        self._inner = 0  # blocks open inside the silent element
+        self._ends = Counter(re.findall(r"</([a-z]+)", html.lower()))  # end tags still to come
         self._link = False
         self._last = -1
         self._start("html", ())
         self.feed(html)
         if self.rawdata and not self.rawdata.startswith("<"):
-            self.handle_data(self.rawdata)
+            self.handle_data(unescape(self.rawdata))
         self._n_pages += 1
 
     def _start(self, tag: str, attrs) -> None:
@@ -67,9 +71,11 @@ class Blocks(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         if self._silent:
-            return
-        if tag in _SILENT:
-            self._silent = tag
+            self._inner += tag in _KINDS
+        elif tag in _SILENT:
+            # One that never ends would take the rest of the page with it.
+            if self._ends[tag] > 0:
+                self._silent, self._inner = tag, 0
         elif tag in _BREAKS:
             self._append(" ")
         elif tag == "a":
@@ -84,10 +90,16 @@ class Blocks(HTMLParser):
             self._append(" ")
 
     def handle_endtag(self, tag):
+        self._ends[tag] -= 1
         if self._silent:
             if tag == self._silent:
                 self._silent = None
-        elif tag == "a":
+                return
+            if tag not in _KINDS or self._inner:
+                self._inner -= tag in _KINDS
+                return
+            self._silent = None  # the block around it ends
+        if tag == "a":
             self._link = False
         elif any(tag == name for name, _ in self._open[1:]):
             while self._open.pop()[0] != tag:

@@ -74,7 +74,9 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counted properties of every document, its likeness to documents labelled good, and whether to keep it."""
     good = _table(spark, folder, "labels").where("quality = 1")
-    return quality_rules(_table(spark, folder, "documents").select("doc_id", "text"), good).drop("text")
+    judged = quality_rules(_table(spark, folder, "documents").select("doc_id", "text"), good)
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "ratio")
 
 
 def document_filter_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,12 +57,18 @@ class Encoder:
         kind[order] = np.cumsum(new) - 1
         first = order[new]
         ids, begins, counts, odd = self._encode_chunks(texts.data, starts[first], ends[first])
+        # Different chunks can have equal hashes; a text with such a chunk is encoded as one piece too.
+        sizes, same = ends - starts, first[kind]
+        other = np.repeat(starts[same] - starts, sizes) + np.arange(len(texts.data))
+        differs = texts.data != texts.data[np.minimum(other, len(texts.data) - 1)]
+        odd = odd[kind] | (sizes != sizes[same])
+        odd[np.searchsorted(ends, np.flatnonzero(differs), "right")] = True
         lengths = counts[kind]
         chunk_of = np.searchsorted(starts, texts.offsets)
         places = np.concatenate([[0], np.cumsum(lengths)])
         out = ids[np.repeat(begins[kind] - places[:-1], lengths) + np.arange(places[-1])]
         offsets = places[chunk_of]
-        redo = np.unique(np.searchsorted(chunk_of, np.flatnonzero(odd[kind]), "right") - 1) if odd.any() else []
+        redo = np.unique(np.searchsorted(chunk_of, np.flatnonzero(odd), "right") - 1) if odd.any() else []
         if len(redo):
             parts = [out[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
             for i in redo:
