@@ -74,9 +74,11 @@ def find_personal_data(documents: DataFrame, sample: int = 200, examples: int =
     is what a threshold must reach on held-out ones. Texts are searched whole, however long; a null text has no
     spans and stays null. Repeated rows are searched each. Input columns of the new names are replaced.
     """
-    known = documents.where("text is not null").select(F.substring("text", 1, 2000).alias("words"), F.xxhash64("text").alias("place"))
-    near = known.groupBy("place").agg(F.min("words").alias("words")).orderBy("place").limit(sample)
-    judge = fit_judge(" ".join(row.words for row in near.collect()).split(), examples, precision)
+    known = documents.where("text is not null").select("text", F.xxhash64("text").alias("place"))
+    chosen = [row.place for row in known.select("place").distinct().orderBy("place").limit(sample).collect()]
+    near = known.where(F.col("place") <= max(chosen, default=0)).select(F.substring("text", 1, 2000).alias("words"))
+    words = " ".join(sorted(row.words for row in near.distinct().limit(sample).collect())).split()
+    judge = fit_judge(words, examples, precision)
     others = [F.col(f"`{c}`") for c in documents.columns if c not in _ADDED]
     rows = documents.select(F.struct(*others).alias("row"), "text")
     schema = T.StructType([rows.schema["row"], *[T.StructField(name, kind) for name, kind in _ADDED.items()]])
