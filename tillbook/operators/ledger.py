@@ -35,6 +35,7 @@ from tillbook.operators.pricing import (trade_value_cents, value_lots,
                                         with_unit_price)
 from tillbook.operators.validation import (VALIDATED_REQUESTS_SQL, validated_with_context,
                                            validation_columns)
+from tillbook.session import checkpointed
 from tillbook.schemas import ALL_PRICES_DESCRIPTION, EVENT_TYPE_OF_ACTION
 
 # Ship the fold's rules with each task, so executors need not have the package installed.
@@ -229,22 +230,33 @@ def account_lifecycles(journal: DataFrame) -> DataFrame:
 
 
 def live_accounts(journal: DataFrame) -> DataFrame:
-    """Accounts whose life has not ended: user_id, full_name, account_seq."""
-    return account_lives(journal).where(F.col("closed_seq").isNull()) \
-        .select("user_id", "full_name", "account_seq")
+    """Accounts whose life has not ended, with what their cash lot needs, from one grouped pass.
+
+    Columns: user_id, full_name, account_seq, cash_cents (null before any deposit), cash_seq (the
+    first deposit) and cash_ts (the last deposit or withdrawal).
+    """
+    a, ok = F.col("action"), F.col("status") == "ok"
+    opened, moved = ok & (a == "open_account"), ok & a.isin("deposit", "withdraw")
+    lives = journal.where(F.col("account_seq").isNotNull()).groupBy("account_seq").agg(
+        F.max(F.when(opened, F.col("user_id"))).alias("user_id"),
+        F.max(F.when(opened, F.col("full_name"))).alias("full_name"),
+        F.count_if(ok & (a == "delete_account")).alias("_closed"),
+        F.max_by("cash_after_cents", "seq").alias("cash_cents"),
+        F.min(F.when(ok & (a == "deposit"), F.col("seq"))).alias("cash_seq"),
+        F.max_by("ts", F.when(moved, F.col("seq"))).alias("cash_ts"))
+    return lives.where(F.col("user_id").isNotNull() & (F.col("_closed") == 0)).drop("_closed")
 
 
-def account_lots(journal: DataFrame, catalogue: DataFrame) -> DataFrame:
+def account_lots(journal: DataFrame, catalogue: DataFrame, live: DataFrame | None = None) -> DataFrame:
     """Current lots of every live account.
 
     Per asset: the lot left by the last accepted sale (dated at the sale, even at zero
     units) and one lot per accepted purchase after it; plus the cash lot, dated at the
-    last accepted deposit or withdrawal.  Cash quantity and cost are its balance.
+    last accepted deposit or withdrawal.  Cash quantity and cost are its balance.  The journal
+    is read for the live accounts (unless given), for the last sales and for the purchases.
     """
-    live = live_accounts(journal)
-    ok = journal.where((F.col("status") == "ok") & F.col("account_seq").isNotNull())
-    ok = ok.join(live.select("account_seq"), "account_seq", "left_semi")
-    trades = ok.where(F.col("action").isin(TRADES))
+    live = live_accounts(journal) if live is None else live
+    trades = journal.where((F.col("status") == "ok") & F.col("action").isin(TRADES))
     last_sale = (trades.where(F.col("action") == "sell_asset")
                  .groupBy("account_seq", "asset_name")
                  .agg(F.max_by(F.struct("seq", "ts", "units_after", "cost_after_cents"),
@@ -262,20 +274,14 @@ def account_lots(journal: DataFrame, catalogue: DataFrame) -> DataFrame:
         "account_seq", "asset_name", F.col("seq").alias("lot_seq"),
         F.col("number_of").cast("decimal(38,2)").alias("number_of"),
         F.col("amount_cents").alias("cost_cents"), F.to_date("ts").alias("transaction_date"))
-    money = ok.where(F.col("cash_after_cents").isNotNull())
-    cash = money.groupBy("account_seq").agg(
-        F.max_by("cash_after_cents", "seq").alias("cash"),
-        F.max_by(F.when(F.col("action").isin("deposit", "withdraw"), F.col("ts")),
-                 F.when(F.col("action").isin("deposit", "withdraw"), F.col("seq"))).alias("_ts"),
-        F.min(F.when(F.col("action") == "deposit", F.col("seq"))).alias("lot_seq"))
-    cash_lots = cash.select(
-        "account_seq", F.lit("cash").alias("asset_name"), "lot_seq",
-        (F.col("cash") / 100).cast("decimal(38,2)").alias("number_of"),
-        F.col("cash").alias("cost_cents"), F.to_date("_ts").alias("transaction_date"))
-    lots = sale_lots.unionByName(buy_lots).unionByName(cash_lots)
-    cat = catalogue.select("asset_name", "asset_type")
-    return (lots.join(live, "account_seq", "inner")
-            .join(cat, "asset_name", "left")
+    owner = live.select("account_seq", "user_id", "full_name")
+    cash_lots = live.where(F.col("cash_cents").isNotNull()).select(
+        "account_seq", F.lit("cash").alias("asset_name"), F.col("cash_seq").alias("lot_seq"),
+        (F.col("cash_cents") / 100).cast("decimal(38,2)").alias("number_of"),
+        F.col("cash_cents").alias("cost_cents"), F.to_date("cash_ts").alias("transaction_date"),
+        "user_id", "full_name")
+    lots = sale_lots.unionByName(buy_lots).join(owner, "account_seq").unionByName(cash_lots)
+    return (lots.join(catalogue.select("asset_name", "asset_type"), "asset_name", "left")
             .select("user_id", "full_name", "account_seq", "lot_seq", "asset_name", "asset_type",
                     "number_of", "cost_cents", "transaction_date"))
 
@@ -287,8 +293,8 @@ def account_state(journal: DataFrame, catalogue: DataFrame) -> DataFrame:
     Lots stay flat rather than nested per account, so an account that keeps buying
     without selling never turns into one unbounded row.
     """
-    live = live_accounts(journal)
-    lots = account_lots(journal, catalogue).drop("user_id", "full_name")
+    live = checkpointed(live_accounts(journal))
+    lots = account_lots(journal, catalogue, live).drop("user_id", "full_name")
     return (live.join(lots, "account_seq", "left")
             .select("user_id", "full_name", "account_seq", "lot_seq", "asset_name", "asset_type",
                     "number_of", "cost_cents", "transaction_date"))
@@ -309,7 +315,8 @@ def statements(journal: DataFrame, catalogue: DataFrame, day: str | dt.date = "2
     current lots by definition; the flat, unbounded form is ``account_lots``.
     """
     d = day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
-    lots = account_lots(journal, catalogue)
+    live = checkpointed(live_accounts(journal))
+    lots = account_lots(journal, catalogue, live)
     valued = value_lots(lots.withColumn("number_of", F.col("number_of").cast("double")),
                         catalogue, F.lit(d))
     valued = valued.withColumn(
@@ -323,7 +330,6 @@ def statements(journal: DataFrame, catalogue: DataFrame, day: str | dt.date = "2
             F.date_format("transaction_date", "yyyy-MM-dd").alias("transaction_date")))).alias("l"),
         F.sum("cost_cents").alias("cost_cents"),
         F.sum("value_cents").alias("value_cents"))
-    live = live_accounts(journal)
     lot_type = ("array<struct<asset_name:string,asset_type:string,number_of:double,"
                 "original_value:double,current_value:double,transaction_date:string>>")
     docs = live.join(nested, "account_seq", "left").select(
