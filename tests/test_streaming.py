@@ -140,6 +140,23 @@ def test_requests_later_than_the_delay_are_stale_and_copies_are_dropped(spark, t
     assert got == [(1, "ok", None), (2, "stale_request", None), (3, "ok", 500), (4, "ok", 1000)]
 
 
+def test_ledger_stream_brings_its_state_store_and_leaves_the_setting(spark, tmp_path):
+    from tests.ledger_support import catalogue, requests
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before, other = spark.conf.get(name), "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    reqs = requests(spark, [("open_account", {"user_id": "u1", "full_name": "User One"})] * 2)
+    src, out = str(tmp_path / "src"), str(tmp_path / "journal")
+    reqs.write.parquet(src)
+    spark.conf.set(name, other)
+    try:
+        streams.await_all(spark, streams.start_ledger(
+            spark.readStream.schema(reqs.schema).parquet(src), catalogue(spark), out, str(tmp_path / "ckpt"), available_now=True, delay_seconds=0))
+        assert spark.conf.get(name) == other
+    finally:
+        spark.conf.set(name, before)
+    assert spark.read.parquet(f"{out}/stateful").first().status == "ok"
+
+
 def test_each_event_is_published_once_when_a_batch_stops_midway(spark, tmp_path, monkeypatch):
     from tests.ledger_support import catalogue, requests
     journal = ledger.replay(requests(spark, [("default", None)] * 9), catalogue(spark))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import sys
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,7 @@ from tillbook.operators.reports import ACTIVITY_COUNTERS, CASH_TYPES, user_activ
 from tillbook.operators.routing import LANDED_FILE_COLUMNS, landed_columns
 from tillbook.operators.validation import validation_columns
 from tillbook.schemas import EVENT_LOG_SCHEMA, ROUTES
+from tillbook.session import DEFAULT_CONF
 from tillbook.streaming import ledger_state
 from tillbook.streaming.ledger_state import REQUEST_FIELDS, STATE_JOURNAL_SCHEMA, LedgerProcessor
 from tillbook.streaming.tables import current_view, write_version
@@ -34,6 +37,7 @@ from tillbook.streaming.tables import current_view, write_version
 cloudpickle.register_pickle_by_value(sys.modules[ledger_state.__name__])
 
 DEFAULT_INTERVAL = "10 seconds"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -41,6 +45,23 @@ def _trigger(writer, available_now: bool, interval: str):
         writer.trigger(processingTime=interval)
 
 
+@contextmanager
+def _rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Start queries whose state has timers with the one state store that can keep these.
+
+    A query takes the session's settings when it starts, so the session gets its own back at once.
+    """
+    before = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, DEFAULT_CONF[_STATE_STORE])
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_STATE_STORE)
+        else:
+            spark.conf.set(_STATE_STORE, before)
+
+
 def await_all(spark: SparkSession, queries: list[StreamingQuery],
               timeout_s: float | None = None) -> None:
     """Wait until all queries have ended; when one fails, stop the others and raise its error.
@@ -179,7 +200,8 @@ def start_ledger(request_stream: DataFrame, catalogue: DataFrame, out_root: str,
              .option("path", f"{out_root.rstrip('/')}/{name}")
              .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{name}")
              .queryName(f"ledger_{name}"))
-        out.append(_trigger(w, available_now, interval).start())
+        with _rocksdb_state(request_stream.sparkSession):
+            out.append(_trigger(w, available_now, interval).start())
     return out
 
 
