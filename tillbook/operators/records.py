@@ -81,7 +81,10 @@ WITH rec AS (
 ), txt AS (
   SELECT *, decode(value) AS raw FROM rec
 ), obj AS (
-  SELECT *, CASE WHEN json_valid(raw) AND json_type(raw::JSON) = 'OBJECT' THEN raw::JSON END AS j
+  SELECT *, CASE WHEN json_valid(raw) AND json_type(raw::JSON) = 'OBJECT'
+      -- DuckDB takes NaN and infinity for JSON numbers, which they are not
+      AND NOT regexp_matches(regexp_replace(raw, '"(\\\\.|[^"\\\\])*"', '', 'g'), '(?i)nan|inf')
+      THEN raw::JSON END AS j
   FROM txt
 ), ev AS (
   SELECT *,

@@ -140,7 +140,10 @@ def request_sessions(requests: DataFrame, gap_seconds: int = 30 * 60) -> DataFra
 VALIDATED_REQUESTS_SQL = """
 WITH r AS (SELECT DISTINCT ON (seq) * FROM account_requests),
 p AS (
-  SELECT *, CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN body::JSON END AS j
+  SELECT *, CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+      -- DuckDB takes NaN and infinity for JSON numbers, which they are not
+      AND NOT regexp_matches(regexp_replace(body, '"(\\\\.|[^"\\\\])*"', '', 'g'), '(?i)nan|inf')
+      THEN body::JSON END AS j
   FROM r
 ), m AS (
   SELECT *, j ->> '$.user_id' AS user_id, j ->> '$.full_name' AS full_name,
