@@ -106,24 +106,33 @@ def split_requests(priced: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _by_user(priced: DataFrame, partitions: int | None, opening_balance_cents: int | None,
-             columns: list[str]) -> DataFrame:
-    """Requests dealt to tasks by user and sorted by seq, with the columns that the fold decides by."""
+             columns: list[str], saved: DataFrame | None = None) -> DataFrame:
+    """Requests dealt to tasks by user and sorted by seq, with the columns that the fold decides by.
+
+    ``saved`` holdings of live accounts, as ``close_accounts`` gives them, come before their users' requests.
+    """
     n = partitions or int(priced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     route = F.when(_needs_fold(), F.concat(F.lit("u:"), F.col("user_id"))) \
         .otherwise(F.concat(F.lit("s:"), F.col("seq").cast("string")))
     rows = priced.withColumn("_pre", _stateless_status()) \
         .withColumn("_opening", F.lit(opening_balance_cents).cast("bigint")) \
         .select(*[c for c in _FOLD_COLUMNS if c in columns or c in _DECIDING],
-                "_pre", route.alias("_route"))
+                "_pre", route.alias("_route"), F.lit(None).cast("bigint").alias("account_seq"))
+    if saved is not None:
+        held = saved.where("account_seq IS NOT NULL AND (asset_name = 'cash' OR units > 0)").select(
+            "user_id", "full_name", "asset_name", "account_seq", F.col("units").alias("number_of"),
+            F.col("cost_cents").alias("value_cents"), F.lit(ledger_rules.SAVED).alias("action"),
+            F.concat(F.lit("u:"), "user_id").alias("_route"))
+        rows = rows.unionByName(held.select(*[c for c in held.columns if c in rows.columns]), allowMissingColumns=True)
     return rows.repartition(n, "_route").sortWithinPartitions("_route", "seq")
 
 
 def fold(priced: DataFrame, partitions: int | None = None,
-         opening_balance_cents: int | None = None, columns: list[str] = JOURNAL_COLUMNS
-         ) -> DataFrame:
+         opening_balance_cents: int | None = None, columns: list[str] = JOURNAL_COLUMNS,
+         saved: DataFrame | None = None) -> DataFrame:
     """Decide every request: stateless ones by their precomputed status, the rest by
     the per-user fold, in one exchange and one ``mapInArrow`` pass."""
-    rows = _by_user(priced, partitions, opening_balance_cents, columns)
+    rows = _by_user(priced, partitions, opening_balance_cents, columns, saved)
     out_schema = T.StructType(
         [f for f in rows.schema.fields if f.name not in ledger_rules.OUTPUT_FIELDS]
         + [T.StructField("status", T.StringType())]
@@ -131,6 +140,60 @@ def fold(priced: DataFrame, partitions: int | None = None,
     return rows.mapInArrow(ledger_rules.fold_arrow_batches, out_schema).select(*columns)
 
 
+def _stateful(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Priced requests whose outcome depends on the account."""
+    priced = priced_requests(requests, catalogue, dedup=False)
+    return priced.withColumn("_pre", _stateless_status()).where(_needs_fold()).drop("_pre")
+
+
+def close_accounts(requests: DataFrame, catalogue: DataFrame, saved: DataFrame | None = None) -> DataFrame:
+    """What every user holds after these requests, and what came and went since the ``saved`` state.
+
+    One row per user and asset that was held, moved or is held now: user_id, account_seq and full_name (null
+    if no account is live), asset_name, opening_units, units_in, units_out, units_dropped (with deleted
+    accounts), units and cost_cents. A live account has a row for cash, whose units are cents, null before
+    any deposit. The result is the ``saved`` state that this function and ``replay`` go on from.
+    """
+    return _by_user(_stateful(requests, catalogue), None, None, ["user_id"], saved).mapInArrow(
+        ledger_rules.close_arrow_batches,
+        "user_id string, account_seq bigint, full_name string, asset_name string, opening_units bigint, "
+        "units_in bigint, units_out bigint, units_dropped bigint, units bigint, cost_cents bigint")
+
+
+def account_performance(requests: DataFrame, catalogue: DataFrame, day: str | dt.date = "2024-12-31") -> DataFrame:
+    """What each live account earned until the end of ``day``: money in and out, value, gain and growth.
+
+    Growth is time-weighted: each deposit or withdrawal begins a period, whose growth is the account's worth
+    at its end by the worth just after the money moved. Accounts that had no deposit have no row. The
+    product over the periods is a sum of logarithms, so an account's rows are summed up before they meet.
+    """
+    end = F.lit(str(day)).cast("date")
+    held = _by_user(_stateful(requests.where(F.to_date("ts") <= end), catalogue), None, None, ["user_id", "ts"]).mapInArrow(
+        ledger_rules.worth_arrow_batches,
+        "user_id string, account_seq bigint, seq bigint, ts timestamp_ntz, moved_cents bigint, cash_cents bigint, "
+        "traded boolean, lots array<struct<asset_name:string,number_of:bigint,n:bigint>>")
+    moment = ["user_id", "account_seq", "seq", "moved_cents", "cash_cents", "traded"]
+    lots = value_lots(held.select(*moment, "ts", F.inline_outer("lots")), catalogue, F.coalesce(F.to_date("ts"), end))
+    moments = lots.groupBy(*moment).agg(
+        F.coalesce(F.sum(F.col("n") * F.col("number_of") * F.col("price") * 100), F.lit(0.0)).alias("assets"),
+        F.coalesce(F.sum(F.col("n") * F.col("value_cents")), F.lit(0)).alias("value"))
+    moved, at_end = F.col("moved_cents"), F.col("moved_cents").isNull()
+    before = F.when(F.col("cash_cents").isNotNull(), F.col("cash_cents") + F.col("assets"))
+    after = F.coalesce("cash_cents", F.lit(0)) + F.col("assets") + moved
+    accounts = moments.groupBy("user_id", "account_seq").agg(
+        F.coalesce(F.sum(F.when(moved > 0, moved)), F.lit(0)).alias("deposited_cents"),
+        F.coalesce(F.sum(F.when(moved < 0, -moved)), F.lit(0)).alias("withdrawn_cents"),
+        F.max(F.when(at_end, F.col("value") + F.coalesce("cash_cents", F.lit(0)))).cast("bigint").alias("value_cents"),
+        F.bool_or(F.when(at_end, F.col("traded"))).alias("traded"),
+        F.min(before).alias("least"),
+        (F.sum(F.ln(before)) - F.sum(F.ln(after))).alias("log_growth"))
+    growth = F.when(~F.col("traded"), 1.0).when(F.col("least") <= 0, 0.0).otherwise(F.exp("log_growth"))
+    return accounts.where("value_cents IS NOT NULL AND deposited_cents > 0").select(
+        "user_id", "deposited_cents", "withdrawn_cents", "value_cents",
+        (F.col("value_cents") + F.col("withdrawn_cents") - F.col("deposited_cents")).alias("gain_cents"),
+        growth.alias("growth"))
+
+
 def answer_inquiries(requests: DataFrame, catalogue: DataFrame, opening_balance_cents: int | None = None
                      ) -> DataFrame:
     """Every account inquiry with the account as it stood then, revalued at that day's prices.
@@ -139,9 +202,7 @@ def answer_inquiries(requests: DataFrame, catalogue: DataFrame, opening_balance_
     before any deposit), cost_cents and value_cents are null if not. The replay itself notes what an
     inquiry finds, so requests are read once and nothing is joined but the catalogue.
     """
-    priced = priced_requests(requests, catalogue, dedup=False).withColumn("_pre", _stateless_status()) \
-        .where(_needs_fold()).drop("_pre")
-    rows = _by_user(priced, None, opening_balance_cents, ["user_id", "ts"])
+    rows = _by_user(_stateful(requests, catalogue), None, opening_balance_cents, ["user_id", "ts"])
     answers = rows.mapInArrow(
         ledger_rules.answer_arrow_batches,
         "seq bigint, ts timestamp_ntz, user_id string, found boolean, cash_cents bigint, position_cost_cents bigint, "
@@ -173,7 +234,7 @@ def _stateless_journal(stateless: DataFrame) -> DataFrame:
 
 def replay(requests: DataFrame, catalogue: DataFrame, partitions: int | None = None,
            opening_balance_cents: int | None = None, columns: list[str] | None = None,
-           users: list[str] | None = None) -> DataFrame:
+           users: list[str] | None = None, saved: DataFrame | None = None) -> DataFrame:
     """The journal: one outcome row per distinct request seq.
 
     status is ok or the first failed check: empty_body, invalid_request, account_exists,
@@ -184,11 +245,13 @@ def replay(requests: DataFrame, catalogue: DataFrame, partitions: int | None = N
 
     ``columns`` names the journal columns that are wanted; headers, times and names that are
     not then stay out of the shuffle.  ``users`` replays the requests of these users alone.
+    With ``saved``, the state that ``close_accounts`` gave for all earlier requests, only newer
+    requests are needed; the journal then has these alone.
     """
     priced = priced_requests(requests, catalogue, dedup=False)
     if users is not None:
         priced = priced.where(F.col("user_id").isin(users))
-    return fold(priced, partitions, opening_balance_cents, columns or JOURNAL_COLUMNS)
+    return fold(priced, partitions, opening_balance_cents, columns or JOURNAL_COLUMNS, saved)
 
 
 def ledger_status_counts(journal: DataFrame) -> DataFrame:
@@ -403,6 +466,17 @@ def retention_cohorts(lifecycles: DataFrame, last_month: str | dt.date = "2024-1
             .select("cohort", "month", "n_opened", "n_live", (F.col("n_live") / F.col("n_opened")).alias("retention")))
 
 
+def activation_funnel(journal: DataFrame) -> DataFrame:
+    """Accounts opened in each month, and how many of them ever had a deposit, a purchase and a sale accepted."""
+    ok, did = F.col("status") == "ok", lambda action: F.col("action") == action
+    accounts = journal.where(ok & F.col("account_seq").isNotNull()).groupBy("account_seq").agg(
+        F.trunc(F.max(F.when(did("open_account"), F.col("ts"))), "month").alias("cohort"),
+        *[F.bool_or(did(a)).alias(a) for a in ("deposit", "buy_asset", "sell_asset")])
+    return accounts.groupBy("cohort").agg(
+        F.count(F.lit(1)).alias("n_opened"), F.count_if("deposit").alias("n_funded"),
+        F.count_if("buy_asset").alias("n_invested"), F.count_if("sell_asset").alias("n_sold"))
+
+
 def amount_text(cents: F.Column) -> F.Column:
     """Amount as the service prints it: two places less one trailing zero (200.0, 10.5)."""
     s = F.format_number((cents / 100).cast("decimal(38,2)"), 2)
@@ -490,7 +564,7 @@ def reconcile_with_events(journal: DataFrame, log: DataFrame) -> DataFrame:
         F.sum(F.greatest(F.col("n_log") - F.col("n_ledger"), F.lit(0))).alias("surplus")))
 
 
-__all__ = ["replay", "answer_inquiries", "realised_gains", "retention_cohorts", "cash_audit", "account_lives", "daily_trade_volume", "ledger_status_counts", "account_lifecycles", "account_state",
+__all__ = ["replay", "close_accounts", "account_performance", "activation_funnel", "answer_inquiries", "realised_gains", "retention_cohorts", "cash_audit", "account_lives", "daily_trade_volume", "ledger_status_counts", "account_lifecycles", "account_state",
            "account_lots", "latest_balances", "statements", "ledger_events",
            "reconcile_with_events", "to_cents"]
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import ledger, log_health, pricing, reports, routing, snapshots
+from tillbook.operators import closing, ledger, log_health, pricing, reports, routing, snapshots
 from tillbook.operators import validation
 from tillbook.operators.churn import churn_scores
 from tillbook.schemas import ROUTE_NAMES
@@ -296,6 +296,23 @@ def account_retention_cohorts(spark, root, last_month: str = "2024-12-01"):
     return ledger.retention_cohorts(account_lifecycles(spark, root), last_month)
 
 
+def account_activation_funnel(spark, root):
+    return ledger.activation_funnel(_replayed(spark, root, ["ts", "action", "status", "account_seq"]))
+
+
+def account_performance(spark, root, day: str = DEFAULT_DATE):
+    return ledger.account_performance(read_requests(spark, root), read_catalogue(spark, root), day)
+
+
+def monthly_ledger_close(spark: SparkSession, root: str) -> DataFrame:
+    """Close every month in order, each from the states saved for the one before, and report all of them."""
+    requests, catalogue = read_requests(spark, root), read_catalogue(spark, root)
+    books, months = scratch_path(spark, "books"), closing.months_of(requests)
+    for month in months:
+        closing.close_month(spark, requests, catalogue, books, month)
+    return closing.asset_books(spark, catalogue, books, months)
+
+
 def latest_balances(spark, root):
     return ledger.latest_balances(_replayed(spark, root, ledger.LIFE_COLUMNS))
 
