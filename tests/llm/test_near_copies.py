@@ -69,6 +69,15 @@ def test_rows_without_an_id_and_repeated_rows(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_regular_texts_that_share_nothing_are_not_linked(spark):
+    # Strings of this kind have equal sums of powers modulo 2**64, whatever the base.
+    letters = "".join("ab"[i.bit_count() % 2] for i in range(1 << 12))
+    swapped = letters.translate(str.maketrans("ab", "ba"))
+    rows = [(1, letters), (2, swapped), (3, " ".join(letters)), (4, " ".join(f"{c}b" for c in letters)), (5, letters.upper())]
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), words=2).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 2, 3: 3, 4: 4, 5: 1}
+
+
 def test_sketches_fill_up_and_estimate_similarity():
     numbers = [str(i) for i in range(600)]
     sets = shingle_sets(texts_of(pa.array(["one", " ".join(numbers[:450]), " ".join(numbers[50:500])])), 1)

@@ -23,6 +23,9 @@ _LOWER[65:91] += 32
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+_PRIME = (1 << 31) - 1
+_PRIME_BASE = 0x2545F491 % _PRIME
+_PRIME_INVERSE = pow(_PRIME_BASE, -1, _PRIME)
 _BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -101,38 +104,59 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_powers = {_BASE: np.ones(1, np.uint64), _BASE_INVERSE: np.ones(1, np.uint64)}
+_powers: dict[tuple[int, int], np.ndarray] = {}
 
 
-def _power(base: int, n: int) -> np.ndarray:
-    """The first n powers of base modulo 2**64, kept for the next call."""
-    have = _powers[base]
+def _power(base: int, n: int, modulus: int = 1 << 64) -> np.ndarray:
+    """The first n powers of base modulo 2**64 or a prime below 2**31, kept for the next call."""
+    have = _powers.get((base, modulus), np.ones(1, np.uint64))
     while len(have) < n:
-        have = np.concatenate([have, have * np.uint64(pow(base, len(have), 1 << 64))])
-        _powers[base] = have
+        more = have * np.uint64(pow(base, len(have), modulus))
+        have = np.concatenate([have, more if modulus == 1 << 64 else more % np.uint64(modulus)])
+        _powers[base, modulus] = have
     return have[:n]
 
 
 class SubstringHashes:
     """64-bit hashes of any runs in an array, after one pass over it.
 
-    Takes the bytes of a text, or 64-bit hashes of its words.
+    Takes the bytes of a text, or 64-bit hashes of its words. A sum of powers modulo 2**64 alone is equal for some
+    very regular strings whatever its base, so a second one modulo a prime goes into each hash.
     """
 
     def __init__(self, data: np.ndarray):
         codes = _BYTE_CODES[data] if data.dtype == np.uint8 else data
+        prime = np.uint64(_PRIME)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(codes * _power(_BASE, len(data)), out=self._sums[1:])
         self._shift = _power(_BASE_INVERSE, len(data) + 1)
+        self._prime_sums = np.zeros(len(data) + 1, np.uint64)
+        codes = (_BYTE_CODES % prime)[data] if data.dtype == np.uint8 else data % prime
+        np.cumsum(codes * _power(_PRIME_BASE, len(data), _PRIME) % prime, out=self._prime_sums[1:])
+        self._prime_shift = _power(_PRIME_INVERSE, len(data) + 1, _PRIME)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of the runs ``[start, end)``."""
-        return mix((self._sums[ends] - self._sums[starts]) * self._shift[starts])
+        return _both(
+            (self._sums[ends] - self._sums[starts]) * self._shift[starts],
+            self._prime_sums[ends] - self._prime_sums[starts],
+            self._prime_shift[starts],
+        )
 
     def windows(self, length: int) -> np.ndarray:
         """Hashes of all runs of one length, by start."""
         n = max(0, len(self._sums) - length)
-        return mix((self._sums[length:] - self._sums[:n]) * self._shift[:n])
+        return _both(
+            (self._sums[length:] - self._sums[:n]) * self._shift[:n],
+            self._prime_sums[length:] - self._prime_sums[:n],
+            self._prime_shift[:n],
+        )
+
+
+def _both(first: np.ndarray, second: np.ndarray, shift: np.ndarray) -> np.ndarray:
+    """One hash of two sums; the second is still to be brought to its start."""
+    second = second % np.uint64(_PRIME) * shift % np.uint64(_PRIME)
+    return mix(first ^ (second * np.uint64(_BASE)))
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], n_keys: int, max_bytes: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
