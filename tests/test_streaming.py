@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.sqlcheck import _same
 from tillbook.operators import reports, routing, validation
 from tillbook.operators import ledger
+from tillbook.plans import jobs
 from tillbook.sources.tables import read_stream
 from tillbook.streaming import jobs as streams
 from tillbook.streaming.tables import current_view
@@ -39,6 +40,18 @@ def assert_same_rows(a, b):
         assert all(_same(p, q) for p, q in zip(x, y)), (x, y)
 
 
+def folders_of_files(spark, odd, root, *names: str) -> str:
+    """Copies of tables that are folders of several files, as large tables are; the tables' folder."""
+    for name in names:
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    return str(root)
+
+
+def test_route_stream_reads_a_table_of_many_files(spark, odd, tmp_path):
+    root, cols = folders_of_files(spark, odd, tmp_path, "event_log"), routing.LANDED_SCHEMA_COLUMNS
+    assert rows(jobs.route_events_stream(spark, root), cols) == rows(jobs.route_events_batch(spark, root), cols)
+
+
 def test_route_stream_restarts_without_loss_or_repeats(spark, odd, tmp_path):
     add = stage_files(f"{odd}/event_log.parquet", tmp_path / "src", 4)
     out, ckpt = str(tmp_path / "landed"), str(tmp_path / "ckpt")

@@ -104,6 +104,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(place))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, place = _file_system(spark, path)
+    return bool(fs.exists(place) and fs.getFileStatus(place).isDirectory())
+
+
 def land_routes(spark: SparkSession, log: DataFrame, out_root: str, legacy: bool = False
                 ) -> dict[str, int]:
     """Write the four landed tables as Parquet under ``out_root`` in one pass over the log.
