@@ -67,6 +67,11 @@ def test_route_stream_restarts_without_loss_or_repeats(spark, odd, tmp_path):
     assert got == want
 
 
+def test_cash_activity_stream_reads_a_table_of_many_files(spark, odd, tmp_path):
+    root, cols = folders_of_files(spark, odd, tmp_path, "event_log"), ["event_type", "n_events"]
+    assert rows(jobs.stream_cash_activity(spark, root), cols) == rows(jobs.cash_activity(spark, root), cols)
+
+
 def test_cash_activity_stream_counts_each_record_once(spark, odd, tmp_path):
     add = stage_files(f"{odd}/event_log.parquet", tmp_path / "src", 3)
     out, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
