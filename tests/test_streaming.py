@@ -100,6 +100,11 @@ def test_user_activity_stream_upserts_changed_users(spark, odd, tmp_path):
     assert got == want
 
 
+def test_validation_stream_reads_a_table_of_many_files(spark, odd, tmp_path):
+    root, cols = folders_of_files(spark, odd, tmp_path, "account_requests"), validation.VALIDATED_COLUMNS
+    assert_same_rows(rows(jobs.stream_validate_requests(spark, root), cols), rows(jobs.validate_requests(spark, root), cols))
+
+
 def test_validation_stream_drops_redelivered_seqs(spark, odd, tmp_path):
     add = stage_files(f"{odd}/account_requests.parquet", tmp_path / "src", 3)
     valid, bad = str(tmp_path / "valid"), str(tmp_path / "bad")
