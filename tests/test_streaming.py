@@ -86,6 +86,12 @@ def test_cash_activity_stream_counts_each_record_once(spark, odd, tmp_path):
     assert got == want
 
 
+def test_user_activity_stream_reads_a_table_of_many_files(spark, odd, tmp_path):
+    root = folders_of_files(spark, odd, tmp_path, "event_log")
+    cols = ["user_id", *reports.ACTIVITY_COUNTERS, "first_time", "last_time"]
+    assert rows(jobs.stream_user_event_activity(spark, root), cols) == rows(jobs.user_event_activity(spark, root), cols)
+
+
 def test_user_activity_stream_upserts_changed_users(spark, odd, tmp_path):
     add = stage_files(f"{odd}/event_log.parquet", tmp_path / "src", 3)
     out, ckpt = str(tmp_path / "activity"), str(tmp_path / "ckpt")
