@@ -186,6 +186,13 @@ def test_ledger_stream_brings_its_state_store_and_leaves_the_setting(spark, tmp_
     assert spark.read.parquet(f"{out}/stateful").first().status == "ok"
 
 
+def test_publishing_stream_reads_tables_of_many_files(spark, small, tmp_path):
+    root = folders_of_files(spark, small, tmp_path, "account_requests", "asset_catalogue", "event_log")
+    cols = ["timestamp", "key", "value"]
+    got, want = (rows(job(spark, root), cols) for job in (jobs.stream_publish_ledger_events, jobs.publish_ledger_events))
+    assert got and got == want
+
+
 def test_each_event_is_published_once_when_a_batch_stops_midway(spark, tmp_path, monkeypatch):
     from tests.ledger_support import catalogue, requests
     journal = ledger.replay(requests(spark, [("default", None)] * 9), catalogue(spark))
