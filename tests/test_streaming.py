@@ -12,6 +12,7 @@ from tests.sqlcheck import _same
 from tillbook.operators import reports, routing, validation
 from tillbook.operators import ledger
 from tillbook.plans import jobs
+from tillbook.schemas import EVENT_LOG_SCHEMA
 from tillbook.sources.tables import read_stream
 from tillbook.streaming import jobs as streams
 from tillbook.streaming.tables import current_view
@@ -47,6 +48,12 @@ def folders_of_files(spark, odd, root, *names: str) -> str:
     return str(root)
 
 
+def log_of_one_other_record(spark, root) -> None:
+    """A log whose only record has no key and is no cash event."""
+    record = (None, b'{"event_type": "default"}', "events", 0, 0, dt.datetime(2024, 1, 1), 0)
+    spark.createDataFrame([record], EVENT_LOG_SCHEMA).write.parquet(f"{root}/event_log.parquet")
+
+
 def test_route_stream_reads_a_table_of_many_files(spark, odd, tmp_path):
     root, cols = folders_of_files(spark, odd, tmp_path, "event_log"), routing.LANDED_SCHEMA_COLUMNS
     assert rows(jobs.route_events_stream(spark, root), cols) == rows(jobs.route_events_batch(spark, root), cols)
@@ -72,6 +79,12 @@ def test_cash_activity_stream_reads_a_table_of_many_files(spark, odd, tmp_path):
     assert rows(jobs.stream_cash_activity(spark, root), cols) == rows(jobs.cash_activity(spark, root), cols)
 
 
+def test_cash_activity_stream_of_a_log_without_cash_events_is_empty(spark, tmp_path):
+    log_of_one_other_record(spark, tmp_path)
+    got, want = (job(spark, str(tmp_path)) for job in (jobs.stream_cash_activity, jobs.cash_activity))
+    assert got.dtypes == want.dtypes and got.collect() == want.collect() == []
+
+
 def test_cash_activity_stream_counts_each_record_once(spark, odd, tmp_path):
     add = stage_files(f"{odd}/event_log.parquet", tmp_path / "src", 3)
     out, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")

@@ -23,9 +23,15 @@ def write_version(df: DataFrame, path: str, version: int) -> None:
 
 
 def current_view(spark: SparkSession, path: str, keys: list[str],
-                 order: list[str] | None = None, below: int | None = None) -> DataFrame:
-    """Per key, the row with the greatest (``order``..., version), of versions ``below`` a given one."""
-    df = spark.read.parquet(path)
+                 order: list[str] | None = None, below: int | None = None,
+                 schema: str | None = None) -> DataFrame:
+    """Per key, the row with the greatest (``order``..., version), of versions ``below`` a given one.
+
+    A table to which only empty batches were written has no files to take columns from; it can be
+    read if ``schema`` declares its columns.
+    """
+    reader = spark.read.schema(f"{schema}, _version bigint") if schema else spark.read
+    df = reader.parquet(path)
     if below is not None:
         df = df.where(F.col("_version") < below)
     cols = [c for c in df.columns if c not in keys and c != "_version"]
