@@ -105,6 +105,12 @@ def test_user_activity_stream_reads_a_table_of_many_files(spark, odd, tmp_path):
     assert rows(jobs.stream_user_event_activity(spark, root), cols) == rows(jobs.user_event_activity(spark, root), cols)
 
 
+def test_user_activity_stream_of_a_log_without_users_is_empty(spark, tmp_path):
+    log_of_one_other_record(spark, tmp_path)
+    got, want = (job(spark, str(tmp_path)) for job in (jobs.stream_user_event_activity, jobs.user_event_activity))
+    assert got.dtypes == want.dtypes and got.collect() == want.collect() == []
+
+
 def test_user_activity_stream_upserts_changed_users(spark, odd, tmp_path):
     add = stage_files(f"{odd}/event_log.parquet", tmp_path / "src", 3)
     out, ckpt = str(tmp_path / "activity"), str(tmp_path / "ckpt")
