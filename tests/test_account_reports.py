@@ -9,10 +9,12 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import Observation
 
 from tests.ledger_support import catalogue, requests
 from tillbook.operators import ledger, routing
 from tillbook.plans import jobs
+from tillbook.schemas import EVENT_LOG_SCHEMA
 
 U = {"user_id": "u", "full_name": "U"}
 
@@ -89,6 +91,34 @@ def test_compaction_keeps_rows_and_a_failed_one_the_old_table(spark, odd, tmp_pa
     assert spark.table("account_status").count() == len(rows)
 
 
+@pytest.fixture
+def deposits(spark, tmp_path):
+    """Declared landed tables of a made-up log of two deposits; the other tables are empty."""
+    log = [(None, b'{"event_type": "make_deposit"}', "events", 0, i, dt.datetime(2024, 1, 1 + i), 0) for i in range(2)]
+    routing.land_routes(spark, spark.createDataFrame(log, EVENT_LOG_SCHEMA), str(tmp_path / "landed"))
+    routing.register_tables(spark, str(tmp_path / "landed"))
+
+
+def test_compaction_reads_the_old_files_only_to_rewrite_them(spark, deposits, tmp_path, monkeypatch):
+    frame, counted = type(spark.range(0)), []
+    agg = frame.agg
+    monkeypatch.setattr(frame, "agg", lambda self, *marks: counted.extend(self.inputFiles()) or agg(self, *marks))
+    routing.compact_table(spark, "cash_transactions", str(tmp_path / "new"))
+    assert counted and all(f"{tmp_path}/new/" in file for file in counted)
+
+
+def test_compaction_of_an_empty_table_and_after_a_repeated_task(spark, deposits, tmp_path, monkeypatch):
+    class SeenTwice(Observation):
+        get = property(lambda self: {"n_rows": 4, "hashes": None})
+
+    routing.compact_table(spark, "account_status", str(tmp_path / "none"))
+    assert spark.table("account_status").count() == 0
+    monkeypatch.setattr(routing, "Observation", SeenTwice)
+    routing.compact_table(spark, "cash_transactions", str(tmp_path / "new"))
+    assert spark.table("cash_transactions").count() == 2
+    assert all(f"{tmp_path}/new/" in file for file in spark.table("cash_transactions").inputFiles())
+
+
 def test_statements_leave_out_later_requests_and_equal_the_lookup_of_one_user(spark, odd):
     found = jobs.account_statements(spark, odd, "2024-03-01").collect()
     assert found and all(lot.transaction_date <= "2024-03-01" for r in found for lot in r.transactions)

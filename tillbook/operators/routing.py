@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.events import EVENT_MEMBERS, route_of, whole_int
@@ -164,12 +164,8 @@ def register_tables(spark: SparkSession, out_root: str) -> None:
     for name, folder, _ in ROUTES:
         path = f"{out_root.rstrip('/')}/{folder}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
-        _point_to(spark, name, path)
-
-
-def _point_to(spark: SparkSession, name: str, path: str) -> None:
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-    spark.sql(f"REFRESH TABLE {name}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {name}")
 
 
 def _landed_day() -> F.Column:
@@ -181,20 +177,25 @@ def compact_table(spark: SparkSession, name: str, new_path: str) -> None:
     """Rewrite a declared landed table into few files by day, and then point its name to them.
 
     The rows are dealt by day; Spark splits large days and joins small ones into files of its advisory
-    size. The new files must have as many rows as the table, and the same ones by a sum of their hashes.
-    Only then does the name change over, in one step of the catalogue; until then, and after any failure,
-    it stands for the old files. These stay, since readers may be at work on them. Rows that are landed
-    meanwhile go to the old folder, so a stream should land elsewhere or rest. The table has the column
-    ``day`` afterwards, by which reads can skip files.
+    size. The new files must have as many rows as the table, and the same ones by a sum of their hashes;
+    the old rows are counted and hashed while they are rewritten. Only then does the name change over, in
+    one step of the catalogue; until then, and after any failure, it stands for the old files. These stay,
+    since readers may be at work on them. Rows that are landed meanwhile go to the old folder, so a stream
+    should land elsewhere or rest. The table has the column ``day`` afterwards, by which reads can skip files.
     """
     old = spark.table(name).select(*LANDED_FILE_COLUMNS)
-    old.withColumn("day", _landed_day()).hint("rebalance", "day").write.partitionBy("day").parquet(new_path)
-    new = spark.read.schema(old.schema).parquet(new_path)
-    marks = [F.count(F.lit(1)), F.sum(F.xxhash64(*LANDED_FILE_COLUMNS).cast("decimal(38,0)"))]
-    before, after = (tuple(table.agg(*marks).first()) for table in (old, new))
-    if before != after:
-        raise ValueError(f"{name} has {before[0]} rows, its copy in {new_path} {after[0]} or other ones; nothing was changed")
-    _point_to(spark, name, new_path)
+    marks = [F.count(F.lit(1)).alias("n_rows"), F.sum(F.xxhash64(*LANDED_FILE_COLUMNS).cast("decimal(38,0)")).alias("hashes")]
+    read = Observation()
+    (old.observe(read, *marks).withColumn("day", _landed_day()).hint("rebalance", "day")
+     .write.partitionBy("day").parquet(new_path))
+    after = spark.read.schema(old.schema).parquet(new_path).agg(*marks).first().asDict()
+    if not after["n_rows"] or read.get != after:
+        # Of an empty table nothing is observed, and of a task that had to run again too much: read the old rows again.
+        before = old.agg(*marks).first().asDict()
+        if before != after:
+            raise ValueError(f"{name} has {before['n_rows']} rows, its copy in {new_path} {after['n_rows']} or other ones; nothing was changed")
+    # This also drops what the session knows of the old files; a refresh would only list the new ones again.
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{new_path}'")
 
 
 def landed_files_by_day(spark: SparkSession) -> DataFrame:
