@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillbook.operators import reports, routing
+from tillbook.operators.records import distinct_records
 from tillbook.schemas import EVENT_LOG_SCHEMA
 from tillbook.sources.tables import read_event_log
 from tillbook.streaming import jobs as streams
@@ -107,6 +108,16 @@ def test_one_failing_sink_stops_the_others(spark, tmp_path):
     assert not good.isActive and not bad.isActive
 
 
+def test_copies_are_dropped_in_the_one_sort_that_the_write_needs(spark):
+    # Made-up records: copies, null texts and a null key that two different records share.
+    records = [("b", 0, 1, "x"), ("a", 0, 2, None), ("b", 0, 1, "x"), ("a", 0, 2, None), ("a", None, None, "y"), ("a", None, None, "z")]
+    df = spark.createDataFrame(records, "route string, partition int, offset bigint, text string").repartition(3)
+    found = distinct_records(df, sort_by="route")
+    assert sorted(map(str, found.collect())) == sorted(map(str, distinct_records(df).collect()))
+    plan = found.sortWithinPartitions("route")._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and plan.count("Sort [") == 1
+
+
 def test_landing_counts_routed_and_unmatched_records(spark, odd, tmp_path):
     counts = routing.land_routes(spark, read_event_log(spark, odd), str(tmp_path / "landed"))
     log = spark.read.parquet(f"{odd}/event_log.parquet")

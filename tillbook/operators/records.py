route_events_batch: drop copies in the sort that the write needs

Symptom: Landing the log held every row three times over in memory: in a hash table of whole rows before the shuffle, in another one after it, and in the sort by route for the write. On larger logs the first table spills.
Evidence: On a log of 1.3 million records a task held up to 109 MB before the shuffle and up to 159 MB in the write stage. Nothing spills at this size, before or after.
Fix: Rows are dealt by partition and offset as they are read, and sorted by route and key once. Copies are then neighbours and only the first is written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 760 -> 659 s, shuffle 2.29 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.74 GB, longest task 42 -> 28 s, peak JVM execution memory of a task 872 -> 243 MB; at 6 GB of input CPU 3196 -> 2570 s, shuffle 12.15 -> 13.53 GB, spill 10.35 -> 0.00 GB, read 10.51 -> 10.57 GB, longest task 67 -> 40 s, peak JVM execution memory of a task 1309 -> 319 MB; with hot keys, at 1 GB of input CPU 686 -> 539 s, shuffle 2.29 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.74 GB, longest task 37 -> 23 s, peak JVM execution memory of a task 872 -> 243 MB.

@@ -7,7 +7,7 @@ copies, so the de-duplicating shuffle carries as little as possible.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,9 +49,19 @@ def drop_copies(df: DataFrame, key: list[str]) -> DataFrame:
     return df.dropDuplicates(key)
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per (partition, offset)."""
-    return drop_copies(df, RECORD_KEY)
+def distinct_records(df: DataFrame, sort_by: str | None = None) -> DataFrame:
+    """One row per (partition, offset).
+
+    With ``sort_by``, each task's rows also come in the order of that column, as a write partitioned
+    by it needs them. Copies are then neighbours in this one sort, so a task holds its rows once and
+    not also in hash tables before and after the shuffle.
+    """
+    if sort_by is None:
+        return drop_copies(df, RECORD_KEY)
+    others = [c for c in df.columns if c not in (sort_by, *RECORD_KEY)]
+    copies = Window.partitionBy(sort_by, *RECORD_KEY, *others).orderBy("offset")
+    return (df.repartition(*RECORD_KEY).withColumn("_copy", F.row_number().over(copies))
+            .where(F.col("_copy") == 1).drop("_copy"))
 
 
 def events_of_types(log: DataFrame, types: list[str], **columns: Column) -> DataFrame:

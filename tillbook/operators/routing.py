@@ -124,9 +124,11 @@ def land_routes(spark: SparkSession, log: DataFrame, out_root: str, legacy: bool
     existing = [p for p in targets.values() if path_exists(spark, p)]
     if existing:
         raise FileExistsError(f"output folder already exists: {existing}")
-    rows = distinct_records(landed_columns(with_event(log, EVENT_MEMBERS), legacy))
+    rows = landed_columns(with_event(log, EVENT_MEMBERS), legacy)
     empty = spark.createDataFrame([], rows.select(*LANDED_FILE_COLUMNS).schema)
-    rows = rows.withColumn("raw_event", F.when(F.col("route").isNotNull(), F.col("raw_event")))
+    # A route that may be null would be sorted again for the write.
+    rows = distinct_records(rows.withColumn("route", F.coalesce("route", F.lit("unmatched"))), sort_by="route")
+    rows = rows.withColumn("raw_event", F.when(F.col("route") != "unmatched", F.col("raw_event")))
     stage = f"{out_root.rstrip('/')}/_landing-{uuid.uuid4().hex[:12]}"
     rows.select(*LANDED_FILE_COLUMNS, "route").write.partitionBy("route").parquet(stage)
     found = {r["route"]: r["count"] for r in spark.read.parquet(stage).groupBy("route").count().collect()}
@@ -140,7 +142,7 @@ def land_routes(spark: SparkSession, log: DataFrame, out_root: str, legacy: bool
             empty.write.mode("errorifexists").parquet(path)
     fs.delete(_file_system(spark, stage)[1], True)
     counts = {name: int(found.get(name, 0)) for name in targets}
-    counts["unmatched"] = int(found.get(None, 0))
+    counts["unmatched"] = int(found.get("unmatched", 0))
     return counts
 
 
