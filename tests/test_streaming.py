@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.sqlcheck import _same
+from tillbook.functions.events import EVENT_MEMBERS
 from tillbook.operators import reports, routing, validation
 from tillbook.operators import ledger
+from tillbook.operators.records import with_event
 from tillbook.plans import jobs
 from tillbook.schemas import EVENT_LOG_SCHEMA
 from tillbook.sources.tables import read_stream
@@ -74,6 +76,19 @@ def test_route_stream_restarts_without_loss_or_repeats(spark, odd, tmp_path):
     assert got == want
 
 
+def test_first_route_sink_counts_all_records_but_carries_only_its_own(spark, tmp_path):
+    # Made-up log: a price inquiry that comes twice, a deposit and a record of no route.
+    texts = [b'{"event_type": "return_asset_price"}'] * 2 + [b'{"event_type": "make_deposit"}', b'{"event_type": "default"}']
+    log = spark.createDataFrame([(None, text, "events", 0, max(i, 1), dt.datetime(2024, 1, 1), 0) for i, text in enumerate(texts)], EVENT_LOG_SCHEMA)
+    carried = streams.landed_of_route(routing.landed_columns(with_event(log, EVENT_MEMBERS)), "asset_prices").collect()
+    assert [(r.route, r.raw_event is None) for r in carried] == [("asset_prices", False)] * 2 + [("cash_transactions", True), (None, True)]
+    log.write.parquet(str(tmp_path / "src"))
+    qs = streams.start_routes(read_stream(spark, str(tmp_path / "src"), "event_log"), str(tmp_path / "landed"), str(tmp_path / "ckpt"), available_now=True)
+    streams.await_all(spark, qs)
+    assert [(m.records, m.unmatched) for m in [p.observedMetrics["routing"] for p in qs[0].recentProgress if p.observedMetrics]] == [(3, 1)]
+    assert sorted(r.route for r in routing.read_landed(spark, str(tmp_path / "landed")).collect()) == ["asset_prices", "cash_transactions"]
+
+
 def test_cash_activity_stream_reads_a_table_of_many_files(spark, odd, tmp_path):
     root, cols = folders_of_files(spark, odd, tmp_path, "event_log"), ["event_type", "n_events"]
     assert rows(jobs.stream_cash_activity(spark, root), cols) == rows(jobs.cash_activity(spark, root), cols)
